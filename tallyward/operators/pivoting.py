@@ -1,0 +1,48 @@
+"""Turning monthly revenue in long form into complete grids and wide tables."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyward.functions.numbers import or_zero
+
+_NULL_TITLE = "(null)"
+
+
+def month_amounts() -> Column:
+    """The aggregate ``amounts``: a series' revenue by month, at most one entry per calendar month."""
+    return F.map_from_entries(F.collect_list(F.struct("mes", "receita"))).alias("amounts")
+
+
+def fill_months(series: DataFrame, months: DataFrame) -> DataFrame:
+    """Unfold each series' ``amounts`` into one row per row of ``months``, with 0 for gaps.
+
+    The months reach the tasks as one array, so series are unfolded where they are, with no join.
+    """
+    calendar = months.agg(F.collect_list(F.struct(*months.columns))).scalar()
+    return (
+        series.select("*", F.inline(calendar))
+        .withColumn("receita", or_zero(F.try_element_at("amounts", "mes")))
+        .drop("amounts")
+    )
+
+
+def column_title(number: int, *labels: str | None) -> str:
+    """A column name. The number keeps labels apart that differ only in case or padding."""
+    return f"{number}: " + " | ".join(_NULL_TITLE if label is None else label for label in labels)
+
+
+def widen(
+    cells: DataFrame, row_keys: Sequence[str], number: str, titles: Mapping[int, str]
+) -> DataFrame:
+    """One sorted row per row key, and one revenue column per title for the cell of that number.
+
+    Cells are gathered into a map, which plans far faster than one aggregate per column.
+    """
+    entries = F.collect_list(F.struct(F.col(number).cast("bigint"), "receita"))
+    rows = cells.groupBy(*row_keys).agg(F.map_from_entries(entries).alias("cells"))
+    columns = [f"cells[{key}L] AS `{title.replace('`', '``')}`" for key, title in titles.items()]
+    return rows.orderBy(*row_keys).selectExpr(*row_keys, *columns)
