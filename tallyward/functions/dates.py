@@ -12,14 +12,14 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyward.functions.text import as_column
+from tallyward.functions.text import WHITE_SPACE, as_column
 
 UNDATED = "undated"
 
 _YEAR = r"(?!0000)(\d{4})"
 _PART = r"(\d{1,2})"
 _TIME = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
-_PADDING = r"\p{IsWhite_Space}*+"
+_PADDING = f"{WHITE_SPACE}*+"
 
 
 def _parse(text: Column | str, time: str, padding: str) -> Column:
@@ -61,6 +61,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def day_literal(day: date) -> Column:
+    """A date as a literal. Unlike ``lit``, it also takes years before 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def moment(clock: datetime) -> Column:
     """A wall-clock time as a literal that no session or machine time zone can shift."""
     return F.lit(clock.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

@@ -8,15 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyward.functions.text import as_column
+from tallyward.functions.text import WHITE_SPACE, as_column
 from tallyward.schema import AMOUNT, MONEY
 
 # The exponent is held to four digits because rescaling a decimal takes time in proportion to it.
-_NUMBER = (
-    r"\A\p{IsWhite_Space}*+"
-    r"([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?)"
-    r"\p{IsWhite_Space}*+\z"
-)
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?"
+_PADDED_NUMBER = rf"\A{WHITE_SPACE}*+({_NUMBER}){WHITE_SPACE}*+\z"
+# Nearly all numbers look like this, and can be cast without being extracted first.
+_BARE_NUMBER = r"\A-?\d++\.?\d*+\z"
 
 
 def or_zero(number: Column | str) -> Column:
@@ -31,7 +30,9 @@ def not_negative(number: Column | str) -> Column:
 
 def parse_amount(text: Column | str) -> Column:
     """Read a number with a decimal point. Null if it is unreadable or too large."""
-    return F.get(F.regexp_extract_all(text, F.lit(_NUMBER), 1), 0).try_cast(AMOUNT)
+    text = as_column(text)
+    extracted = F.get(F.regexp_extract_all(text, F.lit(_PADDED_NUMBER)), 0)
+    return F.when(text.rlike(_BARE_NUMBER), text).otherwise(extracted).try_cast(AMOUNT)
 
 
 def parse_comma_amount(text: Column | str) -> Column:

@@ -20,29 +20,32 @@ _TOLERANCE = 0.01
 
 def cluster_customers(visits: DataFrame, clusters: int = 4) -> DataFrame:
     """Each customer's ``cluster_no``, by k-means on log visits, log revenue and idle days."""
+    last_visit = F.max(F.unix_date("data_atend")).alias("last_visit")
     customers = materialize(
         visits.where("data_atend IS NOT NULL AND cliente_id != ''")
         .groupBy("cliente_id")
-        .agg(F.count("*").alias("visit_count"), revenue(), F.max("data_atend").alias("last_visit")),
+        .agg(F.count("*").alias("visit_count"), revenue(), last_visit),
         "customers",
     )
     # Once standardized, the negated day of the last visit equals the idle days.
     features = [
         F.log1p("visit_count"),
         F.log1p(F.greatest("receita", F.lit(0))),
-        -F.unix_date("last_visit"),
+        -F.col("last_visit"),
     ]
     last_day, *moments = customers.agg(
         F.max("last_visit"), *(F.array(F.avg(f), F.stddev_pop(f)) for f in features)
     ).first()
-    idle_days = F.datediff(F.lit(last_day), "last_visit").alias("idle_days")
+    idle_days = (F.lit(last_day) - F.col("last_visit")).alias("idle_days")
     described = ["cliente_id", "visit_count", "receita", idle_days]
     if last_day is None:
         return customers.select(*described, F.lit(1).alias("cluster_no"))
 
     scaled = [(feature - mean) / (spread or 1) for feature, (mean, spread) in zip(features, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    attempts = [KMeans(k=clusters, seed=seed, tol=_TOLERANCE, maxIter=100) for seed in _SEEDS]
-    models = run_together(visits.sparkSession, *(partial(kmeans.fit, points) for kmeans in attempts))
+    # The default block solver fails if there are fewer distinct points than clusters.
+    kmeans = partial(KMeans, k=clusters, tol=_TOLERANCE, maxIter=100, solver="row")
+    attempts = (partial(kmeans(seed=seed).fit, points) for seed in _SEEDS)
+    models = run_together(visits.sparkSession, *attempts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*described, (F.col("prediction") + 1).alias("cluster_no"))

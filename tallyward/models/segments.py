@@ -1,13 +1,17 @@
 """Predicting a customer's segment from what they are billed for.
 
-The model is multinomial naive Bayes over the traits of a customer's visits. Training is one count
-per trait and scoring is one sum per customer, so nothing iterates and no customer's visits are ever
-gathered in a list.
+The model is multinomial naive Bayes over the category, insurer and quantity of a customer's visits.
+Visits of one customer are not independent: most people stay with one insurer, so their tenth visit
+says little that the first did not. Counts are therefore divided by the design effect
+``1 + (visits - 1) * correlation``, with each aspect's correlation measured from the data.
+
+Training and scoring are sums, so nothing iterates and no customer's visits are gathered in a list.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,78 +19,102 @@ from pyspark.sql import functions as F
 from tallyward.functions.numbers import or_zero
 from tallyward.functions.text import trimmed
 from tallyward.operators.joins import lookup_join
-from tallyward.workspace import materialize
+from tallyward.workspace import materialize, run_together
 
 # Labelled customers whose id ends in one of these digits are held out to measure accuracy.
 _HELD_OUT_ENDINGS = ("0", "5")
 # A trait counts as if it had also been seen this often with no preference for any segment.
 _NEUTRAL_SIGHTINGS = 20
 
+_CUSTOMER = ("cliente_id", "role", "known_segment")
+_TRAIT = ("aspect", "value")
+
 
-def _trait_counts(visits: DataFrame, dimension: DataFrame) -> DataFrame:
-    """How often each customer shows each trait, with the customer's role and known segment."""
+def _customers(billed: DataFrame, dimension: DataFrame) -> DataFrame:
     known = (
         dimension.groupBy("cliente_id")
         .agg(F.min("segmento").alias("known_segment"), F.max("segmento").alias("other"))
         .where("known_segment = other")
         .drop("other")
     )
-    traits = {
-        "category": F.col("categoria"),
-        "insurer": F.col("operadora"),
-        "quantity": F.round(2 * F.log2(F.greatest("qtde", F.lit(0.5)))),
-    }
-    named = [F.concat_ws(":", F.lit(name), value) for name, value in traits.items()]
     role = (
         F.when(F.col("known_segment").isNull(), "unlabelled")
         .when(F.substring("cliente_id", -1, 1).isin(*_HELD_OUT_ENDINGS), "test")
         .otherwise("train")
     )
+    visit_counts = billed.groupBy("cliente_id").agg(F.count("*").cast("double").alias("visits"))
+    return visit_counts.join(known, "cliente_id", "left").withColumn("role", role)
+
+
+def _trait_counts(billed: DataFrame) -> DataFrame:
+    size_class = F.round(2 * F.log2(F.greatest("qtde", F.lit(0.5)))).cast("string")
     return (
-        visits.withColumn("cliente_id", trimmed("cliente_id"))
-        .where("cliente_id != ''")
-        .select("cliente_id", F.explode(F.array(*named)).alias("trait"))
-        .groupBy("cliente_id", "trait")
+        billed.withColumn("qtde", size_class)
+        .unpivot("cliente_id", ["categoria", "operadora", "qtde"], *_TRAIT)
+        .groupBy("cliente_id", *_TRAIT)
         .count()
-        .join(known, "cliente_id", "left")
-        .withColumn("role", role)
     )
 
 
+def _correlations(traits: DataFrame) -> dict[str, float]:
+    """Per aspect, how much more often two visits of one customer agree than those of two."""
+    share = F.expr("count / visits")
+    per_trait = traits.groupBy(*_TRAIT).agg(
+        F.sum(share).alias("customers"),
+        F.sum(F.when(F.col("visits") > 1, share)).alias("returning"),
+        F.sum(share * F.expr("try_divide(count - 1, visits - 1)")).alias("agreeing"),
+    )
+    within = F.try_divide(F.sum("agreeing"), F.sum("returning"))
+    between = F.sum(F.pow("customers", 2)) / F.pow(F.sum("customers"), 2)
+    correlation = F.greatest(F.try_divide(within - between, 1 - between), F.lit(0.0))
+    return dict(per_trait.groupBy("aspect").agg(correlation).collect())
+
+
+def _log_lifts(training: DataFrame, segments: Sequence[str]) -> DataFrame:
+    """Per trait, the array ``lifts``: how much likelier it is in each segment than overall."""
+    seen = [F.sum(F.when(F.col("known_segment") == name, F.col("weight"))) for name in segments]
+    overall = F.sum("weight")
+    shares = training.groupBy("aspect").agg(F.array(*(s / overall for s in seen)).alias("shares"))
+    traits = training.groupBy(*_TRAIT).agg(F.array(*seen).alias("seen"), overall.alias("overall"))
+    expected = F.col("overall") + _NEUTRAL_SIGHTINGS
+    lifts = F.zip_with(
+        "seen", "shares", lambda n, share: F.log((or_zero(n) / share + _NEUTRAL_SIGHTINGS) / expected)
+    )
+    return traits.join(F.broadcast(shares), "aspect").select(*_TRAIT, lifts.alias("lifts"))
+
+
 def predict_segments(visits: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each billed customer's most likely segment, learned from a cleaned dimension.
 
     ``role`` tells whether the customer's ``known_segment`` was used for training, held out as a
     test, or absent. The prediction and its ``confidence`` are null only if none was used.
     """
-    counts = materialize(_trait_counts(visits, dimension), "traits")
-    training = counts.where("role = 'train'")
-    segments = sorted(
-        training.groupBy("known_segment")
-        .agg(F.count_distinct("cliente_id").alias("customers"), F.sum("count").alias("sightings"))
-        .collect()
+    billed = visits.withColumn("cliente_id", trimmed("cliente_id")).where("cliente_id != ''")
+    customers = _customers(billed, dimension)
+    traits = materialize(_trait_counts(billed).join(customers, "cliente_id"), "traits")
+    labelled = traits.where("role = 'train'").groupBy("known_segment")
+    correlations, sizes = run_together(
+        visits.sparkSession,
+        lambda: _correlations(traits),
+        lambda: dict(sorted(labelled.agg(F.count_distinct("cliente_id")).collect())),
     )
-    customer = ["cliente_id", "role", "known_segment"]
-    if not segments:
+    if not sizes:
         unknown = ["string(NULL) AS predicted_segment", "double(NULL) AS confidence"]
-        return counts.selectExpr(*customer, *unknown).distinct()
-
-    all_sightings = sum(segment.sightings for segment in segments)
-    lifts, scores = [], []
-    for index, (name, customers, sightings) in enumerate(segments):
-        share = sightings / all_sightings
-        seen = F.sum(F.when(F.col("known_segment") == name, F.col("count")).otherwise(0))
-        lifts.append(
-            F.log((seen / share + _NEUTRAL_SIGHTINGS) / (F.sum("count") + _NEUTRAL_SIGHTINGS))
-        )
-        score = math.log(customers) + F.sum(F.col("count") * or_zero(F.get("lifts", index)))
-        scores.append(F.struct(score.alias("score"), F.lit(name).alias("segment")))
-    model = materialize(training.groupBy("trait").agg(F.array(*lifts).alias("lifts")), "model")
+        return customers.selectExpr(*_CUSTOMER, *unknown)
+
+    correlation = F.coalesce(*(F.when(F.col("aspect") == a, c) for a, c in correlations.items()))
+    weighted = traits.withColumn("weight", F.col("count") / (1 + (F.col("visits") - 1) * correlation))
+    model = materialize(_log_lifts(weighted.where("role = 'train'"), list(sizes)), "lifts")
+    scores = [
+        math.log(size) + F.sum(F.col("weight") * or_zero(F.get("lifts", place)))
+        for place, size in enumerate(sizes.values())
+    ]
     best = F.array_max("scores")
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, one: total + F.exp(one.score - best.score))
+    predicted = F.element_at(F.lit(list(sizes)), F.array_position("scores", best).cast("int"))
+    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
     return (
-        lookup_join(counts, model, ["trait"], ["cliente_id"])
-        .groupBy(*customer)
+        lookup_join(weighted, model, _TRAIT, ["cliente_id"])
+        .groupBy(*_CUSTOMER)
         .agg(F.array(*scores).alias("scores"))
-        .select(*customer, best.segment.alias("predicted_segment"), (1 / odds).alias("confidence"))
+        .select(*_CUSTOMER, predicted.alias("predicted_segment"), (1 / odds).alias("confidence"))
     )

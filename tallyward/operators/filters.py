@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.dates import parse_date
+from tallyward.functions.dates import day_literal, parse_date
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ def _within(compare, bound: date | str | None) -> Column:
     if bound is None:
         return F.lit(True)
     if isinstance(bound, date):
-        return compare(F.col("data_atend"), F.lit(bound))
+        return compare(F.col("data_atend"), day_literal(bound))
     day = parse_date(F.lit(bound))
     return day.isNull() | compare(F.col("data_atend"), day)
 

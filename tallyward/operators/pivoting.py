@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +35,13 @@ def column_title(number: int, *labels: str | None) -> str:
     return f"{number}: " + " | ".join(_NULL_TITLE if label is None else label for label in labels)
 
 
-def widen(
-    cells: DataFrame, row_keys: Sequence[str], number: str, titles: Mapping[int, str]
-) -> DataFrame:
-    """One sorted row per row key, and one revenue column per title for the cell of that number.
+def widen(cells: DataFrame, row_keys: Sequence[str], order: str, titles: Sequence[str]) -> DataFrame:
+    """A complete grid as one sorted row per row key, with its cells in ``order`` under ``titles``.
 
-    Cells are gathered into a map, which plans far faster than one aggregate per column.
+    Cells are gathered into an array, which plans far faster than one aggregate per column.
     """
-    entries = F.collect_list(F.struct(F.col(number).cast("bigint"), "receita"))
-    rows = cells.groupBy(*row_keys).agg(F.map_from_entries(entries).alias("cells"))
-    columns = [f"cells[{key}L] AS `{title.replace('`', '``')}`" for key, title in titles.items()]
+    in_order = F.sort_array(F.collect_list(F.struct(order, "receita")))
+    rows = cells.groupBy(*row_keys).agg(in_order["receita"].alias("cells"))
+    names = (title.replace("`", "``") for title in titles)
+    columns = [f"get(cells, {place}) AS `{name}`" for place, name in enumerate(names)]
     return rows.orderBy(*row_keys).selectExpr(*row_keys, *columns)

@@ -20,6 +20,7 @@ from tallyward.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+KEYS_TAKEN = "visit keys already in the table"
 _SINGLE_BATCH = 1
 
 
@@ -115,7 +116,7 @@ def reject_collisions(
         batch_id = verdict.batch_id
         if batch_id in meets_stored:
             if meets_stored[batch_id] or (admitted and meets_any(batch_id, admitted)):
-                verdict = replace(verdict, rejection="visit keys already in the table")
+                verdict = replace(verdict, rejection=KEYS_TAKEN)
             else:
                 admitted.append(batch_id)
         judged.append(verdict)

@@ -122,7 +122,7 @@ SORT_MONTHS_SQL = f"SELECT * FROM {sql.dashboard(sql.SERIES, 5)} ORDER BY mes, r
 
 def dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard with fixed column names: month, total, and one column per rank."""
-    titles = {rank: f"series_{rank}" for rank in range(1, DEFAULT_DASHBOARD_SERIES + 1)}
+    titles = [f"series_{rank}" for rank in range(1, DEFAULT_DASHBOARD_SERIES + 1)]
     return widen(dashboard.dashboard(_detail(spark, data_dir)), ["mes", "total"], "rank_no", titles)
 
 

@@ -89,5 +89,5 @@ def dashboard(
 def wide_dashboard(long_form: DataFrame) -> DataFrame:
     """The chart's table: month ascending, total, then one column per series in rank order."""
     series = sorted(long_form.select("rank_no", "label").distinct().collect())
-    titles = {rank: column_title(rank, label) for rank, label in series}
+    titles = [column_title(rank, label) for rank, label in series]
     return widen(long_form, ["mes", "total"], "rank_no", titles)

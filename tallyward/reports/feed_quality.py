@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.functions.dates import parse_date
 from tallyward.functions.fields import split_fields
 from tallyward.functions.numbers import or_zero, parse_amount
-from tallyward.functions.text import clean_text, folder_of, trimmed
+from tallyward.functions.text import clean_text, folder_of, strip_white_space
 from tallyward.operators.cleaning import (
     defect_counters,
     repair_amounts,
@@ -43,7 +43,7 @@ def header_drift(files: FileSet) -> DataFrame:
             F.sum(F.size(F.filter("surplus", lambda fields: fields < 0))).alias("short_records"),
             F.sum(F.size(F.filter("surplus", lambda fields: fields > 0))).alias("long_records"),
         )
-        .withColumn("trimmed_names", F.transform("names", trimmed))
+        .withColumn("trimmed_names", F.transform("names", strip_white_space))
         .select(
             "file_path",
             F.array_join(F.array_except(standard, names), ",").alias("missing_columns"),

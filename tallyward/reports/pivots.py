@@ -47,7 +47,7 @@ class CategoryInsurerPivot:
         for first in range(1, max(self.pairs.count, 1) + 1, width):
             pairs = self.pairs.rows.where(F.col("pair_no").between(first, first + width - 1))
             names = sorted(pairs.select("pair_no", *_PAIR).collect())
-            titles = {pair.pair_no: column_title(*pair) for pair in names}
+            titles = [column_title(*pair) for pair in names]
             yield widen(self._cells(pairs), ["mes"], "pair_no", titles)
 
 

@@ -20,7 +20,7 @@ from tallyward.functions.fields import (
     split_lines,
 )
 from tallyward.functions.numbers import or_zero
-from tallyward.functions.text import trimmed
+from tallyward.functions.text import strip_white_space
 from tallyward.sources.files import FileSet, files_at
 
 
@@ -95,7 +95,7 @@ def read_records(
     """
     blocks = read_blocks(files)
     if trim_names:
-        blocks = blocks.withColumn("names", F.transform("names", trimmed))
+        blocks = blocks.withColumn("names", F.transform("names", strip_white_space))
     wanted = F.lit(list(headers.values()))
     per_block = {"places": F.transform(wanted, lambda name: _place_of(name).cast("int"))}
     values = [F.expr(f"get(fields, places[{n}])").alias(name) for n, name in enumerate(headers)]
@@ -104,9 +104,10 @@ def read_records(
         per_block["extras"] = F.map_from_arrays(extra_names, F.transform(extra_names, _place_of))
         extras = F.transform_values("extras", lambda _, place: F.get("fields", place.cast("int")))
         values.append(extras.alias("extras"))
+    # For an inner explode, Catalyst would add an emptiness test that splits each block twice more.
     return (
         blocks.withColumns(per_block)
-        .select("*", F.posexplode("lines").alias("line_no", "line"))
+        .select("*", F.posexplode_outer("lines").alias("line_no", "line"))
         .withColumn("record_no", F.col("lines_before") + F.col("line_no"))
         .where("record_no > 0")
         .withColumn("fields", split_fields("line", "delimiter"))

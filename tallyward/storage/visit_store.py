@@ -101,7 +101,7 @@ class VisitStore:
         verdicts = check_batches(staged)
         months = touched_months(verdicts)
         can_collide = len(verdicts) > 1 or not months.isdisjoint(self.table.months)
-        if mode is LoadMode.APPEND and can_collide:
+        if LoadMode(mode) is LoadMode.APPEND and can_collide:
             verdicts = reject_collisions(staged, self.read(months), verdicts)
         report_rejections(verdicts)
         return verdicts
@@ -114,6 +114,7 @@ class VisitStore:
         The table ends as if they had been loaded one by one, but they are folded into one write,
         so a month is rewritten once however many batches touch it.
         """
+        mode = LoadMode(mode)
         accepted = [verdict for verdict in verdicts if verdict.accepted]
         if mode is LoadMode.TRUNCATE:
             accepted = accepted[-1:]
