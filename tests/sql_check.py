@@ -1,34 +1,15 @@
-"""Finding the ready-made queries and comparing them with their SQL on DuckDB."""
+"""Running SQL on a data folder with DuckDB, and comparing a Spark result with it."""
 
-import importlib
-import inspect
-import pkgutil
 from collections import Counter
 from pathlib import Path
 
 import duckdb
 
-from tallyward import queries
 from tallyward.sources.tables import TABLE_SCHEMAS, table_path
 
-_SUPPORT_MODULES = {"standard", "sql_rules"}
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-def _discover():
-    for found in pkgutil.iter_modules(queries.__path__):
-        if found.name in _SUPPORT_MODULES:
-            continue
-        module = importlib.import_module(f"{queries.__name__}.{found.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                yield name, function, getattr(module, f"{name.upper()}_SQL", None)
-
-
-QUERIES = {name: function for name, function, _ in _discover()}
-SQL = {name: text for name, _, text in _discover() if text}
-
-
 def connect(data_dir):
     """A DuckDB connection with a view for each table of the data folder."""
     connection = duckdb.connect()
