@@ -82,3 +82,8 @@ def folder_of(path: Column | str) -> Column:
 def series_label(customer: Column | str, segment: Column | str) -> Column:
     """The dashboard's name for a customer in a segment; null if the customer is."""
     return F.concat(customer, F.lit(SERIES_SEPARATOR), F.coalesce(segment, F.lit(NO_LABEL)))
+
+
+def column_title(number: int, *labels: str | None) -> str:
+    """A name for a column of a wide report. The number keeps apart labels that differ in case."""
+    return f"{number}: " + " | ".join("(null)" if label is None else label for label in labels)

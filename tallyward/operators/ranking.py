@@ -31,13 +31,21 @@ def top_by_revenue(
     Rows are always cut to the leaders piecewise first, so no task sorts a whole group.
     """
     order = rank_order(label)
+    if not within:
+        return _numbered(totals.orderBy(*order).limit(max(count, 0)), label)
 
     def leaders(rows: DataFrame, *groups: Column | str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
 
-    if not within:
-        totals = totals.orderBy(*order).limit(max(count, 0))
-    elif count > _AUTOMATIC_GROUP_LIMIT:
+    if count > _AUTOMATIC_GROUP_LIMIT:
         totals = leaders(totals, *within, F.pmod(F.hash(label), _HEATS))
     return leaders(totals, *within)
+
+
+def _numbered(leaders: DataFrame, label: str) -> DataFrame:
+    """Rank a few rows by sorting them in an array, where keys ascend and nulls come first."""
+    key = F.struct(F.isnull("receita"), -F.col("receita"), F.isnull(label), label)
+    entries = F.collect_list(F.struct(key.alias("key"), F.struct(*leaders.columns).alias("row")))
+    placed = leaders.agg(F.sort_array(entries).alias("entries")).select(F.posexplode("entries"))
+    return placed.select("col.row.*", (F.col("pos") + 1).alias("rank_no"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.operators.joins import lookup_join
+from tallyward.workspace import materialize
 
 # The leading 14 bits of a ticket choose its lot.
 _LOT_SHIFT = 50
@@ -41,7 +42,7 @@ def stratified_sample(
     )
     in_lot = Window.partitionBy(stratum, "_lot").orderBy("_ticket", unique)
     return (
-        lookup_join(tickets, quotas, [stratum], [unique], "inner")
+        lookup_join(tickets, materialize(quotas, "quotas"), [stratum], [unique], "inner")
         .where("_lot <= _last_lot")
         .withColumn("_place", F.row_number().over(in_lot))
         .where("_lot < _last_lot OR _place <= _still_needed")

@@ -92,7 +92,8 @@ def reject_collisions(
     batch is accepted depends on the verdicts before it, but on that small summary only.
     """
     batch_keys = accepted_rows(staged, verdicts).select(*VISIT_KEY, "batch_id")
-    all_keys = batch_keys.unionByName(stored.select(*VISIT_KEY), allowMissingColumns=True)
+    taken = join_on(stored.select(*VISIT_KEY), batch_keys, VISIT_KEY, "left_semi")
+    all_keys = batch_keys.unionByName(taken, allowMissingColumns=True)
     overlaps = materialize(
         all_keys.groupBy(*VISIT_KEY)
         .agg(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.operators.percentiles import flag_high_value, revenue_threshold
-from tallyward.reports.dashboard import dashboard, wide_dashboard
+from tallyward.reports.dashboard import Dashboard, dashboard
 from tallyward.reports.pivots import PAIRS_PER_SHEET, CategoryInsurerPivot
 from tallyward.reports.rankings import RANKED_COLUMNS, ranking
 from tallyward.schema import DETAIL_SCHEMA
@@ -38,11 +38,9 @@ class PublishedDetail(NamedTuple):
 
 def publish_dashboard(
     reports: ReportFolder, detail: DataFrame, group: str, series: int
-) -> DataFrame:
-    """Publish the dashboard in wide form and return it in long form."""
-    long_form = materialize(dashboard(detail, group, series), "dashboard")
-    reports.publish(DASHBOARD, wide_dashboard(long_form))
-    return long_form
+) -> Dashboard:
+    board = dashboard(detail, group, series)
+    return Dashboard(board.series, reports.publish(DASHBOARD, board.table))
 
 
 def publish_rankings(reports: ReportFolder, detail: DataFrame) -> DataFrame:
@@ -72,7 +70,7 @@ def publish_pivot(
 
     Continuation sheets that an earlier, wider edition needed are emptied.
     """
-    pivot = CategoryInsurerPivot.of(detail)
+    pivot = CategoryInsurerPivot(detail)
     for sheet_no, sheet in enumerate(pivot.sheets(width), 1):
         reports.publish(pivot_sheet_name(sheet_no), sheet)
     while (stale := reports.table(pivot_sheet_name(sheet_no := sheet_no + 1))).exists:
@@ -106,7 +104,7 @@ def refresh_dashboard(
     detail: DataFrame | None = None,
     group: str = DEFAULT_DASHBOARD_GROUP,
     series: int = DEFAULT_DASHBOARD_SERIES,
-) -> DataFrame:
+) -> Dashboard:
     """Rebuild the dashboard from the published detail, or from a copy that users have edited.
 
     Missing or empty detail leaves the published dashboard as it is.

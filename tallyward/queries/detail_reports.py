@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.functions import dates, text
 from tallyward.operators import percentiles
-from tallyward.operators.pivoting import widen
 from tallyward.queries import sql_rules as sql
 from tallyward.queries.standard import cleaned_feed
 from tallyward.reports import dashboard, pivots, saved_reports
 from tallyward.reports.rankings import ranking
-from tallyward.schema import VISIT_KEY
+from tallyward.schema import AMOUNT_SUM, VISIT_KEY
 from tallyward.settings import DEFAULT_DASHBOARD_SERIES
 from tallyward.sources.tables import read_table
+from tallyward.workspace import run_together
 
 
 def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ FROM (
 
 def sort_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's points in the order in which a chart draws them: by month, then by rank."""
-    return dashboard.dashboard(_detail(spark, data_dir)).orderBy("mes", "rank_no")
+    return dashboard.dashboard(_detail(spark, data_dir)).long_form().orderBy("mes", "rank_no")
 
 
 SORT_MONTHS_SQL = f"SELECT * FROM {sql.dashboard(sql.SERIES, 5)} ORDER BY mes, rank_no"
@@ -122,8 +122,10 @@ SORT_MONTHS_SQL = f"SELECT * FROM {sql.dashboard(sql.SERIES, 5)} ORDER BY mes, r
 
 def dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard with fixed column names: month, total, and one column per rank."""
-    titles = [f"series_{rank}" for rank in range(1, DEFAULT_DASHBOARD_SERIES + 1)]
-    return widen(dashboard.dashboard(_detail(spark, data_dir)), ["mes", "total"], "rank_no", titles)
+    board = dashboard.dashboard(_detail(spark, data_dir))
+    vacant = range(len(board.series) + 1, DEFAULT_DASHBOARD_SERIES + 1)
+    nothing = F.lit(None).cast(AMOUNT_SUM)
+    return board.by_rank().withColumns({f"series_{rank}": nothing for rank in vacant})
 
 
 DASHBOARD_TABLE_SQL = f"""
@@ -135,10 +137,12 @@ FROM {sql.dashboard(sql.SERIES, 5)} GROUP BY ALL"""
 def dashboard_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard in each of its four groupings, with ten series each."""
     detail = _detail(spark, data_dir)
-    boards = (
-        dashboard.dashboard(detail, group, 10).select(F.lit(group).alias("dashboard_group"), "*")
-        for group in dashboard.DASHBOARD_GROUPS
-    )
+
+    def board(group: str) -> DataFrame:
+        points = dashboard.dashboard(detail, group, 10).long_form()
+        return points.select(F.lit(group).alias("dashboard_group"), "*")
+
+    boards = run_together(spark, *(partial(board, group) for group in dashboard.DASHBOARD_GROUPS))
     return reduce(DataFrame.unionByName, boards)
 
 

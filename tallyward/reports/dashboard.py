@@ -1,18 +1,15 @@
-"""The dashboard: total revenue by month, with the leading series beside it.
-
-Series are ranked first and only the leaders are widened into columns. Whatever is broadcast or
-collected here is bounded by the number of leaders or of calendar months.
-"""
+"""The dashboard: total revenue by month, with the leading series beside it."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import month_label, month_start
-from tallyward.functions.text import series_label
-from tallyward.operators.joins import join_on
-from tallyward.operators.pivoting import column_title, fill_months, month_amounts, widen
+from tallyward.functions.numbers import or_zero
+from tallyward.functions.text import column_title, series_label
 from tallyward.operators.ranking import revenue, top_by_revenue
 from tallyward.schema import AMOUNT_SUM
 from tallyward.settings import DEFAULT_DASHBOARD_GROUP, DEFAULT_DASHBOARD_SERIES
@@ -31,63 +28,77 @@ def series_of(group: str) -> Column:
     return F.col(column) if column else series_label("cliente_id", "segmento")
 
 
-def _monthly_cells(detail: DataFrame, group: str) -> DataFrame:
-    return (
-        detail.where(F.col("data_atend").isNotNull())
-        .groupBy(month_start("data_atend").alias("mes"), series_of(group).alias("label"))
-        .agg(revenue())
+def _labelled(detail: DataFrame, group: str = DEFAULT_DASHBOARD_GROUP) -> DataFrame:
+    """The month, series and revenue of each dated row."""
+    return detail.where(F.col("data_atend").isNotNull()).select(
+        month_start("data_atend").alias("mes"), series_of(group).alias("label"), "receita"
     )
 
 
-def _month_totals(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("mes").agg(F.sum("receita").cast(AMOUNT_SUM).alias("total"))
-
-
-def _leaders(cells: DataFrame, count: int) -> DataFrame:
-    totals = cells.groupBy("label").agg(F.sum("receita").cast(AMOUNT_SUM).alias("receita"))
-    return top_by_revenue(totals, "label", count).select("rank_no", "label", "receita")
-
-
 def monthly_totals(detail: DataFrame) -> DataFrame:
-    """The revenue of each month that has rows, in order."""
-    return (
-        detail.where(F.col("data_atend").isNotNull())
-        .groupBy(month_start("data_atend").alias("mes"))
-        .agg(revenue().alias("total"))
-        .withColumn("mes", month_label("mes"))
-        .orderBy("mes")
-    )
+    """The revenue of each month that has rows."""
+    totals = _labelled(detail).groupBy("mes").agg(revenue().alias("total"))
+    return totals.withColumn("mes", month_label("mes"))
 
 
 def leading_series(
     detail: DataFrame, group: str = DEFAULT_DASHBOARD_GROUP, count: int = DEFAULT_DASHBOARD_SERIES
 ) -> DataFrame:
     """The series with the most revenue over the whole period."""
-    dated = detail.where(F.col("data_atend").isNotNull())
-    return _leaders(dated.groupBy(series_of(group).alias("label")).agg(revenue()), count)
+    totals = _labelled(detail, group).groupBy("label").agg(revenue())
+    return top_by_revenue(totals, "label", count).select("rank_no", "label", "receita")
 
 
 def monthly_series(detail: DataFrame, group: str = DEFAULT_DASHBOARD_GROUP) -> DataFrame:
-    """Every series' revenue in each month in which it has rows, with that month's total."""
-    cells = _monthly_cells(detail, group)
-    with_totals = join_on(cells, F.broadcast(_month_totals(cells)), ["mes"])
-    return with_totals.withColumn("mes", month_label("mes"))
+    """Every series' revenue in each month in which it has rows, with that month's total.
+
+    The totals have one row per calendar month, so they can always be broadcast.
+    """
+    cells = _labelled(detail, group).groupBy("mes", "label").agg(revenue())
+    totals = F.broadcast(monthly_totals(detail))
+    return cells.withColumn("mes", month_label("mes")).join(totals, "mes")
+
+
+@dataclass(frozen=True)
+class Dashboard:
+    """The leading ``series`` in rank order, and the chart's ``table``.
+
+    The table has the months in ascending order, their total over all series, and one column per
+    leading series with 0 for gaps.
+    """
+
+    series: tuple[str | None, ...]
+    table: DataFrame
+
+    def by_rank(self) -> DataFrame:
+        """The table with the series named ``series_1``, ``series_2``, ..."""
+        ranks = range(1, len(self.series) + 1)
+        return self.table.toDF("mes", "total", *(f"series_{rank}" for rank in ranks))
+
+    def long_form(self) -> DataFrame:
+        """One row per month and series."""
+        table = self.by_rank()
+        amounts = F.array(*table.columns[2:]).cast(f"array<{AMOUNT_SUM}>")
+        labels = F.lit(list(self.series)).cast("array<string>")
+        return table.select("*", F.posexplode(amounts).alias("place", "receita")).select(
+            "mes",
+            (F.col("place") + 1).alias("rank_no"),
+            F.get(labels, "place").alias("label"),
+            "receita",
+            "total",
+        )
 
 
 def dashboard(
     detail: DataFrame, group: str = DEFAULT_DASHBOARD_GROUP, count: int = DEFAULT_DASHBOARD_SERIES
-) -> DataFrame:
-    """One row per month and leading series, with 0 for gaps and the total over all series."""
-    cells = _monthly_cells(detail, group)
-    leaders = _leaders(cells, count).drop("receita")
-    lines = join_on(cells, F.broadcast(leaders), ["label"]).groupBy("rank_no", "label")
-    return fill_months(lines.agg(month_amounts()), _month_totals(cells)).select(
-        month_label("mes").alias("mes"), "rank_no", "label", "receita", "total"
-    )
+) -> Dashboard:
+    """Rank the series first and widen only the leaders, so no series is ever shuffled by month."""
+    series = tuple(row.label for row in sorted(leading_series(detail, group, count).collect()))
 
+    def line(rank: int, label: str | None) -> Column:
+        own_revenue = F.when(F.col("label").eqNullSafe(label), F.col("receita"))
+        return F.sum(or_zero(own_revenue)).alias(column_title(rank, label))
 
-def wide_dashboard(long_form: DataFrame) -> DataFrame:
-    """The chart's table: month ascending, total, then one column per series in rank order."""
-    series = sorted(long_form.select("rank_no", "label").distinct().collect())
-    titles = [column_title(rank, label) for rank, label in series]
-    return widen(long_form, ["mes", "total"], "rank_no", titles)
+    lines = [line(rank, label) for rank, label in enumerate(series, 1)]
+    months = _labelled(detail, group).groupBy("mes").agg(revenue().alias("total"), *lines)
+    return Dashboard(series, months.withColumn("mes", month_label("mes")).orderBy("mes"))

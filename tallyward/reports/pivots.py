@@ -2,73 +2,98 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import month_label, month_start
-from tallyward.operators.numbering import Numbered, number_rows
-from tallyward.operators.pivoting import column_title, fill_months, month_amounts, widen
+from tallyward.functions.numbers import or_zero
+from tallyward.functions.text import column_title
 from tallyward.operators.ranking import revenue
 from tallyward.schema import AMOUNT_SUM
+from tallyward.workspace import materialize
 
-_PAIR = ("categoria", "operadora")
 PAIRS_PER_SHEET = 2000
 
+_PAIR = ("categoria", "operadora")
+# What each column adds to ``rolled_up`` when a subtotal leaves it out.
+_SLICE_BITS = {"mes": 8, "uf": 4, "categoria": 2, "segmento": 1}
+
 
-@dataclass(frozen=True)
 class CategoryInsurerPivot:
-    """Monthly revenue for each observed pair of category and insurer, with gaps as 0."""
+    """Monthly revenue for each observed pair of category and insurer, with gaps as 0.
 
-    pairs: Numbered
+    It is held as one row per pair with a map of its amounts, at most one per calendar month.
+    """
 
-    @classmethod
-    def of(cls, detail: DataFrame) -> CategoryInsurerPivot:
-        pairs = (
+    def __init__(self, detail: DataFrame):
+        amounts = F.map_from_entries(F.collect_list(F.struct("month", "receita")))
+        self._pairs = materialize(
             detail.where(F.col("data_atend").isNotNull())
-            .groupBy(month_start("data_atend").alias("mes"), *_PAIR)
+            .groupBy(month_start("data_atend").alias("month"), *_PAIR)
             .agg(revenue())
-            .groupBy(*_PAIR)
-            .agg(month_amounts())
+            .groupBy(F.struct(*_PAIR).alias("pair"))
+            .agg(amounts.alias("amounts")),
+            "pairs",
         )
-        return cls(number_rows(pairs, _PAIR, "pair_no"))
-
-    def _cells(self, pairs: DataFrame) -> DataFrame:
-        months = self.pairs.rows.select(F.explode(F.map_keys("amounts")).alias("mes")).distinct()
-        return fill_months(pairs, months).withColumn("mes", month_label("mes"))
 
     def long_form(self) -> DataFrame:
-        return self._cells(self.pairs.rows).select("mes", *_PAIR, "receita")
+        return self._cells(self._pairs).select("mes", "pair.*", "receita")
 
     def sheets(self, width: int = PAIRS_PER_SHEET) -> Iterator[DataFrame]:
-        """The wide form, a row per month and a column per pair. Pairs past ``width`` go on the next."""
-        for first in range(1, max(self.pairs.count, 1) + 1, width):
-            pairs = self.pairs.rows.where(F.col("pair_no").between(first, first + width - 1))
-            names = sorted(pairs.select("pair_no", *_PAIR).collect())
-            titles = [column_title(*pair) for pair in names]
-            yield widen(self._cells(pairs), ["mes"], "pair_no", titles)
+        """The wide form: a row per month and a column per pair, at most ``width`` on a sheet."""
+        for skipped in count(0, width):
+            pairs = self._pairs.orderBy("pair").offset(skipped).limit(width)
+            names = enumerate(pairs.select("pair.*").collect(), skipped + 1)
+            titles = [column_title(number, *pair) for number, pair in names]
+            if titles or not skipped:
+                yield _sheet(self._cells(pairs), titles)
+            if len(titles) < width:
+                return
+
+    def _cells(self, pairs: DataFrame) -> DataFrame:
+        """Unfold each pair where it is, over the array of all months; that needs no join."""
+        observed = self._pairs.select(F.explode(F.map_keys("amounts")).alias("month"))
+        months = observed.agg(F.collect_set("month")).scalar()
+        amount = or_zero(F.try_element_at("amounts", "month"))
+        return pairs.withColumn("month", F.explode(months)).select(
+            month_label("month").alias("mes"), "pair", amount.alias("receita")
+        )
+
+
+def _sheet(cells: DataFrame, titles: Sequence[str]) -> DataFrame:
+    """Gather a month's cells in an array, which plans far faster than one aggregate per column."""
+    in_order = F.sort_array(F.collect_list(F.struct("pair", "receita")))
+    months = cells.groupBy("mes").agg(in_order["receita"].alias("cells")).orderBy("mes")
+    names = (title.replace("`", "``") for title in titles)
+    return months.selectExpr("mes", *(f"cells[{n}] AS `{name}`" for n, name in enumerate(names)))
 
 
 def subtotals(detail: DataFrame) -> DataFrame:
     """Rows, customers and revenue for all 16 subsets of month, state, category and segment.
 
-    ``rolled_up`` has a bit set for each column left out, month being the highest. Rows are summed
-    per customer before the cube multiplies them by 16.
+    A cube with a distinct count would shuffle every customer once per subset. Here each customer's
+    sums are brought together first, so the copies are made and reduced within one task.
     """
-    slices = ("mes", "uf", "categoria", "segmento")
+    slices = list(_SLICE_BITS)
+    in_subset = {
+        name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in _SLICE_BITS.items()
+    }
+    sums = F.sum("row_count").alias("row_count"), F.sum("receita").cast(AMOUNT_SUM).alias("receita")
     return (
         detail.withColumn("mes", month_start("data_atend"))
-        .groupBy(*slices, "cliente_id")
+        .groupBy("cliente_id", *slices)
         .agg(F.count("*").alias("row_count"), revenue())
-        .cube(*slices)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("row_count").alias("row_count"),
-            F.count_distinct("cliente_id").alias("customers"),
-            F.sum("receita").cast(AMOUNT_SUM).alias("receita"),
-        )
+        .repartition("cliente_id")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(_SLICE_BITS.values())))))
+        .withColumns(in_subset)
+        .groupBy("cliente_id", "rolled_up", *slices)
+        .agg(*sums)
+        .groupBy("rolled_up", *slices)
+        .agg(*sums, F.count("cliente_id").alias("customers"))
         .withColumn("mes", month_label("mes"))
         .select("rolled_up", *slices, "row_count", "customers", "receita")
     )
