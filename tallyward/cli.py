@@ -25,7 +25,7 @@ from tallyward.sources.delimited import read_lookup
 from tallyward.storage.formats import PARQUET, delimited_text
 from tallyward.storage.load_log import LoadLog
 from tallyward.storage.report_folder import ReportFolder
-from tallyward.storage.visit_store import VisitStore
+from tallyward.storage.stores import open_store
 
 DIMENSION_FILE = "clientes.csv"
 
@@ -46,7 +46,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> str | None:
         options.inbox,
         read_lookup(spark, dimension, DIMENSION_HEADERS),
         _reports(spark, options),
-        options.store and VisitStore(spark, options.store),
+        options.store and open_store(spark, options.store),
         _settings(spark, options),
         options.clock,
         options.load_log and LoadLog(spark, options.load_log),
@@ -70,15 +70,15 @@ def _rankings(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> str | None:
     """Load the delivered files into the stored visits by the loader's rules."""
-    store, settings = VisitStore(spark, options.store), _settings(spark, options)
-    report = bulk_load(spark, options.inbox, store, options.clock, options.mode, settings)
+    store, settings = open_store(spark, options.store), _settings(spark, options)
+    report = bulk_load(options.inbox, store, options.clock, options.mode, settings)
     print(json.dumps(asdict(report)))
     return report.rejection
 
 
 def _kpis(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the summary, top insurers and top procedures of the stored visits."""
-    visits = VisitStore(spark, options.store).read_period(options.start, options.end)
+    visits = open_store(spark, options.store).read_period(options.start, options.end)
     kpi_report(visits).orderBy("section", "rank_no").show(truncate=False)
 
 
@@ -97,7 +97,7 @@ _OPTIONS = {
     "output": {"help": "new folder for the result, as Parquet"},
     "inbox": {"help": "folder that holds the delivery folders"},
     "reports": {"help": "folder of the published reports"},
-    "store": {"help": "folder of the stored visits"},
+    "store": {"help": "folder or JDBC URL of the stored visits"},
     "dimension": {"help": f"customer segments (default: INBOX/{DIMENSION_FILE})"},
     "load-log": {"help": "folder of the load history"},
     "settings": {"type": Path, "help": "TOML file of filters and recodings"},

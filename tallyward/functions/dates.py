@@ -1,7 +1,7 @@
 """Date rules.
 
 A *plain* date is a real day written as year-month-day, day/month/year or year/month/day. A *timed*
-date is year-month-day, a space or ``T``, and a valid ``HH:MM:SS``. Each value is judged alone, so
+date is year-month-day, a space or ``T``, and a valid ``HH:MM:SS``. Each value is read alone, so
 the result never depends on other rows.
 """
 

@@ -22,6 +22,11 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def sum_where(condition: Column, number: Column | str) -> Column:
+    """An aggregate: the sum over the rows that meet a condition; 0 if none does."""
+    return F.sum(F.when(condition, as_column(number)).otherwise(0))
+
+
 def not_negative(number: Column | str) -> Column:
     """A negative number becomes 0; null stays null."""
     number = as_column(number)

@@ -56,7 +56,7 @@ def trimmed(column: str) -> Column:
 
 
 def is_present(column: str) -> Column:
-    """Whether a column holds text other than a missing token, judged before any trimming."""
+    """Whether a column holds text other than a missing token, tested before any trimming."""
     return F.expr(f"`{column}` NOT IN {MISSING_TOKENS!r}")
 
 

@@ -41,7 +41,7 @@ def cluster_customers(visits: DataFrame, clusters: int = 4) -> DataFrame:
     if last_day is None:
         return customers.select(*described, F.lit(1).alias("cluster_no"))
 
-    scaled = [(feature - mean) / (spread or 1) for feature, (mean, spread) in zip(features, moments)]
+    scaled = [(value - mean) / (spread or 1) for value, (mean, spread) in zip(features, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
     # The default block solver fails if there are fewer distinct points than clusters.
     kmeans = partial(KMeans, k=clusters, tol=_TOLERANCE, maxIter=100, solver="row")

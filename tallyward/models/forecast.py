@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import month_number
+from tallyward.functions.numbers import sum_where
 from tallyward.operators.ranking import revenue
 from tallyward.schema import MONEY_SUM
 from tallyward.workspace import materialize
@@ -67,7 +68,7 @@ def forecast_revenue(visits: DataFrame, first_month: date, horizon: int = 3) ->
     totals = forecast_totals(dict(sorted(history.collect())), horizon)
 
     def billed_in(number: int) -> Column:
-        return F.sum(F.when(month == number, F.col("receita")).otherwise(0)).cast(MONEY_SUM)
+        return sum_where(month == number, "receita").cast(MONEY_SUM)
 
     recent = F.sum(F.when(month < 0, amount * F.pow(2.0, month / _SHARE_HALF_LIFE)))
     insurers = (

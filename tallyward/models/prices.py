@@ -1,8 +1,8 @@
 """The usual unit price of a visit.
 
-A price is modelled as a typical price times one factor each for its procedure, category, insurer and
-month. The factors are fitted by median polish on log prices: each in turn is set to the median of
-what the others leave unexplained. Medians ignore slipped digits, and each step is one scan into
+A price is modelled as a typical price times one factor each for its procedure, category, insurer
+and month. The factors are fitted by median polish on log prices: each in turn is set to the median
+of what the others leave unexplained. Medians ignore slipped digits, and each step is one scan into
 mergeable sketches.
 """
 
@@ -62,7 +62,7 @@ class PriceModel:
 def estimate_prices(visits: DataFrame) -> DataFrame:
     """An ``estimated_price`` for every visit, learned from the rows whose ``role`` is ``train``.
 
-    Rows without a positive price are ``missing``; ``test`` rows are held out to judge the estimates.
+    Rows without a positive price are ``missing``; ``test`` rows are held out to measure errors.
     """
     held_out = F.pmod("id", _HELD_OUT_EVERY) == 0
     priced_role = F.when(held_out, "test").otherwise("train")

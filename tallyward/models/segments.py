@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.numbers import or_zero
@@ -76,10 +76,12 @@ def _log_lifts(training: DataFrame, segments: Sequence[str]) -> DataFrame:
     overall = F.sum("weight")
     shares = training.groupBy("aspect").agg(F.array(*(s / overall for s in seen)).alias("shares"))
     traits = training.groupBy(*_TRAIT).agg(F.array(*seen).alias("seen"), overall.alias("overall"))
-    expected = F.col("overall") + _NEUTRAL_SIGHTINGS
-    lifts = F.zip_with(
-        "seen", "shares", lambda n, share: F.log((or_zero(n) / share + _NEUTRAL_SIGHTINGS) / expected)
-    )
+
+    def log_lift(sightings: Column, share: Column) -> Column:
+        in_segment = or_zero(sightings) / share + _NEUTRAL_SIGHTINGS
+        return F.log(in_segment / (F.col("overall") + _NEUTRAL_SIGHTINGS))
+
+    lifts = F.zip_with("seen", "shares", log_lift)
     return traits.join(F.broadcast(shares), "aspect").select(*_TRAIT, lifts.alias("lifts"))
 
 
@@ -103,7 +105,8 @@ def predict_segments(visits: DataFrame, dimension: DataFrame) -> DataFrame:
         return customers.selectExpr(*_CUSTOMER, *unknown)
 
     correlation = F.coalesce(*(F.when(F.col("aspect") == a, c) for a, c in correlations.items()))
-    weighted = traits.withColumn("weight", F.col("count") / (1 + (F.col("visits") - 1) * correlation))
+    design_effect = 1 + (F.col("visits") - 1) * correlation
+    weighted = traits.withColumn("weight", F.col("count") / design_effect)
     model = materialize(_log_lifts(weighted.where("role = 'train'"), list(sizes)), "lifts")
     scores = [
         math.log(size) + F.sum(F.col("weight") * or_zero(F.get("lifts", place)))

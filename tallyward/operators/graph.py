@@ -35,8 +35,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     unfinished = F.col("outcome").isNull()
     before, remaining = None, walks.where(unfinished).count()
     while remaining and remaining != before:
-        doubled = _extend(walks.where(unfinished), walks)
-        walks = materialize(walks.where(~unfinished).unionByName(doubled).hint("rebalance"), "walks")
+        finished, doubled = walks.where(~unfinished), _extend(walks.where(unfinished), walks)
+        walks = materialize(finished.unionByName(doubled).hint("rebalance"), "walks")
         before, remaining = remaining, walks.where(unfinished).count()
     return walks.select(
         "node",

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.operators.tuning import fits_broadcast
+from tallyward.operators.tuning import fits_broadcast, shuffle_partitions
 
 # Keys beyond these hold under 1/256 of the rows each and are left to Spark's adaptive skew join.
 _MAX_SALTED_KEYS = 256
@@ -51,7 +51,7 @@ def lookup_join(
 
 def _tasks_per_key(facts: DataFrame, keys: Sequence[str]) -> Column | None:
     """How many ways to split each key, from a fixed-size sketch. None if no key is hot."""
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(facts)
     key_hash = F.xxhash64(*keys)
     total, frequent = (
         facts.select(key_hash.alias("key_hash"))

@@ -1,9 +1,9 @@
 """Exact, linearly interpolated percentiles that never gather a group's values in one place.
 
 Spark's ``percentile`` holds every distinct value of a group in one task. Here values are first
-counted in *cells*, narrow ranges on a logarithmic scale. The counts show which cell holds the wanted
-rank, and only that cell is looked at closely. Interpolation is done in decimals, so comparing an
-amount with its threshold is exact.
+counted in *cells*, narrow ranges on a logarithmic scale. The counts show which cell holds the
+wanted rank, and only that cell is looked at closely. Interpolation is done in decimals, so
+comparing an amount with its threshold is exact.
 """
 
 from __future__ import annotations

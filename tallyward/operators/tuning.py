@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.session import SHUFFLE_PARTITIONS
+
 # Spark does not cut a file into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -22,6 +24,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+
+def useful_partitions(table: DataFrame) -> int:
+    """The session's number of shuffle partitions, but at most one per megabyte of the table."""
+    return min(shuffle_partitions(table), 1 + (estimated_bytes(table) >> 20))
+
+
 def use_all_cores(table: DataFrame, unique: str) -> DataFrame:
     """Spread a table that is too small to give each core a split. Larger ones are left alone."""
     cores = table.sparkSession.sparkContext.defaultParallelism

@@ -21,7 +21,8 @@ from tallyward.workspace import materialize
 log = logging.getLogger(__name__)
 
 KEYS_TAKEN = "visit keys already in the table"
-_SINGLE_BATCH = 1
+# The batch id of rows that are loaded on their own.
+SINGLE_BATCH = 1
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,9 @@ class Verdict:
         return self.row_count if self.accepted else 0
 
 
+NO_ROWS = Verdict(SINGLE_BATCH, 0)
+
+
 def is_overlong() -> Column:
     """Whether a row has a label that the stored table cannot hold. Never null."""
     too_long = " OR ".join(f"length({name}) > {limit}" for name, limit in LENGTH_LIMITS.items())
@@ -54,7 +58,7 @@ def rejection_reason(repeated_keys: int, overlong_rows: int) -> str | None:
 
 
 def check_batches(staged: DataFrame) -> list[Verdict]:
-    """Judge each batch on its own: no visit key twice and no overlong row. In batch order."""
+    """Check each batch on its own: no visit key twice and no overlong row. In batch order."""
     per_key = staged.groupBy("batch_id", *VISIT_KEY).agg(
         F.count("*").alias("copies"), F.count_if(is_overlong()).alias("overlong")
     )
@@ -71,12 +75,12 @@ def check_batches(staged: DataFrame) -> list[Verdict]:
 
 
 def as_single_batch(visits: DataFrame) -> DataFrame:
-    return visits.withColumn("batch_id", F.lit(_SINGLE_BATCH))
+    return visits.withColumn("batch_id", F.lit(SINGLE_BATCH))
 
 
 def only_verdict(verdicts: list[Verdict]) -> Verdict:
     """The verdict on a single batch. One without rows has nothing to be rejected for."""
-    return verdicts[0] if verdicts else Verdict(_SINGLE_BATCH, 0)
+    return verdicts[0] if verdicts else NO_ROWS
 
 
 def check_batch(visits: DataFrame) -> Verdict:
@@ -112,7 +116,7 @@ def reject_collisions(
         shared = F.array_contains("batches", batch_id) & F.arrays_overlap("batches", F.lit(others))
         return not overlaps.where(shared).isEmpty()
 
-    judged, admitted = [], []
+    decided, admitted = [], []
     for verdict in verdicts:
         batch_id = verdict.batch_id
         if batch_id in meets_stored:
@@ -120,8 +124,8 @@ def reject_collisions(
                 verdict = replace(verdict, rejection=KEYS_TAKEN)
             else:
                 admitted.append(batch_id)
-        judged.append(verdict)
-    return judged
+        decided.append(verdict)
+    return decided
 
 
 def accepted_rows(staged: DataFrame, verdicts: Iterable[Verdict]) -> DataFrame:

@@ -46,7 +46,7 @@ class Backfill:
         return self.journal.read()
 
     def steps(self, feed: DataFrame) -> Iterator[date]:
-        """Work through the open quarters, pausing after each is written and before it is journalled.
+        """Work through the open quarters, pausing between each one's write and its entry.
 
         Abandoning the iterator there is the most awkward way in which the job can stop.
         """
@@ -67,7 +67,7 @@ class Backfill:
         return [run for run in self.runs.properties.get("runs", []) if run["quarter"] > finished]
 
     def _prepare_runs(self, feed: DataFrame) -> None:
-        """Clean and deduplicate all unfinished quarters in one pass, instead of one scan for each."""
+        """Clean and deduplicate all unfinished quarters in one pass, not in one scan each."""
         quarter = F.trunc(F.col("received_at").cast("date"), "quarter")
         if finished := self.journal.properties.get("quarter"):
             feed = feed.where(quarter > date.fromisoformat(finished))

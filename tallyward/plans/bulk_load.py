@@ -10,15 +10,12 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import SparkSession
-
 from tallyward.operators.cleaning import drop_invalid_dates, type_for_loader
 from tallyward.schema import FEED_HEADERS, VISIT_COLUMNS
 from tallyward.settings import LoadMode, Settings
 from tallyward.sources.delimited import read_records
 from tallyward.sources.inbox import list_deliveries
-from tallyward.storage.database_visits import DatabaseVisits
-from tallyward.storage.visit_store import VisitStore
+from tallyward.storage.stores import Store
 from tallyward.workspace import materialize, run_together, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -34,15 +31,14 @@ class LoadReport:
 
 
 def bulk_load(
-    spark: SparkSession,
     inbox: str,
-    store: VisitStore | DatabaseVisits,
+    store: Store,
     clock: datetime,
     mode: str | None = None,
     settings: Settings = Settings(),
 ) -> LoadReport:
     """Load the inbox. The mode comes from the argument, else from the settings, else is append."""
-    mode = LoadMode.choose(mode, settings.load_mode)
+    spark, mode = store.spark, LoadMode.choose(mode, settings.load_mode)
     with scratch_scope(spark):
         files = list_deliveries(spark, inbox, settings.folders)
         records = read_records(files, FEED_HEADERS, trim_names=False)

@@ -42,7 +42,7 @@ class MonthlyTable:
         """
         store, spark = self.store, self.store.spark
         verdicts, _ = run_together(
-            spark, lambda: store.judge(staged, LoadMode.MERGE), self._catch_up
+            spark, lambda: store.validate(staged, LoadMode.MERGE), self._catch_up
         )
         months = touched_months(verdicts)
         effects = monthly_effects(store.read(months), accepted_rows(staged, verdicts))

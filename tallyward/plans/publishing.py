@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
+import re
 from decimal import Decimal
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyward.operators.percentiles import flag_high_value, revenue_threshold
+from tallyward.reports.audit import Audit
 from tallyward.reports.dashboard import Dashboard, dashboard
 from tallyward.reports.pivots import PAIRS_PER_SHEET, CategoryInsurerPivot
 from tallyward.reports.rankings import RANKED_COLUMNS, ranking
@@ -18,7 +19,7 @@ from tallyward.schema import DETAIL_SCHEMA
 from tallyward.settings import DEFAULT_DASHBOARD_GROUP, DEFAULT_DASHBOARD_SERIES, Settings
 from tallyward.sources.tables import local_table
 from tallyward.storage.report_folder import ReportFolder
-from tallyward.workspace import materialize, run_together
+from tallyward.workspace import run_together
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def publish_rankings(reports: ReportFolder, detail: DataFrame) -> DataFrame:
 
 def _stacked(rankings: list[DataFrame]) -> DataFrame:
     labelled = [
-        rows.select(F.lit(column).alias("ranking"), "rank_no", rows[column].alias("label"), "receita")
+        rows.selectExpr(f"'{column}' AS ranking", "rank_no", f"{column} AS label", "receita")
         for column, rows in zip(RANKINGS, rankings)
     ]
     return reduce(DataFrame.unionByName, labelled)
@@ -71,13 +72,19 @@ def publish_pivot(
     Continuation sheets that an earlier, wider edition needed are emptied.
     """
     pivot = CategoryInsurerPivot(detail)
+    stale = {name for name in reports.names() if re.fullmatch(rf"{PIVOT}_\d+", name)}
     for sheet_no, sheet in enumerate(pivot.sheets(width), 1):
         reports.publish(pivot_sheet_name(sheet_no), sheet)
-    while (stale := reports.table(pivot_sheet_name(sheet_no := sheet_no + 1))).exists:
-        stale.replace(local_table(reports.spark, [], "mes string"))
+        stale.discard(pivot_sheet_name(sheet_no))
+    for name in stale:
+        reports.publish(name, local_table(reports.spark, [], "mes string"))
     return pivot.long_form()
 
 
+def publish_audit(reports: ReportFolder, audit: Audit) -> None:
+    reports.publish(AUDIT, audit.as_entries(reports.spark).coalesce(1))
+
+
 def publish_all(reports: ReportFolder, segmented: DataFrame, settings: Settings) -> PublishedDetail:
     """Flag the high-value rows, publish them as the detail, and publish every report on it."""
     threshold = revenue_threshold(segmented)

@@ -91,7 +91,8 @@ def project_for_storage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROJECT_FOR_STORAGE_SQL = f"""
-WITH {sql.FEED} SELECT * REPLACE ({sql.STORAGE_TYPES}) FROM (SELECT {sql.VISIT}, seq FROM cleaned)"""
+WITH {sql.FEED}
+SELECT * REPLACE ({sql.STORAGE_TYPES}) FROM (SELECT {sql.VISIT}, seq FROM cleaned)"""
 
 
 def _kept_by(filters: Filters, spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,7 +176,8 @@ def totals_by_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SAVED = f"""saved AS (
-    SELECT *, {sql.any_date("periodo_inicio")} AS first_day, {sql.any_date("periodo_fim")} AS last_day,
+    SELECT *, {sql.any_date("periodo_inicio")} AS first_day,
+        {sql.any_date("periodo_fim")} AS last_day,
         coalesce(list_filter(uf_incluir, lambda one: one IS NOT NULL), []) AS states,
         coalesce(list_filter(categoria_incluir, lambda one: one IS NOT NULL), []) AS categories
     FROM report_settings)"""

@@ -1,4 +1,4 @@
-"""Sketches, samples and models. Their results are judged by error bounds, so they have no SQL."""
+"""Sketches, samples and models. Their results are held to error bounds, so they have no SQL."""
 
 from __future__ import annotations
 

@@ -25,7 +25,7 @@ SCAN_DISCOVER_FILES_SQL = f"WITH {sql.FILES} SELECT file_path, size FROM listed"
 
 
 def scan_detect_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's encoding, judged from all of its bytes."""
+    """Each file's encoding, detected from all of its bytes."""
     return profile_files(deliveries(spark, data_dir)).select("file_path", "file_encoding")
 
 
@@ -34,7 +34,7 @@ WITH {sql.FILES} SELECT file_path, if(utf8, 'utf-8', 'latin-1') AS file_encoding
 
 
 def scan_detect_delimiter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's delimiter, judged from its header."""
+    """Each file's delimiter, detected from its header."""
     return profile_files(deliveries(spark, data_dir)).select("file_path", "file_delimiter")
 
 

@@ -38,12 +38,13 @@ _LOADABLE = f"{sql.file_records('written_names')}, {sql.loader_rules('records')}
 
 
 def _staged_and_stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "staged_visits"), read_table(spark, data_dir, "stored_visits")
+    staged = read_table(spark, data_dir, "staged_visits")
+    return staged, read_table(spark, data_dir, "stored_visits")
 
 
 def bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the bulk loader reports after loading the delivered files into an empty table."""
-    report = loader.bulk_load(spark, restored_inbox(spark, data_dir), new_store(spark), CLOCK)
+    report = loader.bulk_load(restored_inbox(spark, data_dir), new_store(spark), CLOCK)
     columns = "mode string, rows_read bigint, rows_considered bigint, rows_persisted bigint"
     return local_table(spark, [astuple(report)], f"{columns}, rejection string").drop("rejection")
 
@@ -60,7 +61,7 @@ def bulk_load_append(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox, store = restored_inbox(spark, data_dir), new_store(spark)
     for day, folders in enumerate([(PROVIDER_FOLDER,), (INSURER_FOLDER,), INBOX_FOLDERS]):
         clock = CLOCK + timedelta(days=day)
-        loader.bulk_load(spark, inbox, store, clock, settings=Settings(folders=folders))
+        loader.bulk_load(inbox, store, clock, settings=Settings(folders=folders))
     return store.read()
 
 
@@ -78,7 +79,7 @@ loaded AS (
 def bulk_load_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored visits after the loader has replaced them with the delivered files."""
     inbox, store = inbox_and_store(spark, data_dir)
-    loader.bulk_load(spark, inbox, store, CLOCK, LoadMode.TRUNCATE)
+    loader.bulk_load(inbox, store, CLOCK, LoadMode.TRUNCATE)
     return store.read()
 
 
@@ -89,7 +90,7 @@ WITH {_LOADABLE}, batch AS {sql.if_valid("loadable")} {sql.replaced("batch")}"""
 def bulk_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored visits after the loader has upserted the delivered files."""
     inbox, store = inbox_and_store(spark, data_dir)
-    loader.bulk_load(spark, inbox, store, CLOCK, LoadMode.MERGE)
+    loader.bulk_load(inbox, store, CLOCK, LoadMode.MERGE)
     return store.read()
 
 
@@ -174,7 +175,8 @@ held AS (
     SELECT *, amount * if(batch_id IS NULL, 1, max(copies) OVER (PARTITION BY {sql.KEY})) AS worth
     FROM timeline),
 effects AS (
-    SELECT batch_id, {sql.MONTH_START} AS mes, if(lag(worth) OVER visit IS NULL, copies, 0) AS added,
+    SELECT batch_id, {sql.MONTH_START} AS mes,
+        if(lag(worth) OVER visit IS NULL, copies, 0) AS added,
         worth - coalesce(lag(worth) OVER visit, 0) AS change
     FROM held WINDOW visit AS (PARTITION BY {sql.KEY} ORDER BY batch_id NULLS FIRST))"""
 
@@ -276,7 +278,7 @@ ANTI JOIN stored_visits s ON {sql.same_key("k", "s")}"""
 
 
 def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the stored visits, then look up a date range and the commonest insurer and procedure."""
+    """Cluster the stored visits, then look up a period and the commonest insurer and procedure."""
     stored, store = read_table(spark, data_dir, "stored_visits"), new_store(spark)
     labels = ("operadora", "procedimento")
 

@@ -112,7 +112,8 @@ def remapped_insurer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 REMAPPED_INSURER_RANKING_SQL = f"""
 WITH {sql.FEED}, {_TARGETS},
 recoded AS (
-    SELECT * REPLACE (if(choices = 1, para, operadora) AS operadora, {_NEW_PROCEDURE} AS procedimento)
+    SELECT * REPLACE (if(choices = 1, para, operadora) AS operadora,
+        {_NEW_PROCEDURE} AS procedimento)
     FROM in_scope LEFT JOIN targets ON spelling = lower(operadora))
 SELECT rank_no, label AS operadora, receita
 FROM {sql.leaders(sql.last_versions("recoded"), "operadora", 20)}"""
@@ -130,7 +131,8 @@ SUGGEST_INSURER_MAPPINGS_SQL = f"""
 WITH {sql.FEED}, {sql.entries("insurer_map")},
 spellings AS (
     SELECT operadora AS spelling, count(*) AS row_count FROM typed
-    WHERE operadora <> '' AND lower(operadora) NOT IN (SELECT lower(unnest([de, para])) FROM entries)
+    WHERE operadora <> ''
+        AND lower(operadora) NOT IN (SELECT lower(unnest([de, para])) FROM entries)
     GROUP BY 1),
 pairs AS (
     SELECT spelling, para,

@@ -51,7 +51,8 @@ per_key AS (
     SELECT file_path, count(*) AS n, {sql.count_where(sql.OVERLONG)} AS overlong
     FROM loadable GROUP BY file_path, {sql.KEY})
 SELECT file_path, linhas_lidas, coalesce(sum(n), 0)::BIGINT AS linhas_consideradas,
-    {sql.count_where("n > 1")} AS repeated_keys, coalesce(sum(overlong), 0)::BIGINT AS overlong_rows,
+    {sql.count_where("n > 1")} AS repeated_keys,
+    coalesce(sum(overlong), 0)::BIGINT AS overlong_rows,
     if(repeated_keys + overlong_rows = 0, linhas_consideradas, 0) AS linhas_persistidas
 FROM (SELECT file_path, count(*) AS linhas_lidas FROM feed_rows GROUP BY file_path)
 LEFT JOIN per_key USING (file_path) GROUP BY file_path, linhas_lidas"""
@@ -72,7 +73,8 @@ SELECT seq, CASE WHEN data_atend IS NULL THEN 'invalid_date'
     WHEN ({sql.IN_CATEGORIES}) IS NOT TRUE THEN 'category_excluded'
     WHEN seq < kept_seq THEN 'superseded' ELSE 'kept' END AS disposition, kept_seq
 FROM typed
-LEFT JOIN (SELECT seq, max(seq) OVER (PARTITION BY {sql.KEY}) AS kept_seq FROM in_scope) USING (seq)"""
+LEFT JOIN (SELECT seq, max(seq) OVER (PARTITION BY {sql.KEY}) AS kept_seq FROM in_scope)
+    USING (seq)"""
 
 
 def compare_cleaning_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +133,8 @@ SELECT strftime(coalesce(s.data_atend, o.data_atend), '%Y-%m') AS mes,
     count(s.seq + o.seq) - agreeing AS differing,
     coalesce(sum(o.receita - s.receita), 0)::DECIMAL(28, 4) AS receita_gap
 FROM (FROM latest WHERE {sql.FOLDER} = 'sistema') s
-FULL JOIN (FROM latest WHERE {sql.FOLDER} = 'operadoras') o ON {sql.same_key("s", "o")} GROUP BY 1"""
+FULL JOIN (FROM latest WHERE {sql.FOLDER} = 'operadoras') o ON {sql.same_key("s", "o")}
+GROUP BY 1"""
 
 
 def reconcile_detail_with_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ def count_where(condition: str) -> str:
 
 def rank(label: str, within: str = "") -> str:
     partition = f"PARTITION BY {within}" if within else ""
-    return f"(row_number() OVER ({partition} ORDER BY receita DESC NULLS LAST, {label} NULLS LAST))::INT"
+    order = f"receita DESC NULLS LAST, {label} NULLS LAST"
+    return f"(row_number() OVER ({partition} ORDER BY {order}))::INT"
 
 
 def same_key(left: str, right: str) -> str:
@@ -60,7 +61,8 @@ def ninetieth(amount: str = "coalesce(receita, 0)") -> str:
     """The exact 90th percentile, as a decimal."""
     ordered, tenths = f"list_sort(list({amount}))", "9 * (count(*) - 1)"
     below, above = f"{ordered}[{tenths} // 10 + 1]", f"{ordered}[({tenths} + 9) // 10 + 1]"
-    return f"coalesce({below} + ({above} - {below})::DECIMAL(24, 4) * ({tenths} % 10)::INT * 0.1, 0)"
+    weight = f"({tenths} % 10)::INT * 0.1"
+    return f"coalesce({below} + ({above} - {below})::DECIMAL(24, 4) * {weight}, 0)"
 
 
 def trim(text: str) -> str:
@@ -220,7 +222,7 @@ batches AS (
     SELECT batch_id, count(*) AS batch_rows,
         count(*) = count(DISTINCT ({KEY})) AND NOT bool_or({OVERLONG}) AS valid
     FROM staged_visits GROUP BY batch_id),
-accepted AS (SELECT * FROM staged_visits WHERE batch_id IN (SELECT batch_id FROM batches WHERE valid))"""
+accepted AS (FROM staged_visits WHERE batch_id IN (SELECT batch_id FROM batches WHERE valid))"""
 
 
 def if_valid(source: str) -> str:

@@ -46,7 +46,8 @@ def _kpi_sql(period: str) -> str:
     leaders = "".join(
         f"""
     UNION ALL SELECT '{column}', {sql.rank("label")} AS place, label, NULL, receita, NULL, NULL
-    FROM (SELECT {column} AS label, sum(receita)::DECIMAL(28, 2) AS receita FROM {visits} GROUP BY 1)
+    FROM (SELECT {column} AS label, sum(receita)::DECIMAL(28, 2) AS receita
+        FROM {visits} GROUP BY 1)
     QUALIFY place <= 5"""
         for column in ("operadora", "procedimento")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import month_start
-from tallyward.functions.numbers import or_zero
+from tallyward.functions.numbers import or_zero, sum_where
 from tallyward.operators.joins import lookup_join
 from tallyward.operators.percentiles import group_percentiles, value_counts
 from tallyward.schema import MONEY_SUM
@@ -16,17 +16,16 @@ from tallyward.workspace import materialize
 def revenue_mismatches(visits: DataFrame) -> DataFrame:
     """By month and insurer, the revenue that differs from quantity times price."""
     gap = F.col("gap")
-    over_and_under = []
-    for side, applies in {"over": gap > 0, "under": gap < 0}.items():
-        amount = F.sum(F.when(applies, gap).otherwise(0)).cast(MONEY_SUM)
-        over_and_under += [F.count_if(applies).alias(f"{side}_rows"), amount.alias(f"{side}_amount")]
     return (
         visits.withColumn("gap", F.expr("receita - qtde * preco_unitario"))
         .groupBy(month_start("data_atend").alias("mes"), "operadora")
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(gap.isNull()).alias("unchecked_rows"),
-            *over_and_under,
+            F.count_if(gap > 0).alias("over_rows"),
+            sum_where(gap > 0, gap).cast(MONEY_SUM).alias("over_amount"),
+            F.count_if(gap < 0).alias("under_rows"),
+            sum_where(gap < 0, gap).cast(MONEY_SUM).alias("under_amount"),
         )
     )
 
@@ -59,7 +58,7 @@ def repeat_billing(visits: DataFrame, within_days: int = 7) -> DataFrame:
 
 
 def price_outliers(visits: DataFrame, factor: int = 3) -> DataFrame:
-    """Visits priced more than ``factor`` times above or below their procedure's median that year."""
+    """Visits priced over ``factor`` times above or below their procedure's median that year."""
     groups = ["procedimento", "year"]
     price, median = F.col("preco_unitario"), F.col("median_price")
     priced = visits.where(

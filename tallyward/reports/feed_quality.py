@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import parse_date
 from tallyward.functions.fields import split_fields
-from tallyward.functions.numbers import or_zero, parse_amount
+from tallyward.functions.numbers import or_zero, parse_amount, sum_where
 from tallyward.functions.text import clean_text, folder_of, strip_white_space
 from tallyward.operators.cleaning import (
     defect_counters,
@@ -72,10 +72,6 @@ def profile_columns(feed: DataFrame) -> DataFrame:
     unreadable = F.when(field == "data_atend", parse_date(value).isNull()).when(
         field.isin(*NUMBER_COLUMNS), parse_amount(value).isNull()
     )
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
     return (
         feed.withColumn("folder", folder_of("file_path"))
         .unpivot("folder", list(FEED_HEADERS), "field_name", "raw")
@@ -85,11 +81,11 @@ def profile_columns(feed: DataFrame) -> DataFrame:
         .groupBy("folder", "field_name")
         .agg(
             F.sum("count").alias("row_count"),
-            rows_where(value.isNull()).alias("missing_count"),
-            rows_where(value != F.col("raw")).alias("padded_count"),
+            sum_where(value.isNull(), "count").alias("missing_count"),
+            sum_where(value != F.col("raw"), "count").alias("padded_count"),
             F.count_distinct(value).alias("distinct_count"),
             or_zero(F.max(F.length(value))).alias("max_length"),
-            rows_where(value.isNotNull() & unreadable).alias("unreadable_count"),
+            sum_where(value.isNotNull() & unreadable, "count").alias("unreadable_count"),
         )
     )
 
@@ -97,7 +93,7 @@ def profile_columns(feed: DataFrame) -> DataFrame:
 def loader_dry_run(feed: DataFrame) -> DataFrame:
     """What the bulk loader would do with each delivery, and what would make it fail."""
     considered = F.col("data_atend").isNotNull()
-    loadable = (F.col("repeated_keys") == 0) & (F.col("overlong_rows") == 0)
+    persisted = F.expr("if(repeated_keys = 0 AND overlong_rows = 0, linhas_consideradas, 0)")
     return (
         type_for_loader(feed)
         .groupBy("file_path", *VISIT_KEY)
@@ -105,11 +101,11 @@ def loader_dry_run(feed: DataFrame) -> DataFrame:
         .groupBy("file_path")
         .agg(
             F.sum("copies").alias("linhas_lidas"),
-            F.sum(F.when(considered, F.col("copies")).otherwise(0)).alias("linhas_consideradas"),
+            sum_where(considered, "copies").alias("linhas_consideradas"),
             F.count_if(considered & (F.col("copies") > 1)).alias("repeated_keys"),
             F.sum("overlong").alias("overlong_rows"),
         )
-        .withColumn("linhas_persistidas", F.when(loadable, F.col("linhas_consideradas")).otherwise(0))
+        .withColumn("linhas_persistidas", persisted)
     )
 
 
@@ -122,8 +118,10 @@ def row_dispositions(feed: DataFrame, filters: Filters) -> DataFrame:
     for reason, test in filters.tests().items():
         excluded = excluded.when(~test.eqNullSafe(True), reason)
     typed = type_fields(feed.withColumn("raw", F.struct(*feed.columns)))
-    judged = materialize(typed.select("raw", "seq", *VISIT_KEY, excluded.alias("reason")), "judged")
-    candidates = judged.where("reason IS NULL")
+    screened = materialize(
+        typed.select("raw", "seq", *VISIT_KEY, excluded.alias("reason")), "screened"
+    )
+    candidates = screened.where("reason IS NULL")
     resent = materialize(
         candidates.groupBy(*VISIT_KEY)
         .agg(F.max("seq").alias("last_seq"), F.count("*").alias("versions"))
@@ -135,7 +133,7 @@ def row_dispositions(feed: DataFrame, filters: Filters) -> DataFrame:
         "if(seq < last_seq, 'superseded', 'kept') AS disposition",
         "coalesce(last_seq, seq) AS kept_seq",
     )
-    dropped = judged.where("reason IS NOT NULL").selectExpr("raw.*", "reason AS disposition")
+    dropped = screened.where("reason IS NOT NULL").selectExpr("raw.*", "reason AS disposition")
     return settled.unionByName(dropped, allowMissingColumns=True)
 
 

@@ -25,8 +25,8 @@ REPORTS_PER_PASS = 32
 
 
 def _read_settings(saved: DataFrame) -> dict[int, Settings]:
-    dated = saved.withColumns({name: parse_date(name) for name in ("periodo_inicio", "periodo_fim")})
-    spark = saved.sparkSession
+    spark, bounds = saved.sparkSession, ("periodo_inicio", "periodo_fim")
+    dated = saved.withColumns({name: parse_date(name) for name in bounds})
     return {row.settings_id: Settings.from_mapping(spark, row.asDict()) for row in dated.collect()}
 
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import month_label, month_start
-from tallyward.functions.numbers import or_zero
+from tallyward.functions.numbers import or_zero, sum_where
 from tallyward.functions.text import folder_of
 from tallyward.operators.dedup import keep_last
 
@@ -18,10 +18,6 @@ def delivery_lag(dated: DataFrame, late_after_days: int = 30) -> DataFrame:
     that the exact percentile of a group has to hold.
     """
     arrival, lag, rows = F.col("received_at").cast("date"), F.col("lag"), F.col("count")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, rows).otherwise(0))
-
     return (
         dated.groupBy(
             folder_of("file_path").alias("folder"),
@@ -32,8 +28,8 @@ def delivery_lag(dated: DataFrame, late_after_days: int = 30) -> DataFrame:
         .groupBy("folder", "mes")
         .agg(
             F.sum(rows).alias("row_count"),
-            rows_where(lag < 0).alias("future_rows"),
-            rows_where(lag > late_after_days).alias("late_rows"),
+            sum_where(lag < 0, rows).alias("future_rows"),
+            sum_where(lag > late_after_days, rows).alias("late_rows"),
             F.percentile(lag, 0.5, rows).alias("median_lag"),
             F.percentile(lag, 0.9, rows).alias("p90_lag"),
         )

@@ -44,7 +44,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
-    """A few rows as a relation that the optimizer can see into and no Python worker has to serve."""
+    """A few rows as a relation of known size, which needs no Python worker to be read."""
     struct = StructType.fromDDL(columns)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

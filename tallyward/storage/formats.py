@@ -34,6 +34,6 @@ def delimited_text(delimiter: str = ",") -> FileFormat:
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
     }
-    # The reader turns text equal to ``nullValue`` into null even if quoted, so it must match nothing.
+    # Text equal to ``nullValue`` is read as null even if quoted, so it must match nothing.
     reading = {"multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
     return FileFormat("csv", {**both_ways, "maxRecordsPerFile": _SHEET_ROWS}, both_ways | reading)

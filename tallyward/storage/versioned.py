@@ -97,18 +97,22 @@ class VersionedTable:
             paths, self.file_format.name, schema, **self.file_format.read_options
         )
 
-    def stage(self, rows: DataFrame, cluster_by: Sequence[Column] = ()) -> Contents:
+    def stage(
+        self, rows: DataFrame, cluster_by: Sequence[Column] = (), sorted_by_date: bool = False
+    ) -> Contents:
         """Write rows without making them visible.
 
         Months are rebalanced, which splits large ones over tasks and joins small ones. With
-        ``cluster_by`` they are instead cut into ranges of those keys, and sorted by them.
+        ``cluster_by`` they are instead cut into ranges of those keys, and sorted by them. Rows that
+        are already ``sorted_by_date`` need no shuffle.
         """
         name = uuid.uuid4().hex
         path = f"{self.path}/data/{name}"
+        writer = rows.write
         if self.month_of:
-            writer = self._arranged(rows, cluster_by).write.partitionBy(_MONTH)
-        else:
-            writer = rows.write
+            by_month = rows.withColumn(_MONTH, month_partition(self.month_of))
+            arranged = by_month if sorted_by_date else _arranged(by_month, cluster_by)
+            writer = arranged.write.partitionBy(_MONTH)
         writer.save(path, self.file_format.name, **self.file_format.write_options)
         folders = {_UNPARTITIONED: [name]}
         if self.month_of:
@@ -116,14 +120,6 @@ class VersionedTable:
             folders = {month: [f"{name}/{_MONTH}={month}"] for _, _, month in entries if month}
         return Contents(rows.schema.jsonValue(), folders)
 
-    def _arranged(self, rows: DataFrame, cluster_by: Sequence[Column]) -> DataFrame:
-        rows = rows.withColumn(_MONTH, month_partition(self.month_of))
-        if not cluster_by:
-            return rows.hint("rebalance", _MONTH)
-        keys = {f"_cluster_{index}": key for index, key in enumerate(cluster_by)}
-        ranges = rows.withColumns(keys).repartitionByRange(_MONTH, *keys)
-        return ranges.sortWithinPartitions(_MONTH, *keys).drop(*keys)
-
     def replace(self, rows: DataFrame | Contents, **properties: Any) -> None:
         """Make ``rows`` the whole table."""
         self._commit(self._staged(rows), properties)
@@ -167,3 +163,11 @@ class VersionedTable:
         pointer = json.dumps({"contents": asdict(contents), "properties": properties})
         self._pointers.create_text(f"{self.version + 1:010d}.json", pointer)
         self.version, self.contents, self.properties = self.version + 1, contents, properties
+
+
+def _arranged(by_month: DataFrame, cluster_by: Sequence[Column]) -> DataFrame:
+    if not cluster_by:
+        return by_month.hint("rebalance", _MONTH)
+    keys = {f"_cluster_{index}": key for index, key in enumerate(cluster_by)}
+    ranges = by_month.withColumns(keys).repartitionByRange(_MONTH, *keys)
+    return ranges.sortWithinPartitions(_MONTH, *keys).drop(*keys)

@@ -30,7 +30,7 @@ from tallyward.schema import STORED_SCHEMA
 from tallyward.settings import LoadMode
 from tallyward.sources.tables import local_table
 from tallyward.storage.versioned import VersionedTable
-from tallyward.workspace import materialize, run_together
+from tallyward.workspace import materialize, run_together, scratch_scope
 
 
 class VisitStore:
@@ -92,11 +92,12 @@ class VisitStore:
 
     def load_batches(self, staged: DataFrame, mode: LoadMode, clock: datetime) -> list[Verdict]:
         """Load the batches of ``staged`` in ascending ``batch_id``; a rejected one blocks none."""
-        verdicts = self.judge(staged, mode)
-        self.apply(staged, verdicts, mode, clock)
+        with scratch_scope(self.spark):
+            verdicts = self.validate(staged, mode)
+            self.apply(staged, verdicts, mode, clock)
         return verdicts
 
-    def judge(self, staged: DataFrame, mode: LoadMode) -> list[Verdict]:
+    def validate(self, staged: DataFrame, mode: LoadMode) -> list[Verdict]:
         """Decide which batches may be loaded and log the others with their reason."""
         verdicts = check_batches(staged)
         months = touched_months(verdicts)
@@ -129,10 +130,10 @@ class VisitStore:
             self.upsert(changes, touched_months(accepted))
         elif mode is LoadMode.APPEND:
             rows, last_id = self._new_rows(changes, self.last_id)
-            self.table.append(rows, last_id=last_id)
+            self.table.append(self.table.stage(rows, sorted_by_date=True), last_id=last_id)
         else:
             rows, last_id = self._new_rows(changes, 0)
-            self.table.replace(rows, last_id=last_id)
+            self.table.replace(self.table.stage(rows, sorted_by_date=True), last_id=last_id)
 
     def upsert(
         self, changes: DataFrame, months: Collection[str], version: str | None = None, **properties

@@ -56,7 +56,7 @@ class RevenueLedger:
 
 
 def _adjustments(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """Signed entries: count what arrived, book each winning version and reverse what it replaces."""
+    """Signed entries: count arrivals, book each winning version and reverse what it replaces."""
     previous = (
         join_on(known, arrived.select(*VISIT_KEY), VISIT_KEY, "left_semi")
         .groupBy(*VISIT_KEY)

@@ -34,7 +34,7 @@ def daily_audit(feed: DataFrame, reports: ReportFolder) -> DataStreamWriter:
 
 
 def high_value_alerts(feed: DataFrame, threshold: Decimal, alerts: str) -> DataStreamWriter:
-    """Append one alert per visit to the Parquet table ``alerts`` when it first reaches the threshold.
+    """Append a row to the Parquet table ``alerts`` when a visit first reaches the threshold.
 
     Only the keys of visits that raised an alert are remembered.
     """

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyward.schema import FEED_SCHEMA
+from tallyward.session import SHUFFLE_PARTITIONS, session_settings
 from tallyward.storage.versioned import Contents, VersionedTable
 from tallyward.workspace import scratch_scope
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # A month of an append-only table is rewritten once it is spread over more folders than this.
@@ -26,8 +27,8 @@ _MAX_FOLDERS = 64
 def landed_rows(
     spark: SparkSession, landing: str, schema: str = FEED_SCHEMA, batch_bytes: int = 256 << 30
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream. A backlog is cut into bounded batches."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(landing)
+    """The Parquet files that land in a folder, as a stream of batches of bounded size."""
+    return spark.readStream.load(landing, "parquet", schema, maxBytesPerTrigger=batch_bytes)
 
 
 @dataclass(frozen=True)
@@ -67,21 +68,24 @@ def for_each_batch(stream: DataFrame, handle: Callable[[MicroBatch], None]) -> D
     return stream.writeStream.foreachBatch(run)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, progress: str) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, progress: str, partitions: int | None = None
+) -> StreamingQuery:
     """Start a job, or restart it from the progress saved in the shared folder ``progress``.
 
-    No row is ever too late, so state only grows. Unless the session has chosen a state store, it is
-    therefore kept on disk and not on the executors' heap.
+    No row is ever too late, so state only grows. Unless the session has chosen a state store, it
+    is therefore kept on disk and not on the executors' heap. ``partitions`` overrides the session's
+    number of shuffle partitions, each of which a stateful job commits in every batch.
     """
-    chosen = spark.conf.get(_STATE_STORE_SETTING, None)
-    spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
-    try:
+    settings = {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
+    if partitions:
+        settings[SHUFFLE_PARTITIONS] = str(partitions)
+    with session_settings(spark, settings):
         return writer.start(checkpointLocation=progress)
-    finally:
-        if not chosen:
-            spark.conf.unset(_STATE_STORE_SETTING)
 
 
-def run_available(spark: SparkSession, writer: DataStreamWriter, progress: str) -> None:
+def run_available(
+    spark: SparkSession, writer: DataStreamWriter, progress: str, partitions: int | None = None
+) -> None:
     """Process everything that has arrived since the saved progress, then stop."""
-    start(spark, writer.trigger(availableNow=True), progress).awaitTermination()
+    start(spark, writer.trigger(availableNow=True), progress, partitions).awaitTermination()

@@ -9,8 +9,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
 
@@ -60,7 +60,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables made inside the block when it ends. Meant for long-running jobs."""
+    """Free the scratch tables made inside the block when it ends."""
     folder = TemporaryFolder(spark, _scratch_folder(spark))
     token = _scoped_folder.set(folder.path)
     try:
@@ -81,12 +81,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def alongside(spark: SparkSession, step: Callable[[], Any]) -> Iterator[Future]:
+    """Run a step while the block runs, and wait for it when the block ends.
+
+    The step inherits the caller's job group and scratch scope.
+    """
+    with ThreadPoolExecutor(1) as thread:
+        yield thread.submit(copy_context().run, inheritable_thread_target(spark)(step))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that small stages do not leave the cluster idle.
 
     Returns their results in order. The first failure is raised after all steps have ended.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
-        inherit = inheritable_thread_target(spark)
-        futures = [pool.submit(copy_context().run, inherit(step)) for step in steps]
-        return [future.result() for future in futures]
+    with ExitStack() as running:
+        futures = [running.enter_context(alongside(spark, step)) for step in steps]
+    return [future.result() for future in futures]

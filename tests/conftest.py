@@ -1,10 +1,10 @@
 import os
-from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from tallyward.session import build_session
+from tallyward.session import build_session, session_settings
 from tests.odd_data import odd_tables, write_folder
 
 
@@ -29,22 +29,7 @@ def data_root():
 @pytest.fixture
 def configured(spark):
     """A context manager that changes session settings for the length of a block."""
-
-    @contextmanager
-    def change(settings):
-        before = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return change
+    return partial(session_settings, spark)
 
 
 @pytest.fixture

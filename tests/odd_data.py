@@ -38,7 +38,8 @@ def _moment(draw):
 
 def _fields(draw):
     pools = [DATE_TEXTS, CUSTOMERS, INSURERS, PROCEDURES, CATEGORIES]
-    return [draw.choice(pool) for pool in (*pools, NUMBER_TEXTS, NUMBER_TEXTS, STATES, NUMBER_TEXTS)]
+    pools += [NUMBER_TEXTS, NUMBER_TEXTS, STATES, NUMBER_TEXTS]
+    return [draw.choice(pool) for pool in pools]
 
 
 def _feed_rows(draw):
@@ -128,8 +129,10 @@ def odd_tables():
         "stored_visits": [(7 * n + 1, *row, _moment(draw)) for n, row in enumerate(held)],
         "staged_visits": _staged_visits(draw, held),
         "detail_sheet": _detail_sheet(draw, held),
-        "customer_segments": [(draw.choice(CUSTOMERS[2:]), draw.choice(SEGMENTS)) for _ in range(14)]
-        + [("2", "Prata"), ("0-3", "Ouro"), ("0-3", "Ouro")],
+        "customer_segments": [
+            *[(draw.choice(CUSTOMERS[2:]), draw.choice(SEGMENTS)) for _ in range(14)],
+            *[("2", "Prata"), ("0-3", "Ouro"), ("0-3", "Ouro")],
+        ],
         "customer_map": [
             *chain,
             *[("c20", " 900"), ("1", "2"), ("2", "1"), ("tail", "1"), ("10", "10"), ("1 ", "2")],

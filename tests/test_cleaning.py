@@ -61,13 +61,15 @@ def test_filters(spark, filters, kept):
 
 
 def test_a_period_given_as_text_reaches_the_scan(spark, sample_dir):
-    plan = plan_of(Filters("1/7/2025", "junk").apply(read_table(spark, sample_dir, "stored_visits")))
+    visits = read_table(spark, sample_dir, "stored_visits")
+    plan = plan_of(Filters("1/7/2025", "junk").apply(visits))
     assert "GreaterThanOrEqual(data_atend,2025-07-01)" in plan
 
 
 def test_a_filtered_date_is_parsed_once_and_unused_fields_are_not_read(spark, sample_dir):
     cleaned = clean_for_reports(read_table(spark, sample_dir, "feed_rows"))
-    plan = plan_of(Filters(date(2024, 1, 1), date(2024, 12, 31)).apply(cleaned).select("data_atend"))
+    one_year = Filters(date(2024, 1, 1), date(2024, 12, 31))
+    plan = plan_of(one_year.apply(cleaned).select("data_atend"))
     assert plan.count("regexp_replace") == 1
     assert "ReadSchema: struct<data_atend:string>" in plan
 
@@ -77,7 +79,8 @@ def test_the_last_version_wins_with_its_nulls_and_null_keys_are_equal(spark):
     last = {"seq": 9, "cliente_id": "NULL", "operadora": None, "data_atend": "10/1/2024"}
     other = {"seq": 5, "cliente_id": " "}
     latest = keep_last(clean_for_reports(raw_feed(spark, last, other, first)), "seq", ["operadora"])
-    assert listed(latest, "cliente_id", "operadora", "versions") == [(None, None, 2), ("", "OpA", 1)]
+    kept = listed(latest, "cliente_id", "operadora", "versions")
+    assert kept == [(None, None, 2), ("", "OpA", 1)]
 
 
 def test_rows_that_fail_the_condition_are_tallied_and_displace_nothing(spark):
@@ -106,7 +109,8 @@ def test_table_recoding_takes_one_step_and_leaves_conflicts(spark):
 
 
 def test_inline_recoding_matches_whole_values_once(spark):
-    feed = raw_feed(spark, *({"procedimento": code} for code in ["P01", "p01", "P011", "New", None]))
+    written = ["P01", "p01", "P011", "New", None]
+    feed = raw_feed(spark, *({"procedimento": code} for code in written))
     recoded = InlineRecoding("procedimento", {"P01": "New", "New": "Newer"}).apply(feed)
     codes = [code for _, code in listed(recoded, "seq", "procedimento")]
     assert codes == ["New", "p01", "P011", "Newer", None]

@@ -23,7 +23,8 @@ def exact(data_dir, query):
 
 def test_revenue_percentiles(spark, data_dir):
     query = f"""SELECT mes, list_sort(list(coalesce(receita, 0)::DOUBLE))
-        FROM (SELECT unnest([{sql.MONTH}, 'all']) AS mes, receita FROM stored_visits) GROUP BY mes"""
+        FROM (SELECT unnest([{sql.MONTH}, 'all']) AS mes, receita FROM stored_visits)
+        GROUP BY mes"""
     amounts = dict(exact(data_dir, query))
     rows = estimates.approx_revenue_percentiles(spark, data_dir).collect()
     assert Counter(row[:2] for row in rows) == Counter((m, len(a)) for m, a in amounts.items())

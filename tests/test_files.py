@@ -55,7 +55,8 @@ def test_records_do_not_depend_on_where_a_file_is_cut(spark, tmp_path, block_byt
     values = [f"ç{number}" * (number % 9 + 1) for number in range(60)]
     text = "\r\n" * 9 + "Nº;x\r\n" + "".join(f"{value};\r\n\n" for value in values)
     contents = {"sistema/a.csv": BOM + text.encode(), "sistema/b.csv": text.encode() + b"\xe9"}
-    files = replace(list_deliveries(spark, write_files(tmp_path, contents)), block_bytes=block_bytes)
+    inbox = write_files(tmp_path, contents)
+    files = replace(list_deliveries(spark, inbox), block_bytes=block_bytes)
 
     def as_latin(value):
         return value.encode().decode("latin-1")

@@ -55,10 +55,10 @@ def test_load_mode_precedence(argument, setting, mode):
 def test_bulk_load_reports_its_rows_and_refuses_to_append_twice(spark, store, tmp_path):
     text = f'{HEADER}\n5/2/2024,,,P1,A,"2,9",10,SP,\n2024-02-05 10:00:00,1,O,P,A,1,1,SP,1\n'
     inbox = write_files(tmp_path / "inbox", {"operadoras/a.csv": text})
-    assert bulk_load(spark, inbox, store, NOW) == LoadReport(LoadMode.APPEND, 2, 1, 1, None)
-    refused = bulk_load(spark, inbox, store, NOW)
+    assert bulk_load(inbox, store, NOW) == LoadReport(LoadMode.APPEND, 2, 1, 1, None)
+    refused = bulk_load(inbox, store, NOW)
     assert (refused.rows_persisted, refused.rejection) == (0, "visit keys already in the table")
-    merged = bulk_load(spark, inbox, store, NOW, settings=Settings(load_mode="merge"))
+    merged = bulk_load(inbox, store, NOW, settings=Settings(load_mode="merge"))
     assert merged.rows_persisted == 1
     assert store.read().collect() == [(1, date(2024, 2, 5), "", "N/A", "P1", "A", 2, 10, 20, NOW)]
 

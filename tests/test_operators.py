@@ -163,7 +163,8 @@ def test_sample_is_exact_repeatable_and_unbiased(spark, no_broadcast):
     rows = spark.range(200_102).withColumn("stratum", stratum)
     sample = stratified_sample(rows, "stratum", "id", one_in=50).collect()
     sizes = Counter((row.stratum, row.group_rows, row.sample_rows) for row in sample)
-    assert sizes == {("one", 1, 1): 1, ("a", 50, 1): 1, ("b", 51, 2): 2, (None, 200_000, 4000): 4000}
+    quotas = [("one", 1, 1), ("a", 50, 1), ("b", 51, 2), (None, 200_000, 4000)]
+    assert sizes == {quota: quota[-1] for quota in quotas}
     assert abs(sum(row.id < 100_102 for row in sample) - 2004) < 3 * math.sqrt(1000)
 
     again = stratified_sample(rows.repartition(5), "stratum", "id", one_in=50).collect()

@@ -10,10 +10,12 @@ from tallyward.cli import main
 from tallyward.operators.filters import Filters
 from tallyward.operators.recode import InlineRecoding
 from tallyward.plans import publishing
-from tallyward.plans.refresh import Audit, refresh_all, take_in
+from tallyward.plans.refresh import refresh_all, take_in
+from tallyward.reports.audit import Audit
 from tallyward.schema import DIMENSION_HEADERS
 from tallyward.settings import Settings
 from tallyward.sources.delimited import read_lookup
+from tallyward.storage.database import embedded_database
 from tallyward.storage.formats import delimited_text
 from tallyward.storage.load_log import LoadLog
 from tallyward.storage.report_folder import ReportFolder
@@ -195,3 +197,17 @@ def test_command_line(spark, tmp_path, capsys):
 
     assert main(["kpis", store, "--start=2024-02-01"]) == 0
     assert "130.00" in capsys.readouterr().out
+
+
+def test_command_line_with_a_database(spark, tmp_path, capsys):
+    inbox = write_files(tmp_path, {"sistema/a.csv": PROVIDER_FILE})
+    with embedded_database(spark) as database:
+        load = ["load", f"--inbox={inbox}", f"--store={database.url}"]
+        assert [main(load), main(load), main([*load, "--mode=merge"])] == [0, 1, 0]
+        assert main(["kpis", f"--store={database.url}", "--end=2024-01-31"]) == 0
+    assert "|3     |60.00" in capsys.readouterr().out
+
+
+def test_command_line_runs_a_query_by_name(spark, odd_dir, tmp_path):
+    assert main(["query", "--name=top_series", f"--data={odd_dir}", f"--output={tmp_path}/x"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/x").count() == 5

@@ -131,7 +131,8 @@ def test_a_correction_moves_live_revenue_exactly_once(spark, stream, failing):
 def test_a_running_audit_republishes_after_every_batch(spark, stream):
     reports = ReportFolder(spark, f"{stream.folder}/reports")
     stream.land_feed({"qtde": "-1"}, {"received_at": datetime(2030, 1, 1)})
-    query = start(spark, monitoring.daily_audit(stream.rows(), reports), f"{stream.folder}/progress")
+    job = monitoring.daily_audit(stream.rows(), reports)
+    query = start(spark, job, f"{stream.folder}/progress")
     try:
         query.processAllAvailable()
         before = min(bag(reports.read(monitoring.DAILY_AUDIT)))
@@ -155,7 +156,8 @@ def test_a_visit_raises_one_alert_across_restarts(spark, stream):
 def test_alerts_cover_exactly_the_visits_that_qualify(spark, odd_dir):
     threshold = f"(SELECT {sql.ninetieth()} FROM stored_visits)"
     query = f"""WITH {sql.FEED}
-        SELECT {sql.KEY}, seq, receita, {threshold}::DOUBLE FROM cleaned WHERE receita >= {threshold}"""
+        SELECT {sql.KEY}, seq, receita, {threshold}::DOUBLE
+        FROM cleaned WHERE receita >= {threshold}"""
     qualifying = set(connect(odd_dir).sql(query).fetchall())
     alerts = streams.stream_high_value_alerts(spark, odd_dir).collect()
     assert alerts and set(alerts) <= qualifying

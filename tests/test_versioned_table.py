@@ -70,6 +70,14 @@ def test_compaction_keeps_the_rows_and_reports_what_fell_out_of_use(reopen, rows
     assert len(table.unused_folders()) == 1
 
 
+def test_a_month_that_holds_most_rows_is_written_by_several_tasks(spark, reopen, configured):
+    day = F.when(F.col("id") < 100, JANUARY).otherwise(FEBRUARY)
+    with configured({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
+        reopen().replace(spark.range(200_000, numPartitions=8).withColumn("day", day))
+    assert len(reopen().read(["2024-01"]).inputFiles()) == 1
+    assert len(reopen().read(["2024-02"]).inputFiles()) == 8
+
+
 @pytest.mark.parametrize("delimiter", [",", ";"])
 def test_delimited_text_reads_back_without_loss(spark, tmp_path, delimiter):
     texts = [None, "", " ", "N/A", " é\t", '"', '""', 'a"b', "a,b;c", "\\", '\\"', "#", "\0"]
