@@ -68,13 +68,12 @@ def score_anomalies(visits: DataFrame) -> DataFrame:
         lambda: PriceModel.fit(visits),
         lambda: materialize(_pair_norms(visits), "norms"),
     )
-    priced = model.apply(visits)
     price_gap = F.log("preco_unitario") - F.col("usual_log_price")
-    mad = priced.agg(F.percentile_approx(F.abs(price_gap), 0.5, 500)).first()[0] or 0.0
+    price_spread = max(model.median_error() * _DEVIATIONS_PER_MAD, _LEAST_AMOUNT_SPREAD)
     # The inverse hyperbolic sine is a logarithm that also takes refunds and zeros.
     revenue_gap = F.asinh("receita") - F.asinh(F.col("qtde") * F.col("preco_unitario"))
     distances = {
-        "price": price_gap / max(mad * _DEVIATIONS_PER_MAD, _LEAST_AMOUNT_SPREAD),
+        "price": price_gap / price_spread,
         "quantity": (F.log("qtde") - F.col("usual_quantity")) / F.col("quantity_spread"),
         "revenue": F.when(F.expr("qtde * preco_unitario > 0"), revenue_gap / _LEAST_AMOUNT_SPREAD),
         "pairing": F.col("rarity"),
@@ -84,7 +83,7 @@ def score_anomalies(visits: DataFrame) -> DataFrame:
         *(F.struct(part.alias("size"), F.lit(name).alias("aspect")) for name, part in parts.items())
     )
     return (
-        lookup_join(priced, norms, ["operadora", "procedimento"], ["id"])
+        lookup_join(model.apply(visits), norms, ["operadora", "procedimento"], ["id"])
         .withColumns({f"{aspect}_score": _surprise(z) for aspect, z in distances.items()})
         .select(
             *("id", "operadora", "procedimento", "qtde", "preco_unitario", "receita"),

@@ -2,15 +2,18 @@
 
 A price is modelled as a typical price times one factor each for its procedure, category, insurer
 and month. The factors are fitted by median polish on log prices: each in turn is set to the median
-of what the others leave unexplained. Medians ignore slipped digits, and each step is one scan into
-mergeable sketches.
+of what the others leave unexplained. Medians ignore slipped digits.
+
+The visits are scanned once, into counts of prices within 1% of each other for each combination of
+labels. All fitting is done on those counts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import month_start
@@ -18,47 +21,71 @@ from tallyward.functions.numbers import or_zero
 from tallyward.operators.joins import lookup_join
 from tallyward.workspace import materialize
 
+_FACTORS = ("procedimento", "categoria", "operadora", "_month")
 # The procedure explains the most, so it goes first and is refined once the others are known.
-_FITTING_ORDER = ("procedimento", "categoria", "operadora", "_month", "procedimento")
-_MEDIAN_ACCURACY = 500
+_FITTING_ORDER = (*_FACTORS, "procedimento")
 # One id in this many is held out to measure accuracy.
 _HELD_OUT_EVERY = 5
 
 
+def _median(log_amount: Column) -> Column:
+    """The median over counted prices. Three places bound the distinct values that it must hold."""
+    return F.percentile(F.rint(log_amount * 1000), 0.5, F.col("count")) / 1000
+
+
 @dataclass(frozen=True)
 class PriceModel:
-    """``typical`` is the median log price, or None if there was nothing to learn from."""
+    """``typical`` is the mean log price, or None if there was nothing to learn from."""
 
+    counts: DataFrame
     typical: float | None
-    effects: dict[str, DataFrame] = field(default_factory=dict)
+    effects: Mapping[str, DataFrame]
 
     @classmethod
     def fit(cls, visits: DataFrame) -> PriceModel:
-        priced = visits.where("preco_unitario > 0")
         log_price = F.log("preco_unitario")
-        model = cls(priced.agg(F.percentile_approx(log_price, 0.5, _MEDIAN_ACCURACY)).first()[0])
-        median = F.percentile_approx(log_price - F.col("usual_log_price"), 0.5, _MEDIAN_ACCURACY)
+        counts = materialize(
+            _with_month(visits.where("preco_unitario > 0"))
+            .groupBy(*_FACTORS, F.rint(log_price * 100).alias("band"))
+            .agg(F.count("*").alias("count"), F.avg(log_price).alias("log_price")),
+            "price-counts",
+        )
+        (typical,) = counts.selectExpr("sum(log_price * count) / sum(count)").first()
+        model = cls(counts, typical, {})
         # A label that was seen only a few times is drawn toward having no effect.
-        effect = median * F.count("*") / (F.count("*") + 0.25)
+        effect = _median(F.col("residual")) * F.sum("count") / (F.sum("count") + 0.25)
         for factor in _FITTING_ORDER:
             others = {name: table for name, table in model.effects.items() if name != factor}
-            residuals = cls(model.typical, others).apply(priced)
-            fitted = materialize(residuals.groupBy(factor).agg(effect.alias("_effect")), "effects")
-            model = cls(model.typical, {**others, factor: fitted})
+            by_label = replace(model, effects=others)._residuals().groupBy(factor)
+            fitted = materialize(by_label.agg(effect.alias("_effect")), "effects")
+            model = replace(model, effects={**others, factor: fitted})
         return model
 
     def apply(self, visits: DataFrame) -> DataFrame:
         """Add ``usual_log_price``. A label that the model has not seen has no effect."""
-        rows = visits.withColumns(
-            {"_month": month_start("data_atend"), "usual_log_price": F.lit(self.typical) + 0.0}
-        )
+        return self._predict(_with_month(visits), ["id"]).drop("_month")
+
+    def median_error(self) -> float:
+        """How far a typical log price that the model was fitted on lies from the usual one."""
+        return self._residuals().agg(_median(F.abs("residual"))).first()[0] or 0.0
+
+    def _residuals(self) -> DataFrame:
+        predicted = self._predict(self.counts, [*_FACTORS, "band"])
+        return predicted.withColumn("residual", F.expr("log_price - usual_log_price"))
+
+    def _predict(self, rows: DataFrame, unique: Sequence[str]) -> DataFrame:
+        rows = rows.withColumn("usual_log_price", F.lit(self.typical).cast("double"))
         adjusted = F.col("usual_log_price") + or_zero("_effect")
         for factor, effects in self.effects.items():
-            joined = lookup_join(rows, effects, [factor], ["id"])
+            joined = lookup_join(rows, effects, [factor], unique)
             rows = joined.withColumn("usual_log_price", adjusted).drop("_effect")
         return rows
 
 
+def _with_month(visits: DataFrame) -> DataFrame:
+    return visits.withColumn("_month", month_start("data_atend"))
+
+
 def estimate_prices(visits: DataFrame) -> DataFrame:
     """An ``estimated_price`` for every visit, learned from the rows whose ``role`` is ``train``.
 

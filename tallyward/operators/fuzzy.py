@@ -19,7 +19,7 @@ def _segment(text: str, segments: int, shift: Column | int) -> Column:
     """The part of ``text`` where a name of ``name_length`` has its segment ``segment_no``."""
     start = F.expr(f"name_length * segment_no DIV {segments}")
     end = F.expr(f"name_length * (segment_no + 1) DIV {segments}")
-    return F.substring(F.lower(text), (start + shift + 1).cast("int"), (end - start).cast("int"))
+    return F.substring(text, (start + shift + 1).cast("int"), (end - start).cast("int"))
 
 
 def _probes(max_distance: int) -> Column:
@@ -45,19 +45,22 @@ def nearest_names(spellings: DataFrame, names: DataFrame, max_distance: int) ->
     """
     segments = max_distance + 1
     index = (
-        names.select("name")
+        names.select("name", F.lower("name").alias("known"))
         .distinct()
-        .withColumn("name_length", F.length(F.lower("name")))
+        .withColumn("name_length", F.length("known"))
         .withColumn("segment_no", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
-        .withColumn("segment", _segment("name", segments, 0))
+        .withColumn("segment", _segment("known", segments, 0))
     )
+    longest = names.agg(F.max(F.length(F.lower("name")))).scalar()
     probes = (
-        spellings.select("spelling", _probes(max_distance))
-        .withColumn("name_length", F.length(F.lower("spelling")) - F.col("longer"))
+        spellings.select("spelling", F.lower("spelling").alias("sought"))
+        .where(F.length("sought") <= longest + max_distance)
+        .select("*", _probes(max_distance))
+        .withColumn("name_length", F.length("sought") - F.col("longer"))
         .where("name_length >= 0")
-        .withColumn("segment", _segment("spelling", segments, F.col("shift")))
+        .withColumn("segment", _segment("sought", segments, F.col("shift")))
     )
-    distance = F.levenshtein(F.lower("spelling"), F.lower("name"), max_distance)
+    distance = F.levenshtein("sought", "known", max_distance)
     return (
         lookup_join(probes, index, _SEGMENT_KEY, ["spelling"], "inner")
         .withColumn("distance", distance)

@@ -11,6 +11,8 @@ from tallyward.session import SHUFFLE_PARTITIONS
 
 # Spark does not cut a file into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+# Less Parquet than this is not worth a task of its own.
+_SMALLEST_TASK_BYTES = 128 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -35,10 +37,10 @@ def useful_partitions(table: DataFrame) -> int:
 
 def use_all_cores(table: DataFrame, unique: str) -> DataFrame:
     """Spread a table that is too small to give each core a split. Larger ones are left alone."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(table) >= cores * _SMALLEST_SPLIT_BYTES // 2:
-        return table
-    return table.repartition(cores, unique)
+    size = estimated_bytes(table)
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _SMALLEST_TASK_BYTES)
+    splits = 1 + size // _SMALLEST_SPLIT_BYTES
+    return table.repartition(tasks, unique) if tasks >= 2 * splits else table
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

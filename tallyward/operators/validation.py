@@ -87,45 +87,47 @@ def check_batch(visits: DataFrame) -> Verdict:
     return only_verdict(check_batches(as_single_batch(visits)))
 
 
-def reject_collisions(
+def reject_stored_keys(
     staged: DataFrame, stored: DataFrame, verdicts: list[Verdict]
 ) -> list[Verdict]:
-    """For appending: also reject batches with a key that is stored or in an accepted earlier batch.
+    """For appending: also reject the batches that have a key which is already stored."""
+    matches = join_on(accepted_rows(staged, verdicts), stored.select(*VISIT_KEY), VISIT_KEY)
+    colliding = {row.batch_id for row in matches.select("batch_id").distinct().collect()}
+    return _with_keys_taken(verdicts, colliding)
 
-    The visits are shuffled once, to learn which combinations of batches share a key. Whether a
-    batch is accepted depends on the verdicts before it, but on that small summary only.
+
+def reject_shared_keys(staged: DataFrame, verdicts: list[Verdict]) -> list[Verdict]:
+    """For appending: also reject the batches that share a key with an earlier accepted one.
+
+    The keys are shuffled once, to learn which combinations of batches share one. Whether a batch is
+    accepted depends on the verdicts before it, but on that small summary only.
     """
-    batch_keys = accepted_rows(staged, verdicts).select(*VISIT_KEY, "batch_id")
-    taken = join_on(stored.select(*VISIT_KEY), batch_keys, VISIT_KEY, "left_semi")
-    all_keys = batch_keys.unionByName(taken, allowMissingColumns=True)
+    if sum(verdict.accepted for verdict in verdicts) < 2:
+        return verdicts
     overlaps = materialize(
-        all_keys.groupBy(*VISIT_KEY)
-        .agg(
-            F.bool_or(F.col("batch_id").isNull()).alias("stored"),
-            F.sort_array(F.collect_set("batch_id")).alias("batches"),
-        )
-        .where("size(batches) + int(stored) > 1")
-        .select("stored", "batches")
+        accepted_rows(staged, verdicts)
+        .groupBy(*VISIT_KEY)
+        .agg(F.sort_array(F.collect_set("batch_id")).alias("batches"))
+        .where("size(batches) > 1")
+        .select("batches")
         .distinct(),
         "overlaps",
     )
-    involved = overlaps.select("stored", F.explode("batches").alias("batch_id"))
-    meets_stored = dict(involved.groupBy("batch_id").agg(F.bool_or("stored")).collect())
+    involved = {row.col for row in overlaps.select(F.explode("batches")).distinct().collect()}
 
     def meets_any(batch_id: int, others: list[int]) -> bool:
         shared = F.array_contains("batches", batch_id) & F.arrays_overlap("batches", F.lit(others))
         return not overlaps.where(shared).isEmpty()
 
-    decided, admitted = [], []
-    for verdict in verdicts:
-        batch_id = verdict.batch_id
-        if batch_id in meets_stored:
-            if meets_stored[batch_id] or (admitted and meets_any(batch_id, admitted)):
-                verdict = replace(verdict, rejection=KEYS_TAKEN)
-            else:
-                admitted.append(batch_id)
-        decided.append(verdict)
-    return decided
+    admitted = []
+    for batch_id in sorted(involved):
+        if not (admitted and meets_any(batch_id, admitted)):
+            admitted.append(batch_id)
+    return _with_keys_taken(verdicts, involved.difference(admitted))
+
+
+def _with_keys_taken(verdicts: list[Verdict], batch_ids: set[int]) -> list[Verdict]:
+    return [replace(v, rejection=KEYS_TAKEN) if v.batch_id in batch_ids else v for v in verdicts]
 
 
 def accepted_rows(staged: DataFrame, verdicts: Iterable[Verdict]) -> DataFrame:

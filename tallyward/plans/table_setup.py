@@ -50,5 +50,5 @@ def migrate(store: VisitStore, load_log: LoadLog, clock: datetime) -> MigrationR
     )
     if report.repeated_keys:
         log.error("%d visit keys are stored more than once", report.repeated_keys)
-    create_monthly_revenue_view(store.read())
+    store.follow(create_monthly_revenue_view)
     return report

@@ -44,14 +44,17 @@ class CategoryInsurerPivot:
 
     def sheets(self, width: int = PAIRS_PER_SHEET) -> Iterator[DataFrame]:
         """The wide form: a row per month and a column per pair, at most ``width`` on a sheet."""
-        for skipped in count(0, width):
-            pairs = self._pairs.orderBy("pair").offset(skipped).limit(width)
-            names = enumerate(pairs.select("pair.*").collect(), skipped + 1)
-            titles = [column_title(number, *pair) for number, pair in names]
-            if titles or not skipped:
+        remaining = self._pairs
+        for first in count(1, width):
+            pairs = remaining.orderBy("pair").limit(width)
+            labels = pairs.select("pair.*").collect()
+            if labels or first == 1:
+                titles = [column_title(number, *pair) for number, pair in enumerate(labels, first)]
                 yield _sheet(self._cells(pairs), titles)
-            if len(titles) < width:
+            if len(labels) < width:
                 return
+            last = (F.lit(label).cast("string").alias(n) for n, label in zip(_PAIR, labels[-1]))
+            remaining = self._pairs.where(F.col("pair") > F.struct(*last))
 
     def _cells(self, pairs: DataFrame) -> DataFrame:
         """Unfold each pair where it is, over the array of all months; that needs no join."""
@@ -68,7 +71,8 @@ def _sheet(cells: DataFrame, titles: Sequence[str]) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("pair", "receita")))
     months = cells.groupBy("mes").agg(in_order["receita"].alias("cells")).orderBy("mes")
     names = (title.replace("`", "``") for title in titles)
-    return months.selectExpr("mes", *(f"cells[{n}] AS `{name}`" for n, name in enumerate(names)))
+    columns = (f"get(cells, {place}) AS `{name}`" for place, name in enumerate(names))
+    return months.selectExpr("mes", *columns)
 
 
 def subtotals(detail: DataFrame) -> DataFrame:

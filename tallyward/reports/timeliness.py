@@ -43,7 +43,7 @@ def month_close_restatement(cleaned: DataFrame, closing_day: int = 10) -> DataFr
     A month closes when ``closing_day`` of the next month begins.
     """
     close = F.date_add(F.last_day("data_atend"), closing_day)
-    seq_in_time = F.when(F.to_date("received_at") < close, F.col("seq"))
+    seq_in_time = F.when(F.col("received_at").cast("date") < close, F.col("seq"))
     at_close = [
         F.max(seq_in_time).alias("closing_seq"),
         F.max_by("receita", seq_in_time).alias("closing_receita"),

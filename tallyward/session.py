@@ -16,7 +16,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ten years of month folders are listed faster directly than by a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # A refresh generates more classes than the default cache holds, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

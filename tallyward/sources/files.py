@@ -26,6 +26,7 @@ BLOCK_BYTES = 4 << 20
 
 _MIN_TASK_BYTES = 1 << 20
 _MAX_TASK_BYTES = 128 << 20
+_MAX_TASK_FILES = 1000
 
 
 def task_uri(spark: SparkSession, path: str) -> str:
@@ -103,9 +104,11 @@ class FileSet:
         return spread.mapInArrow(read_blocks, schema)
 
     def _task_count(self, spark: SparkSession) -> int:
+        """Enough tasks to bound the bytes and files of each, and to use the cores if worth it."""
         cores = spark.sparkContext.defaultParallelism
-        useful = min(cores, math.ceil(self.total_bytes / _MIN_TASK_BYTES))
-        return max(1, useful, math.ceil(self.total_bytes / _MAX_TASK_BYTES))
+        worthwhile = min(cores, self.total_bytes / _MIN_TASK_BYTES)
+        needed = max(self.total_bytes / _MAX_TASK_BYTES, self.count / _MAX_TASK_FILES)
+        return math.ceil(max(1, worthwhile, needed))
 
 
 def list_folders(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:

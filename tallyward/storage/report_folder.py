@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.filesystem import Folder
 from tallyward.storage.formats import PARQUET, FileFormat
 from tallyward.storage.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 class ReportFolder:
     """Readers see either the previous or the new edition of a report, never a part of one."""
@@ -27,6 +31,7 @@ class ReportFolder:
         """Replace a report and return it as read back. An empty one keeps its columns."""
         table = self.table(name)
         table.replace(rows)
+        log.info("published %s in %s", name, *table.folders)
         return table.read()
 
     def read(self, name: str) -> DataFrame | None:

@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,10 +32,11 @@ _UNPARTITIONED = ""
 
 @dataclass(frozen=True)
 class Contents:
-    """Written rows: their schema as JSON, and for each month the folders that hold it."""
+    """Written rows: their schema as JSON, each month's folders, and the options to read them."""
 
     schema: Mapping[str, Any] | None = None
     folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    reading: Mapping[str, Any] = field(default_factory=dict)
 
 
 class VersionedTable:
@@ -60,6 +61,7 @@ class VersionedTable:
         self.version = 0
         self.contents = Contents()
         self.properties: dict[str, Any] = {}
+        self.after_commit: list[Callable[[], None]] = []
         self._pointers = Folder(spark, f"{path}/versions")
         if latest := self._pointers.last_name("*.json"):
             pointer = json.loads(self._pointers.read_text(latest))
@@ -75,6 +77,11 @@ class VersionedTable:
     def months(self) -> list[str]:
         return sorted(self.contents.folders)
 
+    @property
+    def folders(self) -> list[str]:
+        """Where the table's files are now, for readers that do not use this class."""
+        return self._paths(self.contents)
+
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The rows, or only those of some months; other months are not even listed."""
         if not self.exists:
@@ -84,18 +91,11 @@ class VersionedTable:
     def scan(self, contents: Contents, months: Collection[str] | None = None) -> DataFrame:
         """Read any contents of this table, committed or only staged."""
         schema = StructType.fromJson(contents.schema)
-        paths = [
-            f"{self.path}/data/{folder}"
-            for month, folders in contents.folders.items()
-            if months is None or month in months
-            for folder in folders
-        ]
+        paths = self._paths(contents, months)
         if not paths:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.load(
-            paths, self.file_format.name, schema, **self.file_format.read_options
-        )
+        return self.spark.read.load(paths, schema=schema, **contents.reading)
 
     def stage(
         self, rows: DataFrame, cluster_by: Sequence[Column] = (), sorted_by_date: bool = False
@@ -118,7 +118,8 @@ class VersionedTable:
         if self.month_of:
             entries = (entry.partition("=") for entry in Folder(self.spark, path).names())
             folders = {month: [f"{name}/{_MONTH}={month}"] for _, _, month in entries if month}
-        return Contents(rows.schema.jsonValue(), folders)
+        reading = {"format": self.file_format.name, **self.file_format.read_options}
+        return Contents(rows.schema.jsonValue(), folders, reading)
 
     def replace(self, rows: DataFrame | Contents, **properties: Any) -> None:
         """Make ``rows`` the whole table."""
@@ -127,17 +128,17 @@ class VersionedTable:
     def replace_months(self, rows: DataFrame | Contents, **properties: Any) -> None:
         """Replace the months that occur in ``rows``. The files of all others stay as they are."""
         new = self._staged(rows)
-        self._commit(Contents(new.schema, {**self.contents.folders, **new.folders}), properties)
+        self._commit(replace(new, folders={**self.contents.folders, **new.folders}), properties)
 
     def append(self, rows: DataFrame | Contents, **properties: Any) -> None:
         """Add rows without rewriting any."""
         new, old = self._staged(rows), self.contents.folders
         grown = {month: [*old.get(month, ()), *added] for month, added in new.folders.items()}
-        self._commit(Contents(new.schema, {**old, **grown}), properties)
+        self._commit(replace(new, folders={**old, **grown}), properties)
 
     def extend_schema(self, schema: StructType, **properties: Any) -> None:
         """Take on a schema with more columns, which are null in the rows already written."""
-        self._commit(Contents(schema.jsonValue(), self.contents.folders), properties)
+        self._commit(replace(self.contents, schema=schema.jsonValue()), properties)
 
     def compact(self, max_folders: int = 1) -> None:
         """Rewrite the months that appends have scattered over more than ``max_folders``."""
@@ -155,6 +156,14 @@ class VersionedTable:
         data = f"{self.path}/data"
         return [f"{data}/{name}" for name in Folder(self.spark, data).names() if name not in used]
 
+    def _paths(self, contents: Contents, months: Collection[str] | None = None) -> list[str]:
+        return [
+            f"{self.path}/data/{folder}"
+            for month, folders in contents.folders.items()
+            if months is None or month in months
+            for folder in folders
+        ]
+
     def _staged(self, rows: DataFrame | Contents) -> Contents:
         return rows if isinstance(rows, Contents) else self.stage(rows)
 
@@ -163,6 +172,8 @@ class VersionedTable:
         pointer = json.dumps({"contents": asdict(contents), "properties": properties})
         self._pointers.create_text(f"{self.version + 1:010d}.json", pointer)
         self.version, self.contents, self.properties = self.version + 1, contents, properties
+        for follower in self.after_commit:
+            follower()
 
 
 def _arranged(by_month: DataFrame, cluster_by: Sequence[Column]) -> DataFrame:

@@ -22,7 +22,8 @@ from tallyward.operators.validation import (
     as_single_batch,
     check_batches,
     only_verdict,
-    reject_collisions,
+    reject_shared_keys,
+    reject_stored_keys,
     report_rejections,
     touched_months,
 )
@@ -61,6 +62,11 @@ class VisitStore:
         months = [m for m in self.table.months if m != UNDATED and first <= m <= last]
         return Filters(start, end).apply(self.read(months))
 
+    def follow(self, reader: Callable[[DataFrame], None]) -> None:
+        """Hand the visits to ``reader`` now and after each change made through this store."""
+        self.table.after_commit.append(lambda: reader(self.read()))
+        reader(self.read())
+
     def adopt(self, visits: DataFrame, clustered: bool = False) -> None:
         """Replace the table by rows that already have their ids, exactly as they are."""
         written, (last_id,) = run_together(
@@ -100,10 +106,10 @@ class VisitStore:
     def validate(self, staged: DataFrame, mode: LoadMode) -> list[Verdict]:
         """Decide which batches may be loaded and log the others with their reason."""
         verdicts = check_batches(staged)
-        months = touched_months(verdicts)
-        can_collide = len(verdicts) > 1 or not months.isdisjoint(self.table.months)
-        if LoadMode(mode) is LoadMode.APPEND and can_collide:
-            verdicts = reject_collisions(staged, self.read(months), verdicts)
+        if LoadMode(mode) is LoadMode.APPEND:
+            if months := touched_months(verdicts).intersection(self.table.months):
+                verdicts = reject_stored_keys(staged, self.read(months), verdicts)
+            verdicts = reject_shared_keys(staged, verdicts)
         report_rejections(verdicts)
         return verdicts
 
@@ -144,7 +150,9 @@ class VisitStore:
         """
         stored = self.read(months)
         inserts, last_id = self._new_rows(without_keys(changes, stored), self.last_id)
-        merged = apply_updates(stored, changes, version).unionByName(inserts)
+        merged = self.table.stage(apply_updates(stored, changes, version).unionByName(inserts))
+        if strays := set(merged.folders).difference(months):
+            raise ValueError(f"the changes also touch the months {sorted(strays)}")
         self.table.replace_months(merged, last_id=last_id, **properties)
 
     def _new_rows(self, visits: DataFrame, after: int) -> tuple[DataFrame, int]:

@@ -78,6 +78,7 @@ def test_migration_backfills_once_without_rewriting(spark, store, load_log):
 
     store.load(staged(spark, [visit("b"), visit("d")]), LoadMode.MERGE, later)
     assert listed(store.read(), "id", "load_date") == [(10, NOW), (20, later), (21, later)]
+    assert spark.sql("SELECT * FROM monthly_revenue").collect() == [(JANUARY, 30)]
 
 
 def test_migration_reports_repeated_keys(spark, store, load_log):

@@ -12,9 +12,11 @@ from tallyward.operators.recode import InlineRecoding
 from tallyward.plans import publishing
 from tallyward.plans.refresh import refresh_all, take_in
 from tallyward.reports.audit import Audit
+from tallyward.reports.pivots import CategoryInsurerPivot
 from tallyward.schema import DIMENSION_HEADERS
 from tallyward.settings import Settings
 from tallyward.sources.delimited import read_lookup
+from tallyward.sources.tables import read_table
 from tallyward.storage.database import embedded_database
 from tallyward.storage.formats import delimited_text
 from tallyward.storage.load_log import LoadLog
@@ -131,6 +133,15 @@ def test_a_wide_pivot_continues_on_further_sheets(spark, site, tmp_path):
     assert reports.read(second).isEmpty()
 
 
+def test_sheets_hold_every_pair_once_under_distinct_names(spark, odd_dir):
+    pivot = CategoryInsurerPivot(read_table(spark, odd_dir, "detail_sheet"))
+    sheets = [sheet.drop("mes") for sheet in pivot.sheets(width=11)]
+    titles = {title.lower() for sheet in sheets for title in sheet.columns}
+    cells = [cell for sheet in sheets for row in sheet.collect() for cell in row]
+    assert len(titles) == pivot.long_form().select("categoria", "operadora").distinct().count()
+    assert sorted(cells) == sorted(row.receita for row in pivot.long_form().collect())
+
+
 def test_missing_or_empty_detail_leaves_the_reports_untouched(spark, site, tmp_path):
     reports = ReportFolder(spark, str(tmp_path))
     for detail in (site.result.detail, None, site.result.detail.limit(0)):

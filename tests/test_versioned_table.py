@@ -85,7 +85,8 @@ def test_delimited_text_reads_back_without_loss(spark, tmp_path, delimiter):
     pairs = local_table(spark, [(a, b) for a in texts for b in texts], "a string, b string")
     exports = ReportFolder(spark, str(tmp_path), delimited_text(delimiter))
     exports.publish("pairs", pairs)
-    assert bag(exports.publish("pairs", pairs)) == bag(pairs)
+    exports.publish("pairs", pairs)
+    assert bag(ReportFolder(spark, str(tmp_path)).read("pairs")) == bag(pairs)
 
 
 def test_an_empty_delimited_report_keeps_its_header(spark, rows, tmp_path):

@@ -78,6 +78,11 @@ def test_bad_and_empty_batches_change_nothing(spark, store, mode, caplog):
     assert bag(store.read()) == bag(stored(spark, *HELD))
 
 
+def test_a_remark_longer_than_any_database_column_is_only_a_rejection(spark, store):
+    verdict = store.load(staged(spark, [visit("n", insurer="x" * 40_000)]), LoadMode.MERGE, NOW)
+    assert verdict.rejection == "overlong rows: 1"
+
+
 def test_lengths_are_counted_in_code_points(spark, store):
     longest = "\N{MUSICAL SYMBOL G CLEF}" * 50
     assert store.load(staged(spark, [visit(longest)]), LoadMode.APPEND, NOW).accepted
@@ -131,6 +136,12 @@ def test_an_upsert_rewrites_only_the_months_that_it_touches(spark, on_files):
     assert "2024-01" in replaced
 
 
+def test_an_upsert_never_replaces_a_month_that_it_did_not_read(spark, on_files):
+    with pytest.raises(ValueError, match="2024-01"):
+        on_files.upsert(staged(spark, [visit("new")]), months=["2023-06"])
+    assert bag(on_files.read()) == bag(stored(spark, *HELD))
+
+
 def test_a_period_reads_only_its_months(on_files):
     period = on_files.read_period(end=date(2023, 6, 1))
     assert listed(period, "cliente_id") == [("z",)]
