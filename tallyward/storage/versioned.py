@@ -18,15 +18,15 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyward.filesystem import Folder
 from tallyward.functions.dates import month_partition
 from tallyward.storage.formats import PARQUET, FileFormat
+from tallyward.storage.layouts import MONTH, Layout, rebalanced
 
-_MONTH = "month"
 _UNPARTITIONED = ""
 
 
@@ -97,27 +97,19 @@ class VersionedTable:
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.load(paths, schema=schema, **contents.reading)
 
-    def stage(
-        self, rows: DataFrame, cluster_by: Sequence[Column] = (), sorted_by_date: bool = False
-    ) -> Contents:
-        """Write rows without making them visible.
-
-        Months are rebalanced, which splits large ones over tasks and joins small ones. With
-        ``cluster_by`` they are instead cut into ranges of those keys, and sorted by them. Rows that
-        are already ``sorted_by_date`` need no shuffle.
-        """
+    def stage(self, rows: DataFrame, layout: Layout = rebalanced) -> Contents:
+        """Write rows without making them visible. ``layout`` applies to tables by month."""
         name = uuid.uuid4().hex
         path = f"{self.path}/data/{name}"
         writer = rows.write
         if self.month_of:
-            by_month = rows.withColumn(_MONTH, month_partition(self.month_of))
-            arranged = by_month if sorted_by_date else _arranged(by_month, cluster_by)
-            writer = arranged.write.partitionBy(_MONTH)
+            by_month = rows.withColumn(MONTH, month_partition(self.month_of))
+            writer = layout(by_month).write.partitionBy(MONTH)
         writer.save(path, self.file_format.name, **self.file_format.write_options)
         folders = {_UNPARTITIONED: [name]}
         if self.month_of:
             entries = (entry.partition("=") for entry in Folder(self.spark, path).names())
-            folders = {month: [f"{name}/{_MONTH}={month}"] for _, _, month in entries if month}
+            folders = {month: [f"{name}/{MONTH}={month}"] for _, _, month in entries if month}
         reading = {"format": self.file_format.name, **self.file_format.read_options}
         return Contents(rows.schema.jsonValue(), folders, reading)
 
@@ -174,11 +166,3 @@ class VersionedTable:
         self.version, self.contents, self.properties = self.version + 1, contents, properties
         for follower in self.after_commit:
             follower()
-
-
-def _arranged(by_month: DataFrame, cluster_by: Sequence[Column]) -> DataFrame:
-    if not cluster_by:
-        return by_month.hint("rebalance", _MONTH)
-    keys = {f"_cluster_{index}": key for index, key in enumerate(cluster_by)}
-    ranges = by_month.withColumns(keys).repartitionByRange(_MONTH, *keys)
-    return ranges.sortWithinPartitions(_MONTH, *keys).drop(*keys)

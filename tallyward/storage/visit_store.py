@@ -6,10 +6,10 @@ the months that it touches. Every load is validated first and becomes visible in
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -30,8 +30,9 @@ from tallyward.operators.validation import (
 from tallyward.schema import STORED_SCHEMA
 from tallyward.settings import LoadMode
 from tallyward.sources.tables import local_table
+from tallyward.storage import layouts
 from tallyward.storage.versioned import VersionedTable
-from tallyward.workspace import materialize, run_together, scratch_scope
+from tallyward.workspace import alongside, materialize, run_together, scratch_scope
 
 
 class VisitStore:
@@ -69,19 +70,17 @@ class VisitStore:
 
     def adopt(self, visits: DataFrame, clustered: bool = False) -> None:
         """Replace the table by rows that already have their ids, exactly as they are."""
-        written, (last_id,) = run_together(
-            self.spark,
-            lambda: self.table.stage(visits, _lookup_order() if clustered else ()),
-            visits.agg(F.max("id")).first,
-        )
-        self.table.replace(written, last_id=last_id or 0, backfilled_load_date=None)
+        with alongside(self.spark, visits.agg(F.max("id")).first) as highest:
+            layout = layouts.clustered if clustered else layouts.even_shares(visits)
+            written = self.table.stage(visits, layout)
+        self.table.replace(written, last_id=highest.result()[0] or 0, backfilled_load_date=None)
 
     def add_column(self, name: str, data_type: str, **properties) -> bool:
         """Add a column if the table lacks it, without rewriting a row. Tells whether it did."""
-        layout = self.read(months=())
-        if name in layout.columns:
+        schema = self.read(months=()).schema
+        if name in schema.names:
             return False
-        self.table.extend_schema(layout.schema.add(name, DataType.fromDDL(data_type)), **properties)
+        self.table.extend_schema(schema.add(name, DataType.fromDDL(data_type)), **properties)
         return True
 
     def add_load_date(self, clock: datetime) -> bool:
@@ -90,7 +89,7 @@ class VisitStore:
 
     def cluster(self, months: Collection[str] | None = None) -> None:
         """Rewrite months so that a lookup by insurer or by procedure skips most of their files."""
-        self.table.replace_months(self.table.stage(self.read(months), _lookup_order()))
+        self.table.replace_months(self.table.stage(self.read(months), layouts.clustered))
 
     def load(self, visits: DataFrame, mode: LoadMode, clock: datetime) -> Verdict:
         """Load one batch, all or nothing. An empty batch changes nothing in any mode."""
@@ -136,10 +135,10 @@ class VisitStore:
             self.upsert(changes, touched_months(accepted))
         elif mode is LoadMode.APPEND:
             rows, last_id = self._new_rows(changes, self.last_id)
-            self.table.append(self.table.stage(rows, sorted_by_date=True), last_id=last_id)
+            self.table.append(self.table.stage(rows, layouts.unshuffled), last_id=last_id)
         else:
             rows, last_id = self._new_rows(changes, 0)
-            self.table.replace(self.table.stage(rows, sorted_by_date=True), last_id=last_id)
+            self.table.replace(self.table.stage(rows, layouts.unshuffled), last_id=last_id)
 
     def upsert(
         self, changes: DataFrame, months: Collection[str], version: str | None = None, **properties
@@ -149,8 +148,13 @@ class VisitStore:
         With ``version``, a row overwrites only one that has a smaller value in that column.
         """
         stored = self.read(months)
-        inserts, last_id = self._new_rows(without_keys(changes, stored), self.last_id)
-        merged = self.table.stage(apply_updates(stored, changes, version).unionByName(inserts))
+        (inserts, last_id), layout = run_together(
+            self.spark,
+            lambda: self._new_rows(without_keys(changes, stored), self.last_id),
+            lambda: layouts.even_shares(stored.unionByName(changes, allowMissingColumns=True)),
+        )
+        updated = apply_updates(stored, changes, version)
+        merged = self.table.stage(updated.unionByName(inserts), layout)
         if strays := set(merged.folders).difference(months):
             raise ValueError(f"the changes also touch the months {sorted(strays)}")
         self.table.replace_months(merged, last_id=last_id, **properties)
@@ -158,19 +162,6 @@ class VisitStore:
     def _new_rows(self, visits: DataFrame, after: int) -> tuple[DataFrame, int]:
         """The visits with ids and in the table's columns, and the last id given out."""
         numbered = assign_ids(visits, after)
-        layout = self.read(months=())
-        rows = layout.unionByName(numbered.rows, allowMissingColumns=True).select(*layout.columns)
+        empty = self.read(months=())
+        rows = empty.unionByName(numbered.rows, allowMissingColumns=True).select(*empty.columns)
         return rows, after + numbered.count
-
-
-def _lookup_order() -> list[Column]:
-    """A Z-order over the hashes of insurer and procedure, with the id to split frequent pairs.
-
-    Each file then holds few values of either column, and Parquet passes over a row group whose
-    dictionary lacks the value sought. Reading binary digits in base 4 spaces them for interleaving.
-    """
-    insurer, procedure = (
-        F.conv(F.bin(F.pmod(F.hash(label), 1 << 16)), 4, 10).cast("bigint")
-        for label in ("operadora", "procedimento")
-    )
-    return [insurer * 2 + procedure, F.col("id")]

@@ -142,6 +142,13 @@ def test_an_upsert_never_replaces_a_month_that_it_did_not_read(spark, on_files):
     assert bag(on_files.read()) == bag(stored(spark, *HELD))
 
 
+def test_a_month_with_most_visits_is_shared_evenly_among_tasks(spark, on_files):
+    day = F.when(F.col("id") > 100, date(2024, 2, 1)).when(F.col("id") > 50, date(2024, 1, 1))
+    on_files.adopt(spark.range(400_000, numPartitions=1).withColumn("data_atend", day))
+    sizes = [row[1] for row in on_files.read().groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) == 6 and sum(sizes) == 400_000 and max(sizes) < 102_000
+
+
 def test_a_period_reads_only_its_months(on_files):
     period = on_files.read_period(end=date(2023, 6, 1))
     assert listed(period, "cliente_id") == [("z",)]
