@@ -34,20 +34,19 @@ def assign_ids(visits: DataFrame, after: int) -> Numbered:
     return number_rows(visits, order, "id", after)
 
 
-def apply_updates(stored: DataFrame, changes: DataFrame, version: str | None = None) -> DataFrame:
-    """The stored rows, where matched with the values of ``changes``, nulls included.
+def match_changes(changes: DataFrame, stored: DataFrame, version: str | None = None) -> DataFrame:
+    """Each change with the columns it lacks, such as ``id``, from its stored row; null if new.
 
-    With ``version``, a change applies only if that column is null or smaller in the stored row.
+    With ``version``, a change is dropped unless that column is null or smaller in the stored row.
+    The stored values that would be overwritten are never read.
     """
-    values = [name for name in stored.columns if name in changes.columns and name not in VISIT_KEY]
-    incoming = changes.select(*VISIT_KEY, F.struct(*values).alias("incoming"))
-    applies = F.col("incoming").isNotNull()
+    inherited = [name for name in stored.columns if name not in changes.columns]
+    held_version = F.col(version) if version else F.lit(None)
+    held = stored.select(*VISIT_KEY, *inherited, held_version.alias("_held"))
+    matched = join_on(changes, held, VISIT_KEY, "left")
     if version:
-        applies &= F.col(version).isNull() | (F.col(version) < F.col(f"incoming.{version}"))
-    updated = {
-        name: F.when(applies, F.col(f"incoming.{name}")).otherwise(F.col(name)) for name in values
-    }
-    return join_on(stored, incoming, VISIT_KEY, "left").withColumns(updated).drop("incoming")
+        matched = matched.where(F.col("_held").isNull() | (F.col("_held") < F.col(version)))
+    return matched.drop("_held")
 
 
 def preview_merge(staged: DataFrame, stored: DataFrame) -> DataFrame:

@@ -115,24 +115,27 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame | Contents, **properties: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self._staged(rows), properties)
+        self.append(rows, self.months, **properties)
 
     def replace_months(self, rows: DataFrame | Contents, **properties: Any) -> None:
         """Replace the months that occur in ``rows``. The files of all others stay as they are."""
         new = self._staged(rows)
-        self._commit(replace(new, folders={**self.contents.folders, **new.folders}), properties)
+        self.append(new, new.folders, **properties)
 
-    def append(self, rows: DataFrame | Contents, **properties: Any) -> None:
-        """Add rows without rewriting any."""
+    def append(
+        self, rows: DataFrame | Contents, replacing: Collection[str] = (), **properties: Any
+    ) -> None:
+        """Add rows without rewriting any. The earlier rows of the months ``replacing`` go out."""
         new, old = self._staged(rows), self.contents.folders
-        grown = {month: [*old.get(month, ()), *added] for month, added in new.folders.items()}
-        self._commit(replace(new, folders={**old, **grown}), properties)
+        kept = {month: old[month] for month in old if month not in replacing}
+        grown = {month: [*kept.get(month, ()), *added] for month, added in new.folders.items()}
+        self._commit(replace(new, folders=kept | grown), properties)
 
     def extend_schema(self, schema: StructType, **properties: Any) -> None:
         """Take on a schema with more columns, which are null in the rows already written."""
         self._commit(replace(self.contents, schema=schema.jsonValue()), properties)
 
-    def compact(self, max_folders: int = 1) -> None:
+    def compact(self, max_folders: int = 64) -> None:
         """Rewrite the months that appends have scattered over more than ``max_folders``."""
         folders = self.contents.folders
         if scattered := [month for month in folders if len(folders[month]) > max_folders]:

@@ -1,7 +1,8 @@
 """The stored visits: one row per visit key, partitioned by service month.
 
-The visit key contains the date, so a row never changes month, and a load reads and rewrites only
-the months that it touches. Every load is validated first and becomes visible in one step.
+The visit key contains the date, so a row never changes month. A load reads only the months that it
+touches and rewrites only those in which it overwrites a row. Every load is validated first and
+becomes visible in one step.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tallyward.functions.dates import UNDATED, moment
+from tallyward.functions.dates import UNDATED, moment, month_partition
 from tallyward.operators.filters import Filters
-from tallyward.operators.merge import apply_updates, assign_ids, net_changes, without_keys
+from tallyward.operators.merge import assign_ids, match_changes, net_changes
 from tallyward.operators.validation import (
     Verdict,
     accepted_rows,
@@ -32,7 +33,7 @@ from tallyward.settings import LoadMode
 from tallyward.sources.tables import local_table
 from tallyward.storage import layouts
 from tallyward.storage.versioned import VersionedTable
-from tallyward.workspace import alongside, materialize, run_together, scratch_scope
+from tallyward.workspace import alongside, materialize, scratch_scope
 
 
 class VisitStore:
@@ -128,7 +129,7 @@ class VisitStore:
             return
         changes = accepted_rows(staged, accepted)
         if mode is LoadMode.MERGE and len(accepted) > 1:
-            changes = materialize(net_changes(changes), "changes")
+            changes = net_changes(changes)
         changes = changes.withColumnRenamed("batch_id", "first_batch")
         changes = changes.withColumn("load_date", moment(clock))
         if mode is LoadMode.MERGE:
@@ -147,17 +148,21 @@ class VisitStore:
 
         With ``version``, a row overwrites only one that has a smaller value in that column.
         """
-        stored = self.read(months)
-        (inserts, last_id), layout = run_together(
-            self.spark,
-            lambda: self._new_rows(without_keys(changes, stored), self.last_id),
-            lambda: layouts.even_shares(stored.unionByName(changes, allowMissingColumns=True)),
-        )
-        updated = apply_updates(stored, changes, version)
-        merged = self.table.stage(updated.unionByName(inserts), layout)
-        if strays := set(merged.folders).difference(months):
-            raise ValueError(f"the changes also touch the months {sorted(strays)}")
-        self.table.replace_months(merged, last_id=last_id, **properties)
+        matched = materialize(match_changes(changes, self.read(months), version), "matched")
+        updates, new = matched.where("id IS NOT NULL"), matched.where("id IS NULL")
+        with alongside(self.spark, lambda: self._new_rows(new, self.last_id)) as numbering:
+            by_month = matched.groupBy(month_partition("data_atend"))
+            update_counts = dict(by_month.agg(F.count("id")).collect())
+            if strays := update_counts.keys() - set(months):
+                raise ValueError(f"the changes also touch the months {sorted(strays)}")
+            rewritten = [month for month, count in update_counts.items() if count]
+            stored = self.read(rewritten)
+            layout = layouts.even_shares(stored.unionByName(new, allowMissingColumns=True))
+        inserts, last_id = numbering.result()
+        untouched = stored.join(updates.select("id"), "id", "left_anti")
+        rows = untouched.unionByName(updates.select(*stored.columns)).unionByName(inserts)
+        self.table.append(self.table.stage(rows, layout), rewritten, last_id=last_id, **properties)
+        self.table.compact()
 
     def _new_rows(self, visits: DataFrame, after: int) -> tuple[DataFrame, int]:
         """The visits with ids and in the table's columns, and the last id given out."""

@@ -20,9 +20,6 @@ from tallyward.workspace import scratch_scope
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# A month of an append-only table is rewritten once it is spread over more folders than this.
-_MAX_FOLDERS = 64
-
 
 def landed_rows(
     spark: SparkSession, landing: str, schema: str = FEED_SCHEMA, batch_bytes: int = 256 << 30
@@ -53,7 +50,7 @@ class MicroBatch:
         """Append rows, or staged contents, unless an earlier attempt at this batch already did."""
         if self.is_new_to(table):
             table.append(rows, **self.mark)
-            table.compact(_MAX_FOLDERS)
+            table.compact()
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[MicroBatch], None]) -> DataStreamWriter:

@@ -64,7 +64,7 @@ def test_compaction_keeps_the_rows_and_reports_what_fell_out_of_use(reopen, rows
     table.append(rows((0, JANUARY), (1, FEBRUARY)))
     table.append(rows((2, FEBRUARY)))
     assert table.unused_folders() == []
-    table.compact()
+    table.compact(max_folders=1)
     assert listed(reopen().read(), "value") == [(0,), (1,), (2,)]
     assert len(table.read().inputFiles()) == 2
     assert len(table.unused_folders()) == 1

@@ -129,14 +129,16 @@ def test_a_stopped_load_leaves_the_files_table_as_it_was(spark, on_files, monkey
     assert bag(VisitStore(spark, on_files.table.path).read()) == bag(stored(spark, *HELD))
 
 
-def test_an_upsert_rewrites_only_the_months_that_it_touches(spark, on_files):
+def test_an_upsert_rewrites_only_the_months_in_which_it_overwrites(spark, on_files):
     before = set(on_files.read().inputFiles())
-    on_files.load(staged(spark, [visit("new")]), LoadMode.MERGE, NOW)
+    batch = [visit("a"), visit("new", day=date(2023, 6, 2))]
+    on_files.load(staged(spark, batch), LoadMode.MERGE, NOW)
+    assert on_files.read().count() == 4
     (replaced,) = before - set(on_files.read().inputFiles())
     assert "2024-01" in replaced
 
 
-def test_an_upsert_never_replaces_a_month_that_it_did_not_read(spark, on_files):
+def test_an_upsert_never_writes_to_a_month_that_it_did_not_read(spark, on_files):
     with pytest.raises(ValueError, match="2024-01"):
         on_files.upsert(staged(spark, [visit("new")]), months=["2023-06"])
     assert bag(on_files.read()) == bag(stored(spark, *HELD))
