@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tallyward.functions.numbers import or_zero
 from tallyward.operators.joins import join_on
 
-# Each cell spans about 0.1% of its value, so all of decimal(18,x) takes under 100,000 cells.
-_CELLS_PER_LOG_UNIT = 1024
-_PARTS_PER_CELL = 16384
+# Each cell spans under 1% of its value, so all of decimal(18,x) takes at most 11,000 cells.
+_CELLS_PER_LOG_UNIT = 128
+_PARTS_PER_CELL = 4096
 
 
 def _cell(value: Column) -> Column:

@@ -70,7 +70,8 @@ class Backfill:
         """Clean and deduplicate all unfinished quarters in one pass, not in one scan each."""
         quarter = F.trunc(F.col("received_at").cast("date"), "quarter")
         if finished := self.journal.properties.get("quarter"):
-            feed = feed.where(quarter > date.fromisoformat(finished))
+            next_quarter = F.add_months(F.lit(finished), 3).cast("timestamp_ntz")
+            feed = feed.where(F.col("received_at") >= next_quarter)
         reduced = keep_last(
             type_fields(feed),
             order="seq",

@@ -159,7 +159,7 @@ def load_jdbc_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     with embedded_database(spark) as database:
         table = DatabaseVisits(database)
         table.create(stored)
-        for verdict in table.load_batches(staged, LoadMode.MERGE, CLOCK):
+        for verdict in table.load_in_turn(staged, LoadMode.MERGE, CLOCK):
             outcome = "committed" if verdict.accepted else "rolled_back"
             outcomes.append((verdict.batch_id, outcome, verdict.persisted, *table.totals()))
     columns = "batch_id bigint, outcome string, linhas_persistidas bigint, table_rows bigint"

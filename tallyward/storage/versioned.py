@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,12 +106,8 @@ class VersionedTable:
             by_month = rows.withColumn(MONTH, month_partition(self.month_of))
             writer = layout(by_month).write.partitionBy(MONTH)
         writer.save(path, self.file_format.name, **self.file_format.write_options)
-        folders = {_UNPARTITIONED: [name]}
-        if self.month_of:
-            entries = (entry.partition("=") for entry in Folder(self.spark, path).names())
-            folders = {month: [f"{name}/{MONTH}={month}"] for _, _, month in entries if month}
         reading = {"format": self.file_format.name, **self.file_format.read_options}
-        return Contents(rows.schema.jsonValue(), folders, reading)
+        return Contents(rows.schema.jsonValue(), self._folders_of(name), reading)
 
     def replace(self, rows: DataFrame | Contents, **properties: Any) -> None:
         """Make ``rows`` the whole table."""
@@ -129,27 +125,34 @@ class VersionedTable:
         new, old = self._staged(rows), self.contents.folders
         kept = {month: old[month] for month in old if month not in replacing}
         grown = {month: [*kept.get(month, ()), *added] for month, added in new.folders.items()}
-        self._commit(replace(new, folders=kept | grown), properties)
+        self._commit(Contents(new.schema, kept | grown, new.reading), properties)
 
     def extend_schema(self, schema: StructType, **properties: Any) -> None:
         """Take on a schema with more columns, which are null in the rows already written."""
-        self._commit(replace(self.contents, schema=schema.jsonValue()), properties)
+        held = self.contents
+        self._commit(Contents(schema.jsonValue(), held.folders, held.reading), properties)
+
+    def compact(self, months: Collection[str] | None = None) -> None:
+        """Rewrite the table, or some months, into one folder each.
 
-    def compact(self, max_folders: int = 64) -> None:
-        """Rewrite the months that appends have scattered over more than ``max_folders``."""
-        folders = self.contents.folders
-        if scattered := [month for month in folders if len(folders[month]) > max_folders]:
-            self.replace_months(self.read(scattered))
+        This is maintenance to schedule: no append does it by itself, as it costs a full rewrite.
+        """
+        self.replace_months(self.read(months))
 
     def unused_folders(self) -> list[str]:
         """Written folders that this version does not use, for a retention policy to act on."""
-        used = {
-            folder.partition("/")[0]
-            for folders in self.contents.folders.values()
-            for folder in folders
-        }
-        data = f"{self.path}/data"
-        return [f"{data}/{name}" for name in Folder(self.spark, data).names() if name not in used]
+        written = (
+            f"{self.path}/data/{folder}"
+            for write in Folder(self.spark, f"{self.path}/data").names()
+            for (folder,) in self._folders_of(write).values() or [[write]]
+        )
+        return sorted(set(written).difference(self.folders))
+
+    def _folders_of(self, write: str) -> dict[str, list[str]]:
+        if not self.month_of:
+            return {_UNPARTITIONED: [write]}
+        names = Folder(self.spark, f"{self.path}/data/{write}").names()
+        return {name.partition("=")[2]: [f"{write}/{name}"] for name in names if "=" in name}
 
     def _paths(self, contents: Contents, months: Collection[str] | None = None) -> list[str]:
         return [

@@ -162,7 +162,6 @@ class VisitStore:
         untouched = stored.join(updates.select("id"), "id", "left_anti")
         rows = untouched.unionByName(updates.select(*stored.columns)).unionByName(inserts)
         self.table.append(self.table.stage(rows, layout), rewritten, last_id=last_id, **properties)
-        self.table.compact()
 
     def _new_rows(self, visits: DataFrame, after: int) -> tuple[DataFrame, int]:
         """The visits with ids and in the table's columns, and the last id given out."""

@@ -50,7 +50,6 @@ class MicroBatch:
         """Append rows, or staged contents, unless an earlier attempt at this batch already did."""
         if self.is_new_to(table):
             table.append(rows, **self.mark)
-            table.compact()
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[MicroBatch], None]) -> DataStreamWriter:

@@ -1,3 +1,5 @@
+"""Reading files. Their contents, including the undecodable bytes, are made up for the tests."""
+
 from dataclasses import replace
 
 import pytest

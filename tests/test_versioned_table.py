@@ -64,10 +64,11 @@ def test_compaction_keeps_the_rows_and_reports_what_fell_out_of_use(reopen, rows
     table.append(rows((0, JANUARY), (1, FEBRUARY)))
     table.append(rows((2, FEBRUARY)))
     assert table.unused_folders() == []
-    table.compact(max_folders=1)
+    scattered = [folder for folder in table.folders if "2024-02" in folder]
+    table.compact(["2024-02"])
     assert listed(reopen().read(), "value") == [(0,), (1,), (2,)]
     assert len(table.read().inputFiles()) == 2
-    assert len(table.unused_folders()) == 1
+    assert len(scattered) == 2 and table.unused_folders() == sorted(scattered)
 
 
 def test_a_month_that_holds_most_rows_is_written_by_several_tasks(spark, reopen, configured):

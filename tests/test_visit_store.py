@@ -100,7 +100,7 @@ def test_append_collides_only_with_what_was_accepted(spark, store):
 
 def test_truncate_keeps_the_last_accepted_batch_and_restarts_ids(spark, store):
     batches = staged(spark, [visit("b")], [visit("c"), visit("d")], [visit("e"), visit("e")])
-    list(store.load_batches(batches, LoadMode.TRUNCATE, NOW))
+    store.load_batches(batches, LoadMode.TRUNCATE, NOW)
     assert listed(store.read(), "cliente_id") == [("c",), ("d",)]
     assert listed(store.read(), "id") == [(1,), (2,)]
 
