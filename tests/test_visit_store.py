@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyward.settings import LoadMode
 from tallyward.sources.tables import read_table
-from tallyward.storage.database import embedded_database
+from tallyward.storage.database import Database, embedded_database
 from tallyward.storage.database_visits import DatabaseVisits
 from tallyward.storage.visit_store import VisitStore
 from tests.helpers import (
@@ -191,3 +191,9 @@ def test_rows_doubled_by_a_retried_task_are_loaded_again(spark, in_database):
 def test_the_database_is_read_in_parallel(in_database):
     tasks = in_database.read().select(F.spark_partition_id()).distinct()
     assert tasks.count() == 2
+
+
+def test_an_unsupported_database_is_named(spark):
+    table = DatabaseVisits(Database(spark, "jdbc:madeup:visits"))
+    with pytest.raises(ValueError, match="no SQL dialect for madeup"):
+        table.create(stored(spark))
