@@ -20,14 +20,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm import census
 from tallyward.llm.arrays import offsets_of, owners_of, sums, window_starts
+from tallyward.llm.documents import id_and_text, with_row_key
 from tallyward.llm.hashing import combine, mix, slide
 from tallyward.llm.scratch import ScratchTable
-from tallyward.llm.shards import PARCELS, SHARD_BYTES, Shards, id_and_text, per_target
+from tallyward.llm.shards import PARCELS, SHARD_BYTES, Shards, per_target
 from tallyward.llm.sparse import component_labels, overlap_counts
 from tallyward.llm.texts import Texts
 from tallyward.operators.graph import connected_groups
@@ -72,14 +73,32 @@ def similar_documents(
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, the row's own included, and ``n_links``
-    counts the other rows that it links with directly. ``text_hash``, the ``xxhash64`` of the text,
-    tells rows with the same id apart.
+    counts the other rows that it links with directly.
 
     Words are separated by ASCII white space, and A-Z counts as a-z. A text with fewer words than a
     shingle has them all as its one shingle. Null text and text without words link with nothing.
     Repeated rows link with each other. A row with a null id links like any other, and a component
     of only such rows has a null id. Shingles are compared by 64-bit fingerprints.
     """
+    return _members(documents, settings).drop("text_hash", "group_id")
+
+
+def drop_near_duplicates(
+    documents: DataFrame, settings: JaccardSettings = JaccardSettings()
+) -> DataFrame:
+    """One row of each component, the one with the smallest id, with all its columns.
+
+    Rows without words are each a component of their own, but equal id and text never stay twice.
+    """
+    firsts = _members(documents, settings).where("doc_id <=> component_id")
+    first = F.min(F.struct("doc_id", "text_hash")).alias("row_key")
+    keepers = firsts.groupBy("group_id", "doc_id", F.when(F.isnull("group_id"), F.col("text_hash")))
+    kept = with_row_key(documents).join(keepers.agg(first), "row_key", "left_semi")
+    return kept.dropDuplicates(["row_key"]).select("row.*")
+
+
+def _members(documents: DataFrame, settings: JaccardSettings) -> DataFrame:
+    """The result with ``text_hash`` and ``group_id``, which tell apart what shares an id."""
     texts = id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
     shards = Shards.of(texts, settings.shard_bytes)
     count = partial(_count_shingles, words=settings.shingle_words, buckets=shards.count)
@@ -97,32 +116,11 @@ def similar_documents(
             F.coalesce("component_id", "doc_id").alias("component_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             "text_hash",
+            "group_id",
         )
         return ScratchTable(members, "similar").rows
 
 
-def drop_near_duplicates(
-    documents: DataFrame, settings: JaccardSettings = JaccardSettings()
-) -> DataFrame:
-    """One row of each component, the one with the smallest id, with all its columns.
-
-    Rows without words are each a component of their own, but equal id and text never stay twice.
-    """
-    firsts = similar_documents(documents, settings).where("doc_id <=> component_id")
-    linked = F.col("n_links") > 0
-    keepers = firsts.groupBy("doc_id", F.when(~linked | F.isnull("doc_id"), F.col("text_hash"))).agg(
-        F.min("text_hash").alias("text_hash")
-    )
-    text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    rows = documents.select(_row_key(text_hash).alias("key"), F.struct("*").alias("row"))
-    kept = rows.join(keepers.select(_row_key(F.col("text_hash")).alias("key")), "key", "left_semi")
-    return kept.dropDuplicates(["key"]).select("row.*")
-
-
-def _row_key(text_hash: Column) -> Column:
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash.alias("text_hash"))
-
-
 def _shingle_sets(documents: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints of each document's distinct shingles, and the documents' offsets."""
     sets, sizes = [], []
@@ -263,4 +261,4 @@ def _components(matrix: DataFrame, links: DataFrame) -> DataFrame:
     )
     names = sets.groupBy("group_id").agg(F.min("first_id").alias("component_id"))
     named = sets.join(ScratchTable(names, "names").rows, "group_id")
-    return named.select(*_SET_KEY, "component_id", "n_links")
+    return named.select(*_SET_KEY, "group_id", "component_id", "n_links")

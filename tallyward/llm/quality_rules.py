@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyward.llm.arrays import SPAN_LIST, Spans, cover, owners_of, runs, sums
+from tallyward.llm.documents import id_and_text
 from tallyward.llm.hashing import combine, hash_ranges
-from tallyward.llm.shards import id_and_text
 from tallyward.llm.suffixes import lcp_array, suffix_array
 from tallyward.llm.texts import Texts
 

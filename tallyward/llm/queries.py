@@ -5,11 +5,20 @@ Where an operator returns texts or token ids, its query returns their digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyward.llm.chat_template import format_reply_trees, masked_text, parse_turns
+from tallyward.llm.decontamination import contamination
 from tallyward.llm.jaccard_join import similar_documents
+from tallyward.llm.language_model import score_documents
+from tallyward.llm.packing import pack_documents
+from tallyward.llm.pii import FORMATS, LEARNED, find_personal_data
+from tallyward.llm.quality_classifier import quality_score, train_classifier
 from tallyward.llm.quality_rules import judge_repetition
+from tallyward.llm.reply_trees import chain_turns
 from tallyward.llm.substring_dedup import remove_earlier_passages
 from tallyward.llm.suffix_dedup import remove_repeated_strings
 from tallyward.sources.tables import table_path
@@ -19,6 +28,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def default_tokenizer() -> str:
+    """The byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word passages of earlier ones."""
     return remove_earlier_passages(read_corpus_table(spark, data_dir), window=13).select(
@@ -45,3 +59,79 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by five-word shingles and a similarity of 0.8."""
     return similar_documents(read_corpus_table(spark, data_dir)).drop("text_hash")
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality, by a network that saw four fifths of the labels."""
+    documents, held_out = read_corpus_table(spark, data_dir), _fold() == 0
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    score = quality_score(F.col("text"), train_classifier(documents, labels, "quality"))
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the rules find, and all spans."""
+
+    def count(kind: str) -> Column:
+        spans = F.filter("spans", lambda span: span.kind == kind)
+        return F.size(spans).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(named, ",")
+
+    by_rule = F.filter("spans", lambda span: span.kind != LEARNED)
+    return find_personal_data(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *map(count, FORMATS),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences of 1,024 tokens."""
+    pieces = pack_documents(read_corpus_table(spark, data_dir), default_tokenizer(), capacity=1024)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model of four fifths of the documents."""
+    return score_documents(read_corpus_table(spark, data_dir), held_out=_fold() == 1)
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of the benchmark, and whose."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return contamination(read_corpus_table(spark, data_dir), benchmark, window=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format a table of turns, and describe each conversation as it reads back from the output."""
+    read_back = (
+        format_reply_trees(chain_turns(turns))
+        .withColumn("turns", parse_turns(F.col("text")))
+        .withColumn("loss", masked_text(F.col("text"), F.col("loss_mask")))
+    )
+    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+
+
+def _fold() -> Column:
+    """One of five folds, the same for an id in every table and run."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5

@@ -17,17 +17,10 @@ from pyspark.sql import functions as F
 
 from tallyward.llm import census
 from tallyward.llm.arrays import SPAN_LIST, cover, find, owners_of, runs, sums, window_starts
+from tallyward.llm.documents import id_and_text
 from tallyward.llm.hashing import mix, slide
 from tallyward.llm.scratch import ScratchTable
-from tallyward.llm.shards import (
-    PARCELS,
-    SHARD_BYTES,
-    Records,
-    Shards,
-    id_and_text,
-    per_target,
-    senders_of,
-)
+from tallyward.llm.shards import PARCELS, SHARD_BYTES, Records, Shards, per_target, senders_of
 from tallyward.llm.texts import Texts, Words
 
 _CLAIMS = Records(window="u8", doc_id="i8")

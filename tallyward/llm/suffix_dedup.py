@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from tallyward.llm import census
 from tallyward.llm.arrays import SPAN_LIST, batches, changes, cover, ranges, run_offsets, runs, sums
+from tallyward.llm.documents import id_and_text
 from tallyward.llm.hashing import mix, octets, slide
 from tallyward.llm.run_length_index import RunLengthIndex
 from tallyward.llm.scratch import ScratchTable
-from tallyward.llm.shards import PARCELS, SHARD_BYTES, Shards, id_and_text, per_target
+from tallyward.llm.shards import PARCELS, SHARD_BYTES, Shards, per_target
 from tallyward.llm.texts import Texts
 from tallyward.operators.joins import lookup_join
 from tallyward.operators.tuning import shuffle_partitions

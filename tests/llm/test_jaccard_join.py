@@ -46,20 +46,20 @@ def test_query_matches_brute_force(spark, sample_dir):
 
 @pytest.mark.parametrize("rows", [awkward_rows(), []], ids=["awkward", "none"])
 def test_awkward_rows(spark, rows):
-    assert bag(similar_documents(documents(spark, rows)).drop("text_hash")) == brute_force(rows)
+    assert bag(similar_documents(documents(spark, rows))) == brute_force(rows)
 
 
 def test_a_large_group_of_near_copies_is_split_into_blocks(spark, no_broadcast):
     rows = [(seed, edited(prose(0, 150), seed, seed % 5)) for seed in range(300)]
     result = similar_documents(documents(spark, rows), JaccardSettings(block_rows=40))
-    assert bag(result.drop("text_hash")) == brute_force(rows)
+    assert bag(result) == brute_force(rows)
 
 
 def test_other_shingles_and_thresholds(spark):
     rows = [(seed, prose(seed, 1 + seed % 12, vocabulary=5)) for seed in range(150)]
     settings = JaccardSettings(shingle_words=2, min_percent=50, block_entries=100)
     result = similar_documents(documents(spark, rows), settings)
-    assert bag(result.drop("text_hash")) == brute_force(rows, 2, 50)
+    assert bag(result) == brute_force(rows, 2, 50)
 
 
 def test_the_threshold_is_inclusive_and_links_chain(spark):
@@ -75,9 +75,9 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(0, 200)
-    rows = [(3, text), (3, text), (3, text.upper()), (4, edited(text, 0, 1)), (4, "other")]
-    source = documents(spark, [*rows, (3, text + " more"), (5, None), (6, None), (None, "alone")])
+    copies = [(3, text), (3, text), (3, text + " more"), (4, edited(text, 0, 1))]
+    others = [(3, "another text"), (7, "ANOTHER text"), (5, None), (6, None), (None, "alone")]
+    source = documents(spark, copies + others)
     kept = drop_near_duplicates(source)
     assert kept.columns == source.columns
-    # Upper case changes the accented letters too, so that text is another one.
-    assert listed(kept, "doc_id") == [(None,), (3,), (3,), (4,), (5,), (6,)]
+    assert listed(kept, "doc_id") == [(None,), (3,), (3,), (5,), (6,)]
