@@ -25,9 +25,9 @@ def report(shard: int, hashes: np.ndarray, buckets: int) -> pa.Table:
     return _SEEN.deal(shard, keys >> 32, key=keys, count=np.minimum(counts, 255))
 
 
-def tally(reports: DataFrame) -> DataFrame:
+def tally(reports: DataFrame, buckets: int) -> DataFrame:
     """Parcels back to the shards, with the fingerprints that were counted at least twice."""
-    return per_target(_tally_bucket, PARCELS, reports)
+    return per_target(_tally_bucket, PARCELS, buckets, reports)
 
 
 def counts_of(hashes: np.ndarray, tallies: pa.Table, buckets: int) -> np.ndarray:

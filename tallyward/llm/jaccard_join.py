@@ -28,7 +28,7 @@ from tallyward.llm.arrays import offsets_of, owners_of, sums, window_starts
 from tallyward.llm.documents import id_and_text, with_row_key
 from tallyward.llm.hashing import combine, mix, slide
 from tallyward.llm.scratch import ScratchTable
-from tallyward.llm.shards import PARCELS, SHARD_BYTES, Shards, per_target
+from tallyward.llm.shards import PARCELS, SHARD_BYTES, Shards
 from tallyward.llm.sparse import component_labels, overlap_counts
 from tallyward.llm.texts import Texts
 from tallyward.operators.graph import connected_groups
@@ -102,10 +102,10 @@ def _members(documents: DataFrame, settings: JaccardSettings) -> DataFrame:
     texts = id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
     shards = Shards.of(texts, settings.shard_bytes)
     count = partial(_count_shingles, words=settings.shingle_words, buckets=shards.count)
-    frequencies = census.tally(per_target(count, PARCELS, shards.rows))
+    frequencies = census.tally(shards.apply(count, PARCELS), shards.count)
     build = partial(_matrix_rows, settings=settings, buckets=shards.count)
     with (
-        ScratchTable(per_target(build, _ROWS, shards.rows, frequencies), "shingles") as rows,
+        ScratchTable(shards.apply(build, _ROWS, frequencies), "shingles") as rows,
         ScratchTable(_distinct_rows(rows), "matrix") as matrix,
         ScratchTable(_multiply(matrix, settings), "links") as links,
         ScratchTable(_components(matrix, links), "components") as components,

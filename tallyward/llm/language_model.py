@@ -124,12 +124,14 @@ def score_documents(
     stripes = math.ceil(math.sqrt(shards.count))
     with ScratchTable(encode_shards(shards), "tokens") as encoded:
         tokens, types = _totals(encoded, "train_tokens", "train_types")
-        pairs = per_target(partial(_count_pairs, stripes=stripes), PARCELS, encoded)
+        pairs = per_target(partial(_count_pairs, stripes=stripes), PARCELS, shards.count, encoded)
         with _train(pairs, _Sweep(settings, stripes, types, root_tables=types)) as dishes:
-            answers = ScratchTable(per_target(_look_up, PARCELS, pairs, dishes), "answers")
+            looked_up = per_target(_look_up, PARCELS, stripes**2, pairs, dishes)
+            answers = ScratchTable(looked_up, "answers")
         with answers as probabilities:
             score = partial(_score, stripes=stripes)
-            scores = ScratchTable(per_target(score, _SCORES, encoded, probabilities), "scores").rows
+            scored = per_target(score, _SCORES, shards.count, encoded, probabilities)
+            scores = ScratchTable(scored, "scores").rows
     base_score = F.col("log_counts") - F.col("n_tokens") * math.log10(tokens + (types + 1) / 2)
     return scores.select(
         "doc_id",
@@ -149,16 +151,17 @@ def _totals(rows: DataFrame, *names: str) -> list[int]:
 
 def _train(pairs: DataFrame, sweep: _Sweep) -> ScratchTable:
     """The cells after the last sweep. Each sweep is written, and replaces the one before."""
-    cells = ScratchTable(per_target(_first_seating, PARCELS, pairs), "dishes")
+    stripes, grid = sweep.stripes, sweep.stripes**2
+    cells = ScratchTable(per_target(_first_seating, PARCELS, grid, pairs), "dishes")
     for number in range(sweep.settings.burn_in + sweep.settings.samples):
         sweep = sweep._replace(number=number)
-        shares = per_target(partial(_share_totals, stripes=sweep.stripes), PARCELS, cells.rows)
-        root = per_target(partial(_reseat_root, sweep=sweep), _STRIPES, shares)
+        shares = per_target(partial(_share_totals, stripes=stripes), PARCELS, grid, cells.rows)
+        root = per_target(partial(_reseat_root, sweep=sweep), _STRIPES, stripes, shares)
         with cells as dishes, ScratchTable(root, "root") as words:
             customers, tables = _totals(words, "root_customers", "root_tables")
             sweep = sweep._replace(root_customers=customers, root_tables=tables)
-            copies = words.withColumn("target", F.explode(_cells_of_stripe(sweep.stripes)))
-            reseated = per_target(partial(_reseat_cell, sweep=sweep), PARCELS, dishes, copies)
+            copies = words.withColumn("target", F.explode(_cells_of_stripe(stripes)))
+            reseated = per_target(partial(_reseat_cell, sweep=sweep), PARCELS, grid, dishes, copies)
             cells = ScratchTable(reseated, "dishes")
     return cells
 

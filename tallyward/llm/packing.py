@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyward.llm.arrays import offsets_of, owners_of, ranges
 from tallyward.llm.documents import id_and_text
-from tallyward.llm.shards import Shards, per_target
+from tallyward.llm.shards import Shards
 from tallyward.llm.texts import Texts
 from tallyward.llm.tokenization import Encoder
 
@@ -85,9 +85,9 @@ def pack_documents(
         raise ValueError("a sequence must hold a token")
     # A plain tuple can be unpickled where this package is not installed.
     encoder = documents.sparkSession.sparkContext.broadcast(tuple(Encoder.load(tokenizer_path)))
-    groups = Shards.of(id_and_text(documents), group_bytes, seed)
+    groups = Shards.of(id_and_text(documents), group_bytes, seed, finest=8)
     pack = partial(_pack_group, encoder=encoder, capacity=capacity, end_id=end_id)
-    return per_target(pack, _PIECES, groups.rows)
+    return groups.apply(pack, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:

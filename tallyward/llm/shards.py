@@ -28,16 +28,23 @@ PARCELS = pa.schema(
 )
 
 
-def per_target(function: Callable, schema: pa.Schema, *inputs: DataFrame) -> DataFrame:
+def per_target(function: Callable, schema: pa.Schema, targets: int, *inputs: DataFrame) -> DataFrame:
     """Call ``function(target, *tables)`` with the rows that one or two inputs have for a target.
 
-    It returns a table, or a mapping of names to arrays, which is converted to ``schema``.
+    It returns a table, or a mapping of names to arrays, which is converted to ``schema``. The
+    ``targets`` are dealt to the tasks in turn; hashing would give some tasks several times as many.
     """
 
     def call(key: tuple, *tables: pa.Table) -> pa.Table:
         return pa.table(function(key[0].as_py(), *tables)).select(schema.names).cast(schema)
 
-    first, *second = (rows.toDF(*rows.columns).groupBy("target") for rows in inputs)
+    tasks = math.ceil(targets / max(1, targets // shuffle_partitions(inputs[0])))
+    first, *second = (
+        rows.withColumn("target", F.col("target").cast("int"))
+        .repartitionById(tasks, "target")
+        .groupBy("target")
+        for rows in inputs
+    )
     columns = from_arrow_schema(schema)
     if second:
         return first.cogroup(*second).applyInArrow(lambda key, a, b: call(key, a, b), columns)
@@ -51,17 +58,21 @@ class Shards(NamedTuple):
     count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, shard_bytes: int = SHARD_BYTES, seed: int = 0) -> Shards:
-        """About ``shard_bytes`` of ``text`` each, and at least one per shuffle partition.
+    def of(cls, rows: DataFrame, shard_bytes: int, seed: int = 0, finest: int = 32) -> Shards:
+        """About ``shard_bytes`` of ``text`` each, or up to ``finest`` times less to use all tasks.
 
         Rows are dealt by the hash of all their columns, which spreads any source or group of
         copies evenly, and sends a row to the same shard when a task is rerun.
         """
-        total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        count = max(math.ceil(total / shard_bytes), shuffle_partitions(rows))
+        needed = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / shard_bytes
+        count = math.ceil(max(1, needed, min(finest * needed, shuffle_partitions(rows))))
         shard = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(count))
         return cls(rows.withColumn("target", shard), count)
 
+    def apply(self, function: Callable, schema: pa.Schema, *mail: DataFrame) -> DataFrame:
+        """``per_target`` on each shard, with what ``mail`` has for it."""
+        return per_target(function, schema, self.count, self.rows, *mail)
+
 
 class Records:
     """A layout of fixed-width fields, and how records of it are packed into parcels."""

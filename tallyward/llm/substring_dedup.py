@@ -66,9 +66,9 @@ def remove_earlier_passages(
         if 2 * level.length >= window:
             break
     claim = partial(_claim, length=window, half=level.length, buckets=shards.count)
-    claims = per_target(claim, PARCELS, shards.rows, level.repeated)
-    refusals = per_target(_refuse_later_claims, PARCELS, claims)
-    return per_target(partial(_remove, length=window), _REMAINDERS, shards.rows, refusals)
+    claims = shards.apply(claim, PARCELS, level.repeated)
+    refusals = per_target(_refuse_later_claims, PARCELS, shards.count, claims)
+    return shards.apply(partial(_remove, length=window), _REMAINDERS, refusals)
 
 
 def repeat_lengths(
@@ -83,7 +83,7 @@ def repeat_lengths(
     survivors = []
     for level in _levels(shards, first_length):
         survive = partial(_survivors, length=level.length, buckets=shards.count)
-        lengths = per_target(survive, _LENGTHS, shards.rows, level.repeated)
+        lengths = shards.apply(survive, _LENGTHS, level.repeated)
         survivors.append(ScratchTable(lengths, "survivors").rows)
     longest = F.max("repeat_length").alias("repeat_length")
     return reduce(DataFrame.unionByName, survivors).groupBy("doc_id").agg(longest)
@@ -92,13 +92,13 @@ def repeat_lengths(
 def _levels(shards: Shards, length: int) -> Iterator[_Level]:
     """Levels of doubling length, up to the first empty one. Each replaces the one before."""
     count = partial(_count_all, length=length, buckets=shards.count)
-    table = ScratchTable(census.tally(per_target(count, PARCELS, shards.rows)), "repeats")
+    table = ScratchTable(census.tally(shards.apply(count, PARCELS), shards.count), "repeats")
     yield _Level(length, table.rows)
     while not table.rows.isEmpty():
         count = partial(_count_extended, half=length, buckets=shards.count)
         with table as repeated:
-            reports = per_target(count, PARCELS, shards.rows, repeated)
-            table = ScratchTable(census.tally(reports), "repeats")
+            reports = shards.apply(count, PARCELS, repeated)
+            table = ScratchTable(census.tally(reports, shards.count), "repeats")
         length *= 2
         yield _Level(length, table.rows)
 

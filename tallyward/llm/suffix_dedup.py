@@ -91,13 +91,13 @@ def remove_repeated_strings(
             break
         pieces = Shards.of(segments.join(crowded, "anchor", "left_semi"), shard_bytes)
         choices = max(choices // 4, 1)
-    return per_target(_remove, _REMAINDERS, shards.rows, reduce(DataFrame.unionByName, found))
+    return shards.apply(_remove, _REMAINDERS, reduce(DataFrame.unionByName, found))
 
 
 def _repeated_segments(pieces: Shards, length: int, choices: int) -> DataFrame:
     cut = _Cut(length, choices, pieces.count)
-    tallies = census.tally(per_target(partial(_count_anchors, cut=cut), PARCELS, pieces.rows))
-    segments = per_target(partial(_cut_out, cut=cut), _SEGMENTS, pieces.rows, tallies)
+    tallies = census.tally(pieces.apply(partial(_count_anchors, cut=cut), PARCELS), pieces.count)
+    segments = pieces.apply(partial(_cut_out, cut=cut), _SEGMENTS, tallies)
     return segments.withColumn("text_hash", F.xxhash64("text"))
 
 
@@ -119,9 +119,10 @@ def _repeated_spans(
 ) -> DataFrame:
     """Index the distinct segments, and place what repeats in them at all their occurrences."""
     total = distinct.agg(F.sum("bytes")).first()[0] or 0
-    buckets = max(math.ceil(total / bucket_bytes), 4 * shuffle_partitions(distinct))
+    worthwhile = min(total / _USUAL_INDEX_BYTES, shuffle_partitions(distinct))
+    buckets = math.ceil(max(1, total / bucket_bytes, worthwhile))
     dealt = distinct.withColumn("target", F.pmod("anchor", F.lit(buckets)))
-    matching = per_target(partial(_match, length=length), _MATCHES, dealt)
+    matching = per_target(partial(_match, length=length), _MATCHES, buckets, dealt)
     with ScratchTable(matching.where("size(spans) > 0"), "matches") as matches:
         spans = (
             lookup_join(segments, matches, ["anchor", "text_hash"], ["origin", "position"], "inner")

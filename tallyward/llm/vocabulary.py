@@ -48,9 +48,9 @@ def encode_shards(shards: Shards) -> DataFrame:
     token's training count plus a half. ``train_tokens`` and ``train_types`` add up, over all
     shards, to the number of training tokens and of distinct ones.
     """
-    questions = per_target(partial(_ask, buckets=shards.count), PARCELS, shards.rows)
-    answers = per_target(partial(_answer, buckets=shards.count), PARCELS, questions)
-    return per_target(partial(_encode, buckets=shards.count), _ENCODED, shards.rows, answers)
+    questions = shards.apply(partial(_ask, buckets=shards.count), PARCELS)
+    answers = per_target(partial(_answer, buckets=shards.count), PARCELS, shards.count, questions)
+    return shards.apply(partial(_encode, buckets=shards.count), _ENCODED, answers)
 
 
 def _local_vocabulary(documents: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

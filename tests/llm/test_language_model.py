@@ -11,7 +11,7 @@ from tallyward.llm.language_model import PitmanYorSettings, score_documents
 from tallyward.llm.seating import StirlingRatios, draw_tables
 from tests.llm.corpus import awkward_rows, documents, lower, prose, table_rows, words_of
 
-SHORT_CHAIN = PitmanYorSettings(burn_in=1, samples=2)
+SHORT_CHAIN = PitmanYorSettings(burn_in=1, samples=2, shard_bytes=100_000)
 
 
 def tokens_of(text):

@@ -44,7 +44,7 @@ def test_awkward_rows(spark, rows):
 @pytest.mark.parametrize(("window", "first_length"), [(1, 4), (8, 1), (11, 3)])
 def test_other_lengths_on_text_full_of_short_repeats(spark, window, first_length):
     rows = [(seed, prose(seed, 3 * seed, vocabulary=2)) for seed in range(30)]
-    result = remove_earlier_passages(documents(spark, rows), window, first_length)
+    result = remove_earlier_passages(documents(spark, rows), window, first_length, shard_bytes=900)
     assert bag(result.drop("removed")) == brute_force(rows, window)
 
 

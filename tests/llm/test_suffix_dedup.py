@@ -60,5 +60,5 @@ def test_crowded_anchors_are_split_without_loss(spark, no_broadcast):
     choose, passage = random.Random(0), prose("passage", 5)
     flanks = ["".join(choose.choices("ab", k=choose.randrange(30))) for _ in range(201)]
     rows = [(place, flanks[place] + passage + flanks[place + 1]) for place in range(200)]
-    result = remove_repeated_strings(documents(spark, rows), length=40, max_index_bytes=100)
+    result = remove_repeated_strings(documents(spark, rows), 40, max_index_bytes=100, shard_bytes=9000)
     assert digests(result) == brute_force(rows, 40)
