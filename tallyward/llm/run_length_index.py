@@ -1,15 +1,15 @@
 """A run-length compressed Burrows-Wheeler transform with samples at the ends of its runs.
 
 After Gagie, Navarro and Prezza, "Fully Functional Suffix Trees and Optimal Text Searching in
-BWT-Runs Bounded Space" (JACM 2020). The index grows with the number of runs, which repetition in
-the texts does not raise.
+BWT-Runs Bounded Space" (JACM 2020). Apart from two bits per row, the index grows with the number
+of runs, which repetition in the texts does not raise.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from tallyward.llm.arrays import offsets_of, ranges, run_offsets, stable_sort
+from tallyward.llm.arrays import changes, offsets_of, ranges, run_offsets, stable_sort
 from tallyward.llm.suffixes import common_prefixes, suffix_array
 from tallyward.llm.texts import Texts
 
@@ -28,6 +28,9 @@ class RunLengthIndex:
         transform = symbols[suffixes - 1]
 
         self._run_starts = run_offsets(transform)
+        marks = np.append(changes(transform), np.zeros(-len(transform) % 64, bool))
+        self._marks = np.packbits(marks, bitorder="little").view("<u8")
+        self._runs_before = offsets_of(np.bitwise_count(self._marks))
         first_rows, last_rows = self._run_starts[:-1], self._run_starts[1:] - 1
         # A step back in the text moves a run as a whole, and puts the runs in order of symbol.
         by_symbol = stable_sort(transform[first_rows])[1]
@@ -50,22 +53,22 @@ class RunLengthIndex:
     def runs(self) -> int:
         return len(self._run_starts) - 1
 
-    def matching_statistics(self) -> np.ndarray:
-        """For each byte, the length of the longest string from it that also starts elsewhere.
+    def matching_statistics(self, texts: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """For each byte of some texts, the length of the longest match that starts elsewhere.
 
-        All texts are streamed backwards through the index, side by side. The longest match of a
+        The texts are streamed backwards through the index, side by side. The longest match of a
         suffix is with the row above or below it. Within a run both neighbours step back along with
         it, so both matches grow by one; at the end of a run the match starts anew from the sample.
         """
-        lengths = np.diff(self._offsets)
-        longest_first = np.argsort(-lengths)
-        rows, ends = self._end_rows[longest_first], self._offsets[1:][longest_first]
+        lengths = np.diff(self._offsets)[texts]
+        offsets, longest_first = offsets_of(lengths), np.argsort(-lengths)
+        rows, ends = self._end_rows[texts][longest_first], offsets[1:][longest_first]
         above = below = np.zeros(len(rows), np.int32)
-        matched = np.zeros(self._offsets[-1], np.int32)
+        matched = np.zeros(offsets[-1], np.int32)
         steps = np.arange(1, lengths.max(initial=0) + 1)
         for step, active in zip(steps, np.searchsorted(-lengths[longest_first], -steps, "right")):
             rows = rows[:active]
-            run = self._run_starts.searchsorted(rows, "right") - 1
+            run = self._run_of(rows)
             at_first, at_last = rows == self._run_starts[run], rows + 1 == self._run_starts[run + 1]
             above = np.where(at_first, self._above[run], above[:active] + 1)
             below = np.where(at_last, self._below[run], below[:active] + 1)
@@ -73,3 +76,8 @@ class RunLengthIndex:
             rows = rows + self._shift[run]
         remaining = np.repeat(lengths, lengths) - ranges(0, lengths)
         return np.minimum(matched, remaining)
+
+    def _run_of(self, rows: np.ndarray) -> np.ndarray:
+        """Counts the run starts up to each row, in a bit vector that marks them."""
+        words, beyond = rows >> 6, (~rows & 63).view(np.uint64)
+        return self._runs_before[words] + np.bitwise_count(self._marks[words] << beyond) - 1

@@ -210,10 +210,10 @@ def _match(_: int, segments: pa.Table, length: int) -> pa.Table:
     for first, stop in batches(group_bytes, _USUAL_INDEX_BYTES):
         some = segments[groups[first] : groups[stop]]
         entered = np.repeat(np.arange(len(some)), some["copies"].to_numpy())
-        texts = Texts.of(some["text"].take(entered))
-        starts = runs(RunLengthIndex(texts).matching_statistics() >= length, texts.offsets)
-        repeated = cover(len(texts.data), starts.starts, starts.ends + length - 1)
-        spans.append(runs(repeated, texts.offsets).to_arrow(texts.offsets).filter(changes(entered)))
+        index, texts = RunLengthIndex(Texts.of(some["text"].take(entered))), Texts.of(some["text"])
+        long_matches = runs(index.matching_statistics(changes(entered)) >= length, texts.offsets)
+        repeated = cover(len(texts.data), long_matches.starts, long_matches.ends + length - 1)
+        spans.append(runs(repeated, texts.offsets).to_arrow(texts.offsets))
     return segments.append_column("spans", pa.concat_arrays(spans))
 
 
