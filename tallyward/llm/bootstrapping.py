@@ -49,7 +49,7 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, settings: BootstrapSettings) -
 
 
 def _vouched_for(graph: DataFrame, known: DataFrame, settings: BootstrapSettings) -> DataFrame:
-    # Decimals add up the same in any order, so a rerun puts a pattern on the same side of the limit.
+    # Decimals add up the same in any order, so a rerun trusts the same patterns.
     trust = F.sum(F.col("confidence").cast("decimal(10,9)")) / (F.count("*") + 1)
     patterns = (
         lookup_join(graph, known, ["instance"], ["pattern"])

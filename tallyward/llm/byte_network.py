@@ -1,8 +1,8 @@
 """A small convolutional network over the bytes of a text, in NumPy.
 
 A text is cut into overlapping chunks. Bytes are embedded, filters slide over each chunk, and each
-filter keeps its maximum. A hidden layer turns these into the chunk's evidence, and the mean over all
-chunks is the text's log odds. Memory does not grow with the length of a text.
+filter keeps its maximum. A hidden layer turns these into the chunk's evidence, and the mean over
+all chunks is the text's log odds. Memory does not grow with the length of a text.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def chunk_counts(texts: Texts) -> np.ndarray:
 
 
 def cut_chunks(texts: Texts, owners: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """Chunks as rows of symbols. The last one ends with its text, so only short texts are padded."""
+    """Chunks as rows of symbols. The last ends with its text, so only short texts are padded."""
     begins, ends = texts.offsets[owners], texts.offsets[owners + 1]
     starts = np.maximum(np.minimum(begins + STRIDE * numbers, ends - CHUNK), begins)
     places = starts[:, None] + np.arange(CHUNK)

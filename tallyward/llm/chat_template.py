@@ -1,7 +1,7 @@
 """Writing a conversation as one training text with a loss mask, and reading it back.
 
-A turn is ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a line break. Within roles
-and texts ``<|`` is escaped, so nothing that a participant writes can pass for a control string.
+A turn is ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a line break. Within
+roles and texts ``<|`` is escaped, so nothing that anyone writes can pass for a control string.
 """
 
 from __future__ import annotations

@@ -103,7 +103,8 @@ class _Sweep(NamedTuple):
 
     def root_probability(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
         seated = customers - self.settings.root_discount * np.minimum(tables, customers)
-        return (seated + self.new_root_table()) / (self.settings.root_strength + self.root_customers)
+        total = self.settings.root_strength + self.root_customers
+        return (seated + self.new_root_table()) / total
 
 
 def score_documents(

@@ -42,7 +42,7 @@ def build_postings(documents: DataFrame) -> DataFrame:
 def find_phrases(
     postings: DataFrame, documents: DataFrame, phrases: DataFrame, slop: int = 0, lists: int = 3
 ) -> DataFrame:
-    """Every place where a phrase occurs: ``document``, ``doc_id``, ``phrase``, ``start``, ``exact``.
+    """Every match of a phrase: ``document``, ``doc_id``, ``phrase``, ``start``, ``exact``.
 
     ``phrases`` has a unique number ``phrase`` and a non-empty array ``terms``. A match has each
     term at most ``slop`` words away from where the phrase would put it if it began at ``start``,

@@ -54,9 +54,10 @@ def train_classifier(
         .orderBy(drawn, "doc_id")
         .limit(settings.max_examples)
     )
+    spread = _spread_chunks(F.col("text"), settings.max_chunks).alias("chunks")
     examples = (
         texts.join(F.broadcast(sample), "doc_id")
-        .select("doc_id", "label", _spread_chunks(F.col("text"), settings.max_chunks).alias("chunks"))
+        .select("doc_id", "label", spread)
         # Ids may repeat, so the rows are bounded once more, and put in an order that reruns share.
         .orderBy(drawn, "doc_id", "chunks")
         .limit(settings.max_examples)

@@ -62,7 +62,7 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of good quality, by a network that saw four fifths of the labels."""
+    """Each document's probability of good quality, learned from four fifths of the labels."""
     documents, held_out = read_corpus_table(spark, data_dir), _fold() == 0
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     score = quality_score(F.col("text"), train_classifier(documents, labels, "quality"))

@@ -1,7 +1,7 @@
 """Choosing conversations from trees of replies, with DataFrame functions only.
 
-A message has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Paths are
-rows of ids until one is chosen, so texts are joined once and never copied from pass to pass.
+A message has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Paths
+are rows of ids until one is chosen, so texts are joined once and never copied from pass to pass.
 """
 
 from __future__ import annotations
@@ -28,9 +28,9 @@ def chain_turns(turns: DataFrame) -> DataFrame:
 def best_branches(messages: DataFrame, keep: int = 1) -> DataFrame:
     """The turns of the ``keep`` best root-to-leaf paths of each conversation.
 
-    Returns ``conv_id``, ``branch`` (the rank, from 1), ``branch_score``, ``turn`` (from 0), ``role``
-    and ``text``. A path scores the mean of its messages' non-null scores. Ties go to the longer
-    path, then to the smaller leaf id, and paths without any score come last.
+    Returns ``conv_id``, ``branch`` (the rank, from 1), ``branch_score``, ``turn`` (from 0),
+    ``role`` and ``text``. A path scores the mean of its messages' non-null scores. Ties go to the
+    longer path, then to the smaller leaf id, and paths without any score come last.
 
     A message whose parent is null or absent is a root. Of messages with the same id the one with
     the highest score counts. Messages without an id, and those in or below a cycle, are on no path.

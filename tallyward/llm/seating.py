@@ -21,8 +21,8 @@ _DEVIATIONS = 9
 class StirlingRatios:
     """log S(c, t + 1) / S(c, t) for 1 <= t < c.
 
-    Small ``c`` come from the recurrence. For the others the ratio is f(z) / t at the saddle point of
-    the generating function, with f(z) = (1 - (1 - z)^d) / d, which is right to about a percent.
+    Small ``c`` come from the recurrence. For the others the ratio is f(z) / t at the saddle point
+    of the generating function, with f(z) = (1 - (1 - z)^d) / d. Its error shrinks as 1 / t.
     """
 
     def __init__(self, discount: float):
@@ -37,7 +37,8 @@ class StirlingRatios:
         logits = np.linspace(-40, 600, 12_801)
         log_z, log_rest = -np.logaddexp(0, -logits), -np.logaddexp(0, logits)
         self._log_f = np.log(-np.expm1(discount * log_rest) / discount)
-        self._log_table_size = np.maximum.accumulate(log_z + (discount - 1) * log_rest - self._log_f)
+        log_sizes = log_z + (discount - 1) * log_rest - self._log_f
+        self._log_table_size = np.maximum.accumulate(log_sizes)
 
     def __call__(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
         ratios = self._exact[np.minimum(customers, _TABULATED), np.minimum(tables, _TABULATED)]

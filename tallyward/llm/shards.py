@@ -28,7 +28,9 @@ PARCELS = pa.schema(
 )
 
 
-def per_target(function: Callable, schema: pa.Schema, targets: int, *inputs: DataFrame) -> DataFrame:
+def per_target(
+    function: Callable, schema: pa.Schema, targets: int, *inputs: DataFrame
+) -> DataFrame:
     """Call ``function(target, *tables)`` with the rows that one or two inputs have for a target.
 
     It returns a table, or a mapping of names to arrays, which is converted to ``schema``. The

@@ -51,7 +51,8 @@ def test_awkward_rows(spark, rows):
 
 def test_a_large_group_of_near_copies_is_split_into_blocks(spark, no_broadcast):
     rows = [(seed, edited(prose(0, 150), seed, seed % 5)) for seed in range(300)]
-    result = similar_documents(documents(spark, rows), JaccardSettings(block_rows=40, shard_bytes=50_000))
+    settings = JaccardSettings(block_rows=40, shard_bytes=50_000)
+    result = similar_documents(documents(spark, rows), settings)
     assert bag(result) == brute_force(rows)
 
 

@@ -18,8 +18,8 @@ def tokens_of(text):
     return [*words_of(lower(text)), None]
 
 
-def assert_base_scores(result, rows, is_held_out):
-    counts = Counter(token for row in rows if not is_held_out(row[0]) for token in tokens_of(row[1]))
+def assert_base_scores(result, rows, held_out):
+    counts = Counter(token for row in rows if row[0] not in held_out for token in tokens_of(row[1]))
     total, expected = counts.total() + (len(counts) + 1) / 2, []
     for doc_id, text in rows:
         seen = [counts[token] for token in tokens_of(text)]
@@ -41,7 +41,7 @@ def log_stirling(customers, discount):
 def test_query_counts_exactly_and_beats_unigrams_on_held_out_text(spark, sample_dir):
     result = queries.language_model_scores(spark, sample_dir).collect()
     held_out = [row for row in result if row.held_out]
-    assert_base_scores(result, table_rows(sample_dir), {row.doc_id for row in held_out}.__contains__)
+    assert_base_scores(result, table_rows(sample_dir), {row.doc_id for row in held_out})
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
 
 
@@ -50,13 +50,14 @@ def test_query_counts_exactly_and_beats_unigrams_on_held_out_text(spark, sample_
 )
 def test_awkward_rows(spark, rows):
     result = score_documents(documents(spark, rows), F.col("doc_id").isin(1, 7, 17), SHORT_CHAIN)
-    assert_base_scores(result.collect(), rows, (1, 7, 17).__contains__)
+    assert_base_scores(result.collect(), rows, (1, 7, 17))
 
 
 def test_a_forced_seating_gives_the_textbook_probabilities(spark):
     settings = PitmanYorSettings(0.5, 1, 0.25, 2, burn_in=1, samples=2)
     source = documents(spark, [(1, "a b"), (2, "a new")])
-    scores = dict(score_documents(source, F.col("doc_id") == 2, settings)["doc_id", "score"].collect())
+    scored = score_documents(source, F.col("doc_id") == 2, settings)
+    scores = dict(scored.select("doc_id", "score").collect())
     unknown = (2 + 0.25 * 3) / 4 / (2 + 3)
     known = (1 - 0.25) / (2 + 3) + unknown
     seen_pair = (1 - 0.5 + (1 + 0.5) * known) / (1 + 1)
@@ -77,7 +78,8 @@ def test_the_probabilities_of_all_texts_sum_to_one(spark):
 def test_stirling_ratios_of_large_counts(discount):
     tables = np.arange(20, 1980)
     exact = np.diff(log_stirling(2000, discount))[tables - 1]
-    assert StirlingRatios(discount)(np.full(len(tables), 2000), tables) == pytest.approx(exact, abs=0.03)
+    ratios = StirlingRatios(discount)(np.full(len(tables), 2000), tables)
+    assert ratios == pytest.approx(exact, abs=0.03)
 
 
 @pytest.mark.parametrize(("customers", "weight"), [(2, 0.5), (30, 4.0), (3000, 200.0)])

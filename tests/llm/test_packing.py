@@ -77,7 +77,8 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark, confi
     with configured({"spark.sql.shuffle.partitions": 1}):
         rows = [(1, " a" * 4), (2, " a" * 3), (3, " a")]
         pieces = pack_documents(documents(spark, rows), queries.default_tokenizer(), capacity=8)
-        sequences = listed(assemble_sequences(pieces, 8, pad_id=9), "length", "piece_offsets", "ids")
+        assembled = assemble_sequences(pieces, 8, pad_id=9)
+        sequences = listed(assembled, "length", "piece_offsets", "ids")
     assert [(*row[:2], np.frombuffer(row[2], "<u4").tolist()) for row in sequences] == [
         (4, [0], [257, 257, 257, 0]),
         (7, [0, 5], [257, 257, 257, 257, 0, 257, 0, 9]),

@@ -85,7 +85,8 @@ def handles_in_context():
     texts = [f"Please write to person{number}@example.org" for number in range(200)]
     texts += [f"Please write to user_{number:03}" for number in range(12)]
     texts += [f"my login user_{number:03}" for number in range(12)]
-    texts += ["my login ZX-81-Q7", "built from ZX-81-Q7", "order number AB-12345", "write to people"]
+    texts += ["my login ZX-81-Q7", "built from ZX-81-Q7"]
+    texts += ["order number AB-12345", "write to people"]
     return list(enumerate(texts))
 
 

@@ -30,8 +30,8 @@ def test_held_out_accuracy(spark, sample_dir):
 
 def test_awkward_rows_and_labels(spark):
     source = documents(spark, awkward_rows())
-    given = labels(spark, [(1, 0), (7, 1), (7, 0), (10, 1), (14, 0), (15, None), (None, 1), (99, 1)])
-    network = train_classifier(source, given, settings=TrainingSettings(steps=20))
+    given = [(1, 0), (7, 1), (7, 0), (10, 1), (14, 0), (15, None), (None, 1), (99, 1)]
+    network = train_classifier(source, labels(spark, given), settings=TrainingSettings(steps=20))
     scores = source.select("doc_id", quality_score(F.col("text"), network)).collect()
     assert len(scores) == len(awkward_rows()) and all(0 <= score <= 1 for _, score in scores)
     assert dict(scores)[1] == pytest.approx(dict(scores)[2], abs=1e-6)

@@ -46,7 +46,8 @@ def test_awkward_rows(spark, rows):
 
 def test_the_length_is_exact_and_overlaps_count(spark):
     text = prose(0, 200).replace("é", "x")
-    rows = [(1, text[:400]), (2, f"A{text[:400]}B"), (3, text[:399]), (4, "y" * 401), (5, "z" * 400)]
+    rows = [(1, text[:400]), (2, f"A{text[:400]}B"), (3, text[:399])]
+    rows += [(4, "y" * 401), (5, "z" * 400)]
     assert listed(remove_repeated_strings(documents(spark, rows)), "doc_id", "removed") == [
         (1, [(0, 400)]),
         (2, [(1, 401)]),
@@ -60,5 +61,6 @@ def test_crowded_anchors_are_split_without_loss(spark, no_broadcast):
     choose, passage = random.Random(0), prose("passage", 5)
     flanks = ["".join(choose.choices("ab", k=choose.randrange(30))) for _ in range(201)]
     rows = [(place, flanks[place] + passage + flanks[place + 1]) for place in range(200)]
-    result = remove_repeated_strings(documents(spark, rows), 40, max_index_bytes=100, shard_bytes=9000)
+    source = documents(spark, rows)
+    result = remove_repeated_strings(source, length=40, max_index_bytes=100, shard_bytes=9000)
     assert digests(result) == brute_force(rows, 40)
