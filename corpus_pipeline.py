@@ -42,7 +42,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each piece of each document, their checksum and their place in a sequence."""
+    """Each piece of each document: its token ids, their checksum and its place in a sequence."""
     return pack_documents(docs, default_tokenizer()).withColumn("ids_crc32", F.crc32("ids"))
 
 
