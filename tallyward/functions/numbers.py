@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tallyward.functions.text import WHITE_SPACE, as_column
 from tallyward.schema import AMOUNT, MONEY
 
-# The exponent is held to four digits because rescaling a decimal takes time in proportion to it.
-_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?"
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _PADDED_NUMBER = rf"\A{WHITE_SPACE}*+({_NUMBER}){WHITE_SPACE}*+\z"
 # Nearly all numbers look like this, and can be cast without being extracted first.
 _BARE_NUMBER = r"\A-?\d++\.?\d*+\z"
+# Safely beyond what an amount can hold, at either end.
+_ROUNDS_TO_ZERO, _TOO_LARGE = 1e-5, 1e15
 
 
 def or_zero(number: Column | str) -> Column:
@@ -37,7 +38,14 @@ def parse_amount(text: Column | str) -> Column:
     """Read a number with a decimal point. Null if it is unreadable or too large."""
     text = as_column(text)
     extracted = F.get(F.regexp_extract_all(text, F.lit(_PADDED_NUMBER)), 0)
-    return F.when(text.rlike(_BARE_NUMBER), text).otherwise(extracted).try_cast(AMOUNT)
+    # Rescaling a decimal takes time in proportion to its exponent, so extremes are settled first.
+    magnitude = F.abs(extracted.try_cast("double"))
+    return (
+        F.when(text.isNull() | text.rlike(_BARE_NUMBER), text)
+        .when(magnitude < _ROUNDS_TO_ZERO, "0")
+        .when(magnitude < _TOO_LARGE, extracted)
+        .try_cast(AMOUNT)
+    )
 
 
 def parse_comma_amount(text: Column | str) -> Column:
