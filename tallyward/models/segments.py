@@ -25,6 +25,7 @@ from tallyward.workspace import materialize, run_together
 _HELD_OUT_ENDINGS = ("0", "5")
 # A trait counts as if it had also been seen this often with no preference for any segment.
 _NEUTRAL_SIGHTINGS = 20
+MOST_SEGMENTS = 200
 
 _CUSTOMER = ("cliente_id", "role", "known_segment")
 _TRAIT = ("aspect", "value")
@@ -89,7 +90,8 @@ def predict_segments(visits: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each billed customer's most likely segment, learned from a cleaned dimension.
 
     ``role`` tells whether the customer's ``known_segment`` was used for training, held out as a
-    test, or absent. The prediction and its ``confidence`` are null only if none was used.
+    test, or absent. The prediction and its ``confidence`` are null only if none was used. The
+    model has a score for each segment, so a dimension with over ``MOST_SEGMENTS`` is refused.
     """
     billed = visits.withColumn("cliente_id", trimmed("cliente_id")).where("cliente_id != ''")
     customers = _customers(billed, dimension)
@@ -98,8 +100,10 @@ def predict_segments(visits: DataFrame, dimension: DataFrame) -> DataFrame:
     correlations, sizes = run_together(
         visits.sparkSession,
         lambda: _correlations(traits),
-        lambda: dict(sorted(labelled.agg(F.count_distinct("cliente_id")).collect())),
+        lambda: dict(sorted(labelled.agg(F.count_distinct("cliente_id")).take(MOST_SEGMENTS + 1))),
     )
+    if len(sizes) > MOST_SEGMENTS:
+        raise ValueError(f"over {MOST_SEGMENTS} segments: the column holds no plan tiers")
     if not sizes:
         unknown = ["string(NULL) AS predicted_segment", "double(NULL) AS confidence"]
         return customers.selectExpr(*_CUSTOMER, *unknown)

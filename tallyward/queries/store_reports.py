@@ -73,8 +73,7 @@ def _last_year(section: str, spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last year's rows, revenue, and first and last service date."""
-    summary = _last_year("summary", spark, data_dir)
-    return summary.select("linhas", "receita", "min_data", "max_data")
+    return kpis.kpi_summary(_stored(spark, data_dir), *LAST_YEAR)
 
 
 KPI_SUMMARY_SQL = f"""
