@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallyward.schema import VISIT_KEY
 
@@ -34,5 +35,10 @@ def keep_last(
     if only is not None:
         rows = rows.withColumn("kept", only.eqNullSafe(True))
         key = ["kept", *(F.when(F.col("kept"), F.col(part)).alias(part) for part in VISIT_KEY)]
-    latest = [F.max_by(name, order).alias(name) for name in values]
-    return rows.groupBy(*within, *key).agg(F.count("*").alias("versions"), *latest, *also)
+    values, visits = list(values), rows.groupBy(*within, *key)
+    versions = F.count("*").alias("versions")
+    # Numbers alone fit a hash aggregate. Else one struct keeps a single copy of the order per row.
+    if all(isinstance(field.dataType, NumericType) for field in rows.select(order, *values).schema):
+        return visits.agg(versions, *(F.max_by(name, order).alias(name) for name in values), *also)
+    reduced = visits.agg(versions, F.max_by(F.struct(*values), order).alias("_last"), *also)
+    return reduced.select(*("_last.*" if name == "_last" else name for name in reduced.columns))

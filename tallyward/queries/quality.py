@@ -60,9 +60,10 @@ LEFT JOIN per_key USING (file_path) GROUP BY file_path, linhas_lidas"""
 
 def row_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every imported row. The dropped ones are written to a quarantine table."""
-    rows = feed_quality.row_dispositions(read_feed(spark, data_dir), FILTERS)
-    new_reports(spark).publish("quarantine", rows.where("disposition != 'kept'"))
-    return rows.select("seq", "disposition", "kept_seq")
+    dispositions = feed_quality.row_dispositions(read_feed(spark, data_dir), FILTERS)
+    dropped = feed_quality.dropped_rows(read_table(spark, data_dir, "feed_rows"), dispositions)
+    new_reports(spark).publish("quarantine", dropped)
+    return dispositions
 
 
 ROW_DISPOSITION_SQL = f"""

@@ -110,17 +110,16 @@ def loader_dry_run(feed: DataFrame) -> DataFrame:
 
 
 def row_dispositions(feed: DataFrame, filters: Filters) -> DataFrame:
-    """Every raw row with its ``disposition``, and the ``kept_seq`` of its visit if it got that far.
+    """Each ``seq`` with its ``disposition``, and the ``kept_seq`` of its visit if it got that far.
 
-    Only visits that were sent more than once are joined back to their rows.
+    Only keys are staged, and only visits that were sent more than once are joined back to them.
+    The result is a written table.
     """
     excluded = F.when(F.col("data_atend").isNull(), "invalid_date")
     for reason, test in filters.tests().items():
         excluded = excluded.when(~test.eqNullSafe(True), reason)
-    typed = type_fields(feed.withColumn("raw", F.struct(*feed.columns)))
-    screened = materialize(
-        typed.select("raw", "seq", *VISIT_KEY, excluded.alias("reason")), "screened"
-    )
+    keys = type_fields(feed).select("seq", *VISIT_KEY, excluded.alias("reason"))
+    screened = materialize(keys, "screened")
     candidates = screened.where("reason IS NULL")
     resent = materialize(
         candidates.groupBy(*VISIT_KEY)
@@ -129,12 +128,17 @@ def row_dispositions(feed: DataFrame, filters: Filters) -> DataFrame:
         "resent",
     )
     settled = lookup_join(candidates, resent, VISIT_KEY, ["seq"]).selectExpr(
-        "raw.*",
+        "seq",
         "if(seq < last_seq, 'superseded', 'kept') AS disposition",
         "coalesce(last_seq, seq) AS kept_seq",
     )
-    dropped = screened.where("reason IS NOT NULL").selectExpr("raw.*", "reason AS disposition")
-    return settled.unionByName(dropped, allowMissingColumns=True)
+    dropped = screened.where("reason IS NOT NULL").selectExpr("seq", "reason AS disposition")
+    return materialize(settled.unionByName(dropped, allowMissingColumns=True), "dispositions")
+
+
+def dropped_rows(feed: DataFrame, dispositions: DataFrame) -> DataFrame:
+    """The raw rows that were not kept, with their ``disposition`` and ``kept_seq``."""
+    return feed.join(dispositions.where("disposition != 'kept'"), "seq")
 
 
 def profile_disagreements(feed: DataFrame) -> DataFrame:
