@@ -20,6 +20,10 @@ class Folder:
         """The absolute, percent-encoded address, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def absolute_path(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -29,10 +33,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern, if any does."""
-        matches = self._fs.globStatus(self._new_path(self._path, pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def bytes_in(self, name: str) -> int:
+        """The total length of a file, or of all files below a folder."""
+        return self._fs.getContentSummary(self._new_path(self._path, name)).getLength()
 
     def size_of(self, name: str) -> int | None:
         """A file's length in bytes; None if there is no such file."""
@@ -59,16 +62,25 @@ class Folder:
             raise FileExistsError(target.toString())
 
 
-class TemporaryFolder(Folder):
+class NewFolder(Folder):
     """A new, uniquely named folder inside ``parent``: the only kind this library removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/tallyward-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         super().__init__(spark, self.path)
-        self._fs.mkdirs(self._path)
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
+    def remove(self, part: str = ".") -> None:
+        """Remove the folder, or one file or folder that was written into it."""
+        self._fs.delete(self._new_path(self._path, part), True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder for scratch data, which exists from the start."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "tallyward-")
+        self._fs.mkdirs(self._path)
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)

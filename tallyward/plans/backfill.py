@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from tallyward.functions.dates import month_partition
 from tallyward.operators.cleaning import repair_amounts, type_fields
 from tallyward.operators.dedup import keep_last
-from tallyward.operators.merge import without_keys
 from tallyward.schema import DETAIL_COLUMNS, VISIT_KEY
 from tallyward.sources.tables import local_table
-from tallyward.storage.versioned import VersionedTable
-from tallyward.workspace import run_together
+from tallyward.storage.upsert import Upsert
+from tallyward.storage.versioned import ROWS_PER_FILE, VersionedTable
+from tallyward.workspace import scratch_scope
 
 JOURNAL_SCHEMA = (
     "quarter_start date, linhas_lidas bigint, inserted_keys bigint, updated_keys bigint, "
@@ -29,12 +29,17 @@ JOURNAL_SCHEMA = (
 
 
 class Backfill:
-    """The state of a backfill, all of it in three tables under ``path``."""
+    """The state of a backfill, all of it in three tables under ``path``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``rows_per_file`` is the unit in which overwritten visits are rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE):
         self.spark = spark
         self.runs = VersionedTable(spark, f"{path}/runs", month_of="quarter_start")
-        self.visits = VersionedTable(spark, f"{path}/visits", month_of="data_atend")
+        self.visits = VersionedTable(
+            spark, f"{path}/visits", month_of="data_atend", rows_per_file=rows_per_file
+        )
         self.journal = VersionedTable(spark, f"{path}/journal")
 
     def run(self, feed: DataFrame) -> DataFrame:
@@ -94,12 +99,8 @@ class Backfill:
     def _load(self, quarter: str, rows_read: int, keys: int, months: list[str]) -> None:
         """Upsert one quarter into the months it touches, and commit its figures with the rows."""
         incoming = self.runs.read([quarter[:7]]).where("kept").select(*DETAIL_COLUMNS)
-        held = self.visits.read(months) if self.visits.exists else incoming.limit(0)
-        written, inserted = run_together(
-            self.spark,
-            lambda: self.visits.stage(without_keys(held, incoming).unionByName(incoming)),
-            without_keys(incoming, held).count,
-        )
-        table_rows = self.visits.properties.get("table_rows", 0) + inserted
-        figures = [rows_read, inserted, keys - inserted, table_rows]
-        self.visits.replace_months(written, quarter=quarter, figures=figures, table_rows=table_rows)
+        with scratch_scope(self.spark):
+            upsert = Upsert(self.visits, incoming, months)
+            table_rows = self.visits.properties.get("table_rows", 0) + upsert.inserted
+            figures = [rows_read, upsert.inserted, keys - upsert.inserted, table_rows]
+            upsert.commit(quarter=quarter, figures=figures, table_rows=table_rows)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from tallyward.reports.kpis import create_monthly_revenue_view
 from tallyward.schema import VISIT_SCHEMA
 from tallyward.storage.load_log import LoadLog
 from tallyward.storage.visit_store import VisitStore
+from tallyward.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,8 @@ class MigrationReport:
     added_load_date: bool
     created_load_log: bool
     repeated_keys: int
+    # Those keys, each with its ``count``.
+    repeats: DataFrame | None = field(default=None, compare=False)
 
 
 def create_table(store: VisitStore, seed: DataFrame) -> DataFrame:
@@ -43,12 +46,14 @@ def migrate(store: VisitStore, load_log: LoadLog, clock: datetime) -> MigrationR
     No stored row is rewritten. Repeated visit keys are reported and not repaired, since only the
     table's owner can tell which of the rows is right.
     """
+    repeats = materialize(repeated_keys(store.read()), "repeated-keys")
     report = MigrationReport(
         added_load_date=store.add_load_date(clock),
         created_load_log=load_log.create_if_absent(),
-        repeated_keys=repeated_keys(store.read()).count(),
+        repeated_keys=repeats.count(),
+        repeats=repeats,
     )
     if report.repeated_keys:
-        log.error("%d visit keys are stored more than once", report.repeated_keys)
+        log.error("%d visit keys are repeated, such as %s", report.repeated_keys, repeats.take(5))
     store.follow(create_monthly_revenue_view)
     return report

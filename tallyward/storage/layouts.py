@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import month_partition, month_start
+from tallyward.schema import VISIT_KEY
 
 MONTH = "month"
 Layout = Callable[[DataFrame], DataFrame]
@@ -52,7 +53,8 @@ def even_shares(like: DataFrame) -> Layout:
         for (month, size), start in zip(sizes.items(), starts)
     )
     span = F.try_element_at(F.expr(f"map({spans})"), MONTH)
-    position = span["start"] + F.pmod(F.xxhash64("id"), span["size"])
+    identity = ["id"] if "id" in like.columns else VISIT_KEY
+    position = span["start"] + F.pmod(F.xxhash64(*identity), span["size"])
     return lambda rows: rows.repartitionById(tasks, (position / total * tasks).cast("int"))
 
 

@@ -7,26 +7,34 @@ up the table::
     data/<write>/month=2025-01/part-*.parquet
     versions/0000000007.json
 
-Until its pointer appears, a write is invisible. Nothing is ever overwritten or deleted.
+Until its pointer appears, a write is invisible. Nothing is ever overwritten. Where an upsert has
+replaced some files of a folder, the pointer names the remaining files instead of the folder.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyward.filesystem import Folder
+from tallyward.filesystem import Folder, NewFolder
 from tallyward.functions.dates import month_partition
 from tallyward.storage.formats import PARQUET, FileFormat
 from tallyward.storage.layouts import MONTH, Layout, rebalanced
 
+# The column in which ``scan`` can tell each row's file, relative to the table's data.
+FILE = "_file"
+ROWS_PER_FILE = 1_000_000
+# How many writes a month may consist of before ``merge_small_writes`` merges some.
+MOST_WRITES = 8
+
 _UNPARTITIONED = ""
 
 
@@ -38,13 +46,23 @@ class Contents:
     folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
     reading: Mapping[str, Any] = field(default_factory=dict)
 
+    def entries(self, months: Collection[str] | None = None) -> list[str]:
+        """The folders and single files of all months or of some."""
+        return [
+            entry
+            for month, entries in self.folders.items()
+            if months is None or month in months
+            for entry in entries
+        ]
+
 
 class VersionedTable:
     """A table as of the moment it was opened, plus the changes made through this object.
 
-    With ``month_of``, rows are partitioned by the month of that date column. ``properties`` are
-    small values committed together with the rows, such as the last id given out. There is one
-    writer at a time: a commit raises ``FileExistsError`` if it finds that another came first.
+    With ``month_of``, rows are partitioned by the month of that date column, in files of at most
+    ``rows_per_file`` rows. ``properties`` are small values committed together with the rows, such
+    as the last id given out. There is one writer at a time: a commit raises ``FileExistsError`` if
+    it finds that another came first.
     """
 
     def __init__(
@@ -53,19 +71,21 @@ class VersionedTable:
         path: str,
         month_of: str | None = None,
         file_format: FileFormat = PARQUET,
+        rows_per_file: int = ROWS_PER_FILE,
     ):
         self.spark = spark
         self.path = path
         self.month_of = month_of
         self.file_format = file_format
-        self.version = 0
+        self.rows_per_file = rows_per_file
         self.contents = Contents()
         self.properties: dict[str, Any] = {}
         self.after_commit: list[Callable[[], None]] = []
         self._pointers = Folder(spark, f"{path}/versions")
-        if latest := self._pointers.last_name("*.json"):
-            pointer = json.loads(self._pointers.read_text(latest))
-            self.version = int(latest.removesuffix(".json"))
+        self._own_writes: dict[str, NewFolder] = {}
+        self.version = self._latest_version()
+        if self.exists:
+            pointer = json.loads(self._pointers.read_text(_pointer_name(self.version)))
             self.contents = Contents(**pointer["contents"])
             self.properties = pointer["properties"]
 
@@ -88,42 +108,45 @@ class VersionedTable:
             raise FileNotFoundError(f"no table at {self.path}")
         return self.scan(self.contents, months)
 
-    def scan(self, contents: Contents, months: Collection[str] | None = None) -> DataFrame:
+    def scan(
+        self, contents: Contents, months: Collection[str] | None = None, with_file: bool = False
+    ) -> DataFrame:
         """Read any contents of this table, committed or only staged."""
         schema = StructType.fromJson(contents.schema)
-        paths = self._paths(contents, months)
-        if not paths:
+        if paths := self._paths(contents, months):
+            rows = self.spark.read.load(paths, schema=schema, **contents.reading)
+            file = F.substring_index("_metadata.file_path", "/", -3 if self.month_of else -2)
+        else:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.load(paths, schema=schema, **contents.reading)
+            rows, file = self.spark.range(0).select(*nulls).limit(0), F.lit(None).cast("string")
+        return rows.withColumn(FILE, file) if with_file else rows
 
     def stage(self, rows: DataFrame, layout: Layout = rebalanced) -> Contents:
         """Write rows without making them visible. ``layout`` applies to tables by month."""
-        name = uuid.uuid4().hex
-        path = f"{self.path}/data/{name}"
+        write = NewFolder(self.spark, f"{self.path}/data")
+        self._own_writes[write.name] = write
         writer = rows.write
         if self.month_of:
-            by_month = rows.withColumn(MONTH, month_partition(self.month_of))
-            writer = layout(by_month).write.partitionBy(MONTH)
-        writer.save(path, self.file_format.name, **self.file_format.write_options)
+            by_month = layout(rows.withColumn(MONTH, month_partition(self.month_of)))
+            writer = by_month.write.partitionBy(MONTH).options(maxRecordsPerFile=self.rows_per_file)
+        writer.save(write.path, self.file_format.name, **self.file_format.write_options)
         reading = {"format": self.file_format.name, **self.file_format.read_options}
-        return Contents(rows.schema.jsonValue(), self._folders_of(name), reading)
+        return Contents(rows.schema.jsonValue(), self._folders_of(write), reading)
 
     def replace(self, rows: DataFrame | Contents, **properties: Any) -> None:
         """Make ``rows`` the whole table."""
-        self.append(rows, self.months, **properties)
+        self.append(rows, self.contents.entries(), **properties)
 
     def replace_months(self, rows: DataFrame | Contents, **properties: Any) -> None:
         """Replace the months that occur in ``rows``. The files of all others stay as they are."""
         new = self._staged(rows)
-        self.append(new, new.folders, **properties)
+        self.append(new, self.contents.entries(new.folders), **properties)
 
     def append(
-        self, rows: DataFrame | Contents, replacing: Collection[str] = (), **properties: Any
+        self, rows: DataFrame | Contents, without: Collection[str] = (), **properties: Any
     ) -> None:
-        """Add rows without rewriting any. The earlier rows of the months ``replacing`` go out."""
-        new, old = self._staged(rows), self.contents.folders
-        kept = {month: old[month] for month in old if month not in replacing}
+        """Add rows without rewriting any. The folders or files ``without`` go out of the table."""
+        new, kept = self._staged(rows), self._all_but(set(without))
         grown = {month: [*kept.get(month, ()), *added] for month, added in new.folders.items()}
         self._commit(Contents(new.schema, kept | grown, new.reading), properties)
 
@@ -139,28 +162,106 @@ class VersionedTable:
         """
         self.replace_months(self.read(months))
 
+    def merge_small_writes(
+        self,
+        layout: Layout = rebalanced,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
+        most: int = MOST_WRITES,
+    ) -> None:
+        """Keep each month to ``most`` writes, for jobs that append again and again.
+
+        Only the smallest writes are merged, and a larger one only once they have reached its size,
+        so a row is rewritten a few times in all. ``fold`` may reduce the rows that are merged.
+        """
+        small = {
+            month: chosen
+            for month, entries in self.contents.folders.items()
+            if (chosen := self._smallest_writes(entries, most))
+        }
+        if small:
+            merged = replace(self.contents, folders=small)
+            rows = fold(self.scan(merged)) if fold else self.scan(merged)
+            self.append(self.stage(rows, layout), merged.entries())
+
     def unused_folders(self) -> list[str]:
-        """Written folders that this version does not use, for a retention policy to act on."""
-        written = (
-            f"{self.path}/data/{folder}"
-            for write in Folder(self.spark, f"{self.path}/data").names()
-            for (folder,) in self._folders_of(write).values() or [[write]]
-        )
-        return sorted(set(written).difference(self.folders))
-
-    def _folders_of(self, write: str) -> dict[str, list[str]]:
+        """The written folders and files that this version does not use."""
+        writes = Folder(self.spark, f"{self.path}/data").names()
+        return [f"{self.path}/data/{entry}" for entry in self._unused(writes)]
+
+    def free_space(self) -> None:
+        """Delete what this object wrote and this version does not use.
+
+        Readers of older versions lose their files, so this is a step of its own. What other runs
+        wrote is never deleted; ``unused_folders`` lists it for a retention policy.
+        """
+        if self._latest_version() != self.version:
+            raise FileExistsError(f"another writer has changed {self.path}")
+        for entry in list(self._unused(self._own_writes)):
+            name, _, part = entry.partition("/")
+            if part:
+                self._own_writes[name].remove(part)
+            else:
+                self._own_writes.pop(name).remove()
+
+    def _latest_version(self) -> int:
+        """Versions are consecutive, so a few probes find the last without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return self._pointers.size_of(_pointer_name(version)) is None
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def _children(self, entry: str) -> list[str]:
+        names = Folder(self.spark, f"{self.path}/data/{entry}").names()
+        return [f"{entry}/{name}" for name in names if not name.startswith(("_", "."))]
+
+    def _all_but(self, leaving: set[str]) -> dict[str, list[str]]:
+        """Each month's entries. A folder that loses some of its files gives way to the others."""
+        opened, kept = {entry.rpartition("/")[0] for entry in leaving}, defaultdict(list)
+        for month, entries in self.contents.folders.items():
+            for entry in entries:
+                for part in self._children(entry) if entry in opened else [entry]:
+                    if part not in leaving:
+                        kept[month].append(part)
+        return dict(kept)
+
+    def _unused(self, writes: Collection[str]) -> Iterator[str]:
+        used = set(self.contents.entries())
+        partly_used = {entry.rsplit("/", steps)[0] for entry in used for steps in (1, 2)}
+        pending = sorted(writes, reverse=True)
+        while pending:
+            if (entry := pending.pop()) in used:
+                continue
+            if entry in partly_used:
+                pending.extend(self._children(entry))
+            else:
+                yield entry
+
+    def _smallest_writes(self, entries: Sequence[str], most: int) -> list[str]:
+        writes = defaultdict(list)
+        for entry in entries:
+            writes[entry.partition("/")[0]].append(entry)
+        if len(writes) <= most:
+            return []
+        data, chosen, total = Folder(self.spark, f"{self.path}/data"), [], 0
+        by_size = sorted((sum(map(data.bytes_in, parts)), parts) for parts in writes.values())
+        for taken, (size, parts) in enumerate(by_size):
+            if taken > len(writes) - most and size > total:
+                break
+            chosen, total = chosen + parts, total + size
+        return chosen
+
+    def _folders_of(self, write: NewFolder) -> dict[str, list[str]]:
         if not self.month_of:
-            return {_UNPARTITIONED: [write]}
-        names = Folder(self.spark, f"{self.path}/data/{write}").names()
-        return {name.partition("=")[2]: [f"{write}/{name}"] for name in names if "=" in name}
+            return {_UNPARTITIONED: [write.name]}
+        months = (name for name in write.names() if "=" in name)
+        return {name.partition("=")[2]: [f"{write.name}/{name}"] for name in months}
 
     def _paths(self, contents: Contents, months: Collection[str] | None = None) -> list[str]:
-        return [
-            f"{self.path}/data/{folder}"
-            for month, folders in contents.folders.items()
-            if months is None or month in months
-            for folder in folders
-        ]
+        return [f"{self.path}/data/{entry}" for entry in contents.entries(months)]
 
     def _staged(self, rows: DataFrame | Contents) -> Contents:
         return rows if isinstance(rows, Contents) else self.stage(rows)
@@ -168,7 +269,11 @@ class VersionedTable:
     def _commit(self, contents: Contents, changed: Mapping[str, Any]) -> None:
         properties = {**self.properties, **changed}
         pointer = json.dumps({"contents": asdict(contents), "properties": properties})
-        self._pointers.create_text(f"{self.version + 1:010d}.json", pointer)
+        self._pointers.create_text(_pointer_name(self.version + 1), pointer)
         self.version, self.contents, self.properties = self.version + 1, contents, properties
         for follower in self.after_commit:
             follower()
+
+
+def _pointer_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -1,7 +1,7 @@
 """The stored visits: one row per visit key, partitioned by service month.
 
 The visit key contains the date, so a row never changes month. A load reads only the months that it
-touches and rewrites only those in which it overwrites a row. Every load is validated first and
+touches and rewrites only the files in which it overwrites a row. Every load is validated first and
 becomes visible in one step.
 """
 
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tallyward.functions.dates import UNDATED, moment, month_partition
+from tallyward.functions.dates import UNDATED, moment
 from tallyward.operators.filters import Filters
-from tallyward.operators.merge import assign_ids, match_changes, net_changes
+from tallyward.operators.merge import assign_ids, net_changes
 from tallyward.operators.validation import (
     Verdict,
     accepted_rows,
@@ -28,20 +28,26 @@ from tallyward.operators.validation import (
     report_rejections,
     touched_months,
 )
-from tallyward.schema import STORED_SCHEMA
+from tallyward.schema import STORED_SCHEMA, VISIT_COLUMNS
 from tallyward.settings import LoadMode
 from tallyward.sources.tables import local_table
 from tallyward.storage import layouts
-from tallyward.storage.versioned import VersionedTable
-from tallyward.workspace import alongside, materialize, scratch_scope
+from tallyward.storage.sql_views import checked_name, point_views_at
+from tallyward.storage.upsert import Upsert
+from tallyward.storage.versioned import ROWS_PER_FILE, VersionedTable
+from tallyward.workspace import alongside, scratch_scope
 
 
 class VisitStore:
-    """The table at ``path``. It reads as empty until something has been loaded."""
+    """The table at ``path``. It reads as empty until something has been loaded.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``rows_per_file`` is the unit of rewriting: one correction costs at most that many rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE):
         self.spark = spark
-        self.table = VersionedTable(spark, path, month_of="data_atend")
+        self.table = VersionedTable(spark, path, "data_atend", rows_per_file=rows_per_file)
+        self.table.after_commit.append(self._update_views)
 
     @property
     def last_id(self) -> int:
@@ -69,12 +75,26 @@ class VisitStore:
         self.table.after_commit.append(lambda: reader(self.read()))
         reader(self.read())
 
+    def serve(self, name: str) -> None:
+        """Offer the visits to all SQL sessions as the views ``name`` and ``name_monthly_revenue``.
+
+        The name is kept with the table, so every later change updates the views, whichever job
+        makes it. They outlive the application if its catalog does.
+        """
+        self.table.extend_schema(self.read(months=()).schema, served_as=checked_name(name))
+
     def adopt(self, visits: DataFrame, clustered: bool = False) -> None:
         """Replace the table by rows that already have their ids, exactly as they are."""
         with alongside(self.spark, visits.agg(F.max("id")).first) as highest:
             layout = layouts.clustered if clustered else layouts.even_shares(visits)
             written = self.table.stage(visits, layout)
-        self.table.replace(written, last_id=highest.result()[0] or 0, backfilled_load_date=None)
+        last_id = highest.result()[0] or 0
+        self.table.replace(written, last_id=last_id, backfilled_load_date=None, clustered=clustered)
+
+    def rewrite(self, visits: DataFrame) -> None:
+        """Replace the table by an edited form of its rows. No id that was given out is reused."""
+        layout = self._clustering or layouts.even_shares(visits)
+        self.table.replace(self.table.stage(visits, layout))
 
     def add_column(self, name: str, data_type: str, **properties) -> bool:
         """Add a column if the table lacks it, without rewriting a row. Tells whether it did."""
@@ -89,8 +109,16 @@ class VisitStore:
         return self.add_column("load_date", "timestamp_ntz", backfilled_load_date=clock.isoformat())
 
     def cluster(self, months: Collection[str] | None = None) -> None:
-        """Rewrite months so that a lookup by insurer or by procedure skips most of their files."""
-        self.table.replace_months(self.table.stage(self.read(months), layouts.clustered))
+        """Rewrite months so that a lookup by insurer or by procedure skips most of their files.
+
+        From then on every load lays out what it writes in the same way.
+        """
+        written = self.table.stage(self.read(months), layouts.clustered)
+        self.table.replace_months(written, clustered=True)
+
+    def merge_small_writes(self) -> None:
+        """``VersionedTable.merge_small_writes`` in the table's layout."""
+        self.table.merge_small_writes(self._clustering or layouts.rebalanced)
 
     def load(self, visits: DataFrame, mode: LoadMode, clock: datetime) -> Verdict:
         """Load one batch, all or nothing. An empty batch changes nothing in any mode."""
@@ -119,7 +147,8 @@ class VisitStore:
         """Write the accepted batches.
 
         The table ends as if they had been loaded one by one, but they are folded into one write,
-        so a month is rewritten once however many batches touch it.
+        so a file is rewritten once however many batches touch it. Only the visit columns of a batch
+        count: ids and load dates are the store's own.
         """
         mode = LoadMode(mode)
         accepted = [verdict for verdict in verdicts if verdict.accepted]
@@ -127,19 +156,20 @@ class VisitStore:
             accepted = accepted[-1:]
         if not accepted:
             return
-        changes = accepted_rows(staged, accepted)
+        changes = accepted_rows(staged, accepted).select("batch_id", *VISIT_COLUMNS)
         if mode is LoadMode.MERGE and len(accepted) > 1:
             changes = net_changes(changes)
         changes = changes.withColumnRenamed("batch_id", "first_batch")
         changes = changes.withColumn("load_date", moment(clock))
+        layout = self._clustering or layouts.unshuffled
         if mode is LoadMode.MERGE:
             self.upsert(changes, touched_months(accepted))
         elif mode is LoadMode.APPEND:
             rows, last_id = self._new_rows(changes, self.last_id)
-            self.table.append(self.table.stage(rows, layouts.unshuffled), last_id=last_id)
+            self.table.append(self.table.stage(rows, layout), last_id=last_id)
         else:
             rows, last_id = self._new_rows(changes, 0)
-            self.table.replace(self.table.stage(rows, layouts.unshuffled), last_id=last_id)
+            self.table.replace(self.table.stage(rows, layout), last_id=last_id)
 
     def upsert(
         self, changes: DataFrame, months: Collection[str], version: str | None = None, **properties
@@ -148,20 +178,20 @@ class VisitStore:
 
         With ``version``, a row overwrites only one that has a smaller value in that column.
         """
-        matched = materialize(match_changes(changes, self.read(months), version), "matched")
-        updates, new = matched.where("id IS NOT NULL"), matched.where("id IS NULL")
-        with alongside(self.spark, lambda: self._new_rows(new, self.last_id)) as numbering:
-            by_month = matched.groupBy(month_partition("data_atend"))
-            update_counts = dict(by_month.agg(F.count("id")).collect())
-            if strays := update_counts.keys() - set(months):
-                raise ValueError(f"the changes also touch the months {sorted(strays)}")
-            rewritten = [month for month, count in update_counts.items() if count]
-            stored = self.read(rewritten)
-            layout = layouts.even_shares(stored.unionByName(new, allowMissingColumns=True))
-        inserts, last_id = numbering.result()
-        untouched = stored.join(updates.select("id"), "id", "left_anti")
-        rows = untouched.unionByName(updates.select(*stored.columns)).unionByName(inserts)
-        self.table.append(self.table.stage(rows, layout), rewritten, last_id=last_id, **properties)
+        schema = self.read(months=()).schema
+        upsert = Upsert(self.table, changes.drop("id"), months, version, schema)
+        inserts, last_id = upsert.inserts, self.last_id
+        if upsert.inserted:
+            inserts, last_id = self._new_rows(inserts, last_id)
+        upsert.commit(inserts, self._clustering, last_id=last_id, **properties)
+
+    @property
+    def _clustering(self) -> layouts.Layout | None:
+        return layouts.clustered if self.table.properties.get("clustered") else None
+
+    def _update_views(self) -> None:
+        if name := self.table.properties.get("served_as"):
+            point_views_at(self.table, name)
 
     def _new_rows(self, visits: DataFrame, after: int) -> tuple[DataFrame, int]:
         """The visits with ids and in the table's columns, and the last id given out."""

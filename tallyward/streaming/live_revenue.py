@@ -1,9 +1,10 @@
 """Live revenue totals in which a correction replaces what it corrects, however late it comes.
 
 Spark cannot chain "last version per visit" and "sum per month" in one stream, since the second
-would have to take back what the first emitted. So the versions seen so far are kept in an
-append-only ledger table. A batch looks up only its own visits there, in their months, and turns
-into signed adjustments of a small table of totals. It writes in proportion to its own size.
+would have to take back what the first emitted. So the versions seen so far are kept in a ledger
+table. A batch looks up only its own visits there, by month and key bucket, and turns into signed
+adjustments of a small table of totals. It appends its own versions, and as such writes pile up
+they are folded to one version per visit, so the ledger grows with the visits and not the batches.
 """
 
 from __future__ import annotations
@@ -22,11 +23,13 @@ from tallyward.operators.joins import join_on
 from tallyward.operators.ranking import top_by_revenue
 from tallyward.reports.rankings import RANKING_LENGTH
 from tallyward.schema import AMOUNT_SUM, VISIT_KEY
+from tallyward.storage.layouts import MONTH
 from tallyward.storage.report_folder import ReportFolder
 from tallyward.storage.versioned import VersionedTable
 from tallyward.streaming.runner import MicroBatch, for_each_batch
 
 _VERSION = ("seq", "operadora", "receita")
+_BUCKETS = 1024
 
 
 class RevenueLedger:
@@ -44,15 +47,33 @@ class RevenueLedger:
         """
         if not batch.is_new_to(self.versions):
             return
-        staged = self.versions.stage(keep_last(batch.rows, "seq", _VERSION))
+        staged = self.versions.stage(_last_versions(batch.rows), _by_bucket)
         if batch.is_new_to(self.totals):
             arrived = self.versions.scan(staged)
             known = self.versions.read(staged.folders) if self.versions.exists else arrived.limit(0)
-            entries = _adjustments(arrived, known)
+            entries = _adjustments(arrived, _in_buckets_of(known, arrived))
             if self.totals.exists:
                 entries = entries.unionByName(self.totals.read())
             self.totals.replace(_summed(entries, "mes", "operadora"), **batch.mark)
-        batch.append_once(self.versions, staged)
+        self.versions.append(staged, **batch.mark)
+        self.versions.merge_small_writes(_by_bucket, _last_versions)
+        for table in (self.versions, self.totals):
+            table.free_space()
+
+
+def _last_versions(rows: DataFrame) -> DataFrame:
+    bucket = F.pmod(F.xxhash64(*VISIT_KEY), F.lit(_BUCKETS)).cast("int")
+    return keep_last(rows, "seq", _VERSION).withColumn("bucket", bucket)
+
+
+def _by_bucket(versions: DataFrame) -> DataFrame:
+    """Sorted so that Parquet's statistics let a lookup skip the pages of other buckets."""
+    return versions.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "bucket")
+
+
+def _in_buckets_of(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    buckets = arrived.agg(F.collect_set("bucket")).first()[0]
+    return known if len(buckets) == _BUCKETS else known.where(F.col("bucket").isin(buckets))
 
 
 def _adjustments(arrived: DataFrame, known: DataFrame) -> DataFrame:

@@ -47,9 +47,13 @@ class MicroBatch:
         return table.properties.get(self.stream_id, -1) < self.number
 
     def append_once(self, table: VersionedTable, rows: DataFrame | Contents) -> None:
-        """Append rows, or staged contents, unless an earlier attempt at this batch already did."""
+        """Append rows, or staged contents, unless an earlier attempt at this batch already did.
+
+        Small writes are merged as they pile up, so the table's list of folders stays short.
+        """
         if self.is_new_to(table):
             table.append(rows, **self.mark)
+            table.merge_small_writes()
 
 
 def for_each_batch(stream: DataFrame, handle: Callable[[MicroBatch], None]) -> DataStreamWriter:

@@ -83,7 +83,9 @@ def test_migration_backfills_once_without_rewriting(spark, store, load_log):
 
 def test_migration_reports_repeated_keys(spark, store, load_log):
     create_table(store, stored(spark, visit(None), visit(None)))
-    assert migrate(store, load_log, NOW).repeated_keys == 1
+    report = migrate(store, load_log, NOW)
+    assert report.repeated_keys == 1 and report.added_load_date and store.read().count() == 2
+    assert report.repeats.collect() == [(date(2024, 1, 10), None, "P1", 2)]
 
 
 def test_the_log_grows_without_rewriting_old_entries(spark, load_log):
@@ -164,3 +166,10 @@ def test_a_finished_backfill_takes_up_only_later_quarters(spark, tmp_path, three
     Backfill(spark, str(tmp_path)).run(three_quarters.where("seq = 9"))
     for _ in range(2):
         assert_backfill_completes(spark, str(tmp_path), three_quarters)
+
+
+def test_a_quarter_of_only_new_visits_rewrites_nothing(spark, tmp_path):
+    feed = raw_feed(spark, {}, {"received_at": datetime(2024, 7, 1), "cliente_id": "2"})
+    backfill = Backfill(spark, str(tmp_path))
+    first, second = (set(backfill.visits.read().inputFiles()) for _ in backfill.steps(feed))
+    assert first < second and backfill.visits.unused_folders() == []

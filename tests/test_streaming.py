@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyward.operators.cleaning import clean_for_reports
 from tallyward.operators.filters import Filters
 from tallyward.queries import sql_rules as sql
 from tallyward.queries import streams
@@ -14,11 +15,11 @@ from tallyward.schema import DIMENSION_SCHEMA, FEED_SCHEMA
 from tallyward.sources.files import LISTING_SCHEMA
 from tallyward.sources.tables import local_table, read_table
 from tallyward.storage.report_folder import ReportFolder
-from tallyward.storage.versioned import VersionedTable
+from tallyward.storage.versioned import MOST_WRITES, VersionedTable
 from tallyward.storage.visit_store import VisitStore
 from tallyward.streaming import live_revenue, monitoring, tables
 from tallyward.streaming.replay import arrival_periods
-from tallyward.streaming.runner import landed_rows, run_available, start
+from tallyward.streaming.runner import MicroBatch, landed_rows, run_available, start
 from tests.helpers import NOW, bag, listed, raw_feed, stop_at_commit, stored, visit, write_files
 from tests.sql_check import connect
 
@@ -128,6 +129,18 @@ def test_a_correction_moves_live_revenue_exactly_once(spark, stream, failing):
     assert reports.read("months").collect() == [("2024-01", 2, 6, 2)]
 
 
+def test_the_ledger_does_not_grow_with_the_number_of_batches(spark, tmp_path):
+    ledger = live_revenue.RevenueLedger(spark, str(tmp_path))
+    for number in range(30):
+        row = {"seq": number, "cliente_id": str(number % 2), "receita": str(number)}
+        ledger.record(MicroBatch(clean_for_reports(raw_feed(spark, row)), "stream", number))
+    assert live_revenue.revenue_by_month(ledger.totals.read()).collect() == [("2024-01", 2, 57, 28)]
+    assert len(list(tmp_path.glob("*/data/*"))) <= MOST_WRITES + 1
+    assert ledger.versions.read().count() <= 2 * MOST_WRITES
+    pointers = [path.stat().st_size for path in sorted(tmp_path.glob("versions/versions/*.json"))]
+    assert max(pointers) <= pointers[MOST_WRITES] + 1
+
+
 def test_a_running_audit_republishes_after_every_batch(spark, stream):
     reports = ReportFolder(spark, f"{stream.folder}/reports")
     stream.land_feed({"qtde": "-1"}, {"received_at": datetime(2030, 1, 1)})

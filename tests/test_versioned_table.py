@@ -68,7 +68,8 @@ def test_compaction_keeps_the_rows_and_reports_what_fell_out_of_use(reopen, rows
     table.compact(["2024-02"])
     assert listed(reopen().read(), "value") == [(0,), (1,), (2,)]
     assert len(table.read().inputFiles()) == 2
-    assert len(scattered) == 2 and table.unused_folders() == sorted(scattered)
+    second_write = scattered[1].removesuffix("/month=2024-02")
+    assert sorted(table.unused_folders()) == sorted([scattered[0], second_write])
 
 
 def test_a_month_that_holds_most_rows_is_written_by_several_tasks(spark, reopen, configured):

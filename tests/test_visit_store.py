@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -78,6 +79,18 @@ def test_bad_and_empty_batches_change_nothing(spark, store, mode, caplog):
     assert bag(store.read()) == bag(stored(spark, *HELD))
 
 
+@pytest.mark.parametrize("mode", LoadMode)
+def test_the_ids_and_load_dates_of_a_batch_are_ignored(spark, tmp_path, mode):
+    held = stored(spark, visit("a", 10), visit("b", 20))
+    batch = staged(spark, [visit("a" if mode is LoadMode.MERGE else "c", 99)])
+    carrying = batch.selectExpr("*", "20L AS id", "localtimestamp() AS load_date", "1 AS stray")
+    plain, other = (VisitStore(spark, str(tmp_path / name)) for name in "ab")
+    for store, rows in ((plain, batch), (other, carrying)):
+        store.adopt(held)
+        assert store.load(rows, mode, NOW).accepted
+    assert bag(other.read()) == bag(plain.read())
+
+
 def test_a_remark_longer_than_any_database_column_is_only_a_rejection(spark, store):
     verdict = store.load(staged(spark, [visit("n", insurer="x" * 40_000)]), LoadMode.MERGE, NOW)
     assert verdict.rejection == "overlong rows: 1"
@@ -138,6 +151,39 @@ def test_an_upsert_rewrites_only_the_months_in_which_it_overwrites(spark, on_fil
     assert "2024-01" in replaced
 
 
+def test_one_correction_rewrites_one_file_and_its_space_is_freed(spark, tmp_path):
+    store = VisitStore(spark, str(tmp_path), rows_per_file=50)
+    store.adopt(stored(spark, *(visit(str(number)) for number in range(1000))))
+    before = set(store.read().inputFiles())
+    for amount in (1, 2):
+        store.load(staged(spark, [visit("7", amount)]), LoadMode.MERGE, NOW)
+    after = set(store.read().inputFiles())
+    assert len(before) == 20 and len(before - after) == len(after - before) == 1
+
+    VisitStore(spark, str(tmp_path)).table.free_space()
+    assert len(store.table.unused_folders()) == 2
+    store.table.free_space()
+    assert set(tmp_path.rglob("*.parquet")) == set(map(Path.from_uri, after))
+    reopened = VisitStore(spark, str(tmp_path)).read()
+    assert reopened.selectExpr("count(*)", "sum(receita)").first() == (1000, 9992)
+
+
+def test_other_sessions_see_each_load_through_sql(spark, on_files):
+    on_files.serve("served")
+    reader = spark.newSession()
+
+    def january():
+        return reader.sql("SELECT * FROM served_monthly_revenue WHERE year(mes) = 2024").collect()
+
+    assert january() == [(date(2024, 1, 1), 10)]
+    for amount in (5, 6, 7):
+        another_job = VisitStore(spark, on_files.table.path)
+        another_job.load(staged(spark, [visit("a", amount), visit("b", 1)]), LoadMode.MERGE, NOW)
+        assert january() == [(date(2024, 1, 1), amount + 1)]
+    assert bag(reader.table("served")) == bag(another_job.read())
+    assert len(reader.catalog.listTables(pattern="served_v*")) == 2
+
+
 def test_an_upsert_never_writes_to_a_month_that_it_did_not_read(spark, on_files):
     with pytest.raises(ValueError, match="2024-01"):
         on_files.upsert(staged(spark, [visit("new")]), months=["2023-06"])
@@ -158,14 +204,17 @@ def test_a_period_reads_only_its_months(on_files):
     assert on_files.read_period().count() == 3
 
 
+@pytest.mark.parametrize("then_upsert", [False, True])
 def test_clustering_confines_insurers_and_procedures_to_few_files(
-    spark, on_files, configured, no_broadcast
+    spark, on_files, configured, no_broadcast, then_upsert
 ):
-    grid = [visit("c", insurer=f"O{i}", procedure=f"P{p}") for i in range(60) for p in range(60)]
+    grid = [visit(str(i), insurer=f"O{i}", procedure=f"P{p}") for i in range(60) for p in range(60)]
     on_files.adopt(stored(spark, *grid))
     with configured({"spark.sql.shuffle.partitions": 64}):
         on_files.cluster()
-    assert bag(on_files.read()) == bag(stored(spark, *grid))
+        assert bag(on_files.read()) == bag(stored(spark, *grid))
+        if then_upsert:
+            on_files.load(staged(spark, grid[::2]), LoadMode.MERGE, NOW)
     assert len(on_files.read().inputFiles()) == 64
     placed = on_files.read().withColumn("file", F.input_file_name())
     for label in ("operadora", "procedimento"):
@@ -180,6 +229,12 @@ def test_a_failure_inside_the_transaction_rolls_the_database_back(spark, in_data
     assert in_database.totals() == (3, Decimal(30))
 
 
+@pytest.mark.parametrize("change", ["\"visit_key\" = 'same'", f"\"categoria\" = '{'x' * 21}'"])
+def test_the_database_holds_other_writers_to_the_key_and_lengths(in_database, change):
+    with pytest.raises(Py4JJavaError, match="IntegrityConstraint"):
+        in_database.database.execute(f"UPDATE visits SET {change}")
+
+
 def test_rows_doubled_by_a_retried_task_are_loaded_again(spark, in_database):
     database = in_database.database
     database.execute('CREATE TABLE numbers ("id" BIGINT)', "INSERT INTO numbers VALUES (1)")
