@@ -7,7 +7,7 @@ the result never depends on other rows.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,22 +19,26 @@ UNDATED = "undated"
 _YEAR = r"(?!0000)(\d{4})"
 _PART = r"(\d{1,2})"
 _TIME = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
+_HOURS_AND_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
+_EXPORTED_TIME = (
+    rf"(?:[ T]{_HOURS_AND_MINUTES}(?::[0-5]\d(?:\.\d++)?)?(?:Z|[+-]{_HOURS_AND_MINUTES})?)?"
+)
 _PADDING = f"{WHITE_SPACE}*+"
 
 
-def _parse(text: Column | str, time: str, padding: str) -> Column:
+def _parse(text: Column | str, time: str = "", padding: str = "", suffix: str = "") -> Column:
     """Rewrite any accepted form to year-month-day in one match, then let the cast check the day.
 
     Groups of the forms that did not match are empty, so other text becomes ``--``.
     """
     forms = f"{_YEAR}-{_PART}-{_PART}{time}|{_PART}/{_PART}/{_YEAR}|{_YEAR}/{_PART}/{_PART}"
-    pattern = rf"(?s)\A(?:{padding}(?:{forms}){padding}|.*)\z"
+    pattern = rf"(?s)\A(?:{padding}(?:{forms}){suffix}{padding}|.*)\z"
     return F.regexp_replace(text, pattern, "$1$6$7-$2$5$8-$3$4$9").try_cast("date")
 
 
 def parse_plain_date(text: Column | str) -> Column:
     """The loader rule: an unpadded plain date, else null."""
-    return _parse(text, time="", padding="")
+    return _parse(text)
 
 
 def parse_date(text: Column | str) -> Column:
@@ -42,6 +46,15 @@ def parse_date(text: Column | str) -> Column:
     return _parse(text, time=_TIME, padding=_PADDING)
 
 
+def parse_exported_date(text: Column | str) -> Column:
+    """The report rule with more forms of time, as spreadsheets and databases export them.
+
+    Any plain date may have a time, with or without seconds, their fraction and a zone. Only the
+    written day counts.
+    """
+    return _parse(text, padding=_PADDING, suffix=_EXPORTED_TIME)
+
+
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 

@@ -49,9 +49,28 @@ def split_fields(line: Column | str, delimiter: Column | str) -> Column:
     Lines without quotes, which are nearly all, are split without a regular expression match.
     """
     line = as_column(line)
-    escaped = F.concat(F.lit("\\"), delimiter)
-    one_field = F.replace(F.lit(f'D((?:"{_QUOTED_TEXT}"?)?+[^D]*+)'), F.lit("D"), escaped)
+    one_field = _for_delimiter(f'D((?:"{_QUOTED_TEXT}"?)?+[^D]*+)', delimiter)
     quoted_fields = F.regexp_extract_all(F.concat(delimiter, line), one_field, 1)
     return F.when(line.contains('"'), F.transform(quoted_fields, _unquoted)).otherwise(
-        F.split(line, escaped)
+        F.split(line, F.concat(F.lit("\\"), delimiter))
     )
+
+
+def split_records(text: Column | str, delimiter: Column | str) -> Column:
+    """Like ``split_lines``, but a line break within a quoted field is part of its record."""
+    field = rf'(?:"{_QUOTED_TEXT}"?)?+(?:[^D\r\n]++|\r(?!\n))*+'
+    record = _for_delimiter(f"{field}(?:D{field})*+", delimiter)
+    return F.array_remove(F.regexp_extract_all(text, record, 0), "")
+
+
+def ends_in_quotes(text: Column, delimiter: Column | str) -> Column:
+    """Whether text that starts with a record ends within a quoted field."""
+    opening = r'(?<![^D\n])"'
+    closed_field = _for_delimiter(f'{opening}{_QUOTED_TEXT}"', delimiter)
+    rest = F.regexp_replace(text, closed_field, F.lit("x"))
+    return F.regexp_like(rest, _for_delimiter(opening, delimiter))
+
+
+def _for_delimiter(pattern: str, delimiter: Column | str) -> Column:
+    """A regular expression with each ``D`` standing for the delimiter."""
+    return F.replace(F.lit(pattern), F.lit("D"), F.concat(F.lit("\\"), delimiter))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.functions.dates import parse_date, parse_plain_date
+from tallyward.functions.dates import parse_date, parse_exported_date, parse_plain_date
 from tallyward.functions.numbers import (
     cents,
     not_negative,
@@ -34,9 +34,10 @@ LOADER_DEFAULTS = {
 LOADER_MISSING_REVENUE = ("", "NA")
 
 
-def coerce_dates(raw: DataFrame) -> DataFrame:
+def coerce_dates(raw: DataFrame, more_forms: bool = False) -> DataFrame:
     """Type the service date; null unless it is a plain or timed date."""
-    return with_columns_once(raw, {"data_atend": parse_date("data_atend")})
+    parse = parse_exported_date if more_forms else parse_date
+    return with_columns_once(raw, {"data_atend": parse("data_atend")})
 
 
 def coerce_numbers(raw: DataFrame) -> DataFrame:
@@ -49,9 +50,9 @@ def trim_labels(raw: DataFrame) -> DataFrame:
     return raw.withColumns({name: clean_text(name) for name in LABEL_COLUMNS})
 
 
-def type_fields(raw: DataFrame) -> DataFrame:
+def type_fields(raw: DataFrame, more_date_forms: bool = False) -> DataFrame:
     """Type all nine fields by the report rules, without dropping or repairing anything."""
-    return trim_labels(coerce_numbers(coerce_dates(raw)))
+    return trim_labels(coerce_numbers(coerce_dates(raw, more_date_forms)))
 
 
 def drop_invalid_dates(typed: DataFrame) -> DataFrame:

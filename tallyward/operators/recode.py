@@ -63,6 +63,14 @@ class TableRecoding:
         contested = self._targets().where("_conflict")
         return self._entries().distinct().join(contested, "_de", "left_semi").drop("_de")
 
+    def faults(self, longest: int | None = None) -> DataFrame:
+        """Entries with their ``fault``: a ``conflict``, or a target that is ``overlong``."""
+        faults = self.conflicts().withColumn("fault", F.lit("conflict"))
+        if longest is None:
+            return faults
+        overlong = usable_entries(self.mapping, self.strip).where(F.length("para") > longest)
+        return faults.unionByName(overlong.distinct().withColumn("fault", F.lit("overlong")))
+
     def explain(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Recode, and add ``outcome``: ``mapped``, ``conflict`` or ``unmapped``."""
         conflict = F.col("_conflict")

@@ -41,7 +41,7 @@ def bulk_load(
     spark, mode = store.spark, LoadMode.choose(mode, settings.load_mode)
     with scratch_scope(spark):
         files = list_deliveries(spark, inbox, settings.folders)
-        records = read_records(files, FEED_HEADERS, trim_names=False)
+        records = read_records(files, FEED_HEADERS, settings.multiline, trim_names=False)
         typed = materialize(type_for_loader(records).select(*VISIT_COLUMNS), "typed")
         rows_read, verdict = run_together(
             spark, typed.count, lambda: store.load(drop_invalid_dates(typed), mode, clock)

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
-import re
+from collections.abc import Sequence
 from decimal import Decimal
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyward.operators.percentiles import flag_high_value, revenue_threshold
+from tallyward.operators.recode import Recoding, TableRecoding
 from tallyward.reports.audit import Audit
 from tallyward.reports.dashboard import Dashboard, dashboard
-from tallyward.reports.pivots import PAIRS_PER_SHEET, CategoryInsurerPivot
+from tallyward.reports.pivots import CategoryInsurerPivot
 from tallyward.reports.rankings import RANKED_COLUMNS, ranking
-from tallyward.schema import DETAIL_SCHEMA
+from tallyward.schema import DETAIL_COLUMNS, DETAIL_SCHEMA, LENGTH_LIMITS
 from tallyward.settings import DEFAULT_DASHBOARD_GROUP, DEFAULT_DASHBOARD_SERIES, Settings
 from tallyward.sources.tables import local_table
 from tallyward.storage.report_folder import ReportFolder
@@ -28,6 +30,7 @@ DIMENSION = "customers"
 DASHBOARD = "dashboard"
 PIVOT = "category_insurer"
 AUDIT = "audit"
+MAPPING_FAULTS = "mapping_faults"
 RANKINGS = dict(zip(RANKED_COLUMNS, ("top_insurers", "top_procedures")))
 
 
@@ -60,35 +63,36 @@ def _stacked(rankings: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, labelled)
 
 
-def pivot_sheet_name(sheet_no: int) -> str:
-    return PIVOT if sheet_no == 1 else f"{PIVOT}_{sheet_no}"
-
-
-def publish_pivot(
-    reports: ReportFolder, detail: DataFrame, width: int = PAIRS_PER_SHEET
-) -> DataFrame:
-    """Publish the category and insurer pivot in wide form and return it in long form.
-
-    Continuation sheets that an earlier, wider edition needed are emptied.
-    """
+def publish_pivot(reports: ReportFolder, detail: DataFrame) -> DataFrame:
+    """Publish the category and insurer pivot in wide form and return it in long form."""
     pivot = CategoryInsurerPivot(detail)
-    stale = {name for name in reports.names() if re.fullmatch(rf"{PIVOT}_\d+", name)}
-    for sheet_no, sheet in enumerate(pivot.sheets(width), 1):
-        reports.publish(pivot_sheet_name(sheet_no), sheet)
-        stale.discard(pivot_sheet_name(sheet_no))
-    for name in stale:
-        reports.publish(name, local_table(reports.spark, [], "mes string"))
+    reports.publish(PIVOT, pivot.wide_form())
     return pivot.long_form()
 
 
+def publish_mapping_faults(reports: ReportFolder, recodings: Sequence[Recoding]) -> None:
+    """Publish the entries of the from-to tables, if there are any, that their owner must settle."""
+    faults = [
+        table.faults(LENGTH_LIMITS.get(table.column)).withColumn("recodes", F.lit(table.column))
+        for table in recodings
+        if isinstance(table, TableRecoding)
+    ]
+    if faults:
+        reports.publish(MAPPING_FAULTS, reduce(DataFrame.unionByName, faults))
+
+
 def publish_audit(reports: ReportFolder, audit: Audit) -> None:
     reports.publish(AUDIT, audit.as_entries(reports.spark).coalesce(1))
 
 
 def publish_all(reports: ReportFolder, segmented: DataFrame, settings: Settings) -> PublishedDetail:
-    """Flag the high-value rows, publish them as the detail, and publish every report on it."""
+    """Flag the high-value rows, publish them as the detail, and publish every report on it.
+
+    ``segmented`` is scanned several times, so it should be a written table and not a join.
+    """
     threshold = revenue_threshold(segmented)
-    detail = reports.publish(DETAIL, flag_high_value(segmented, threshold))
+    published = reports.publish(DETAIL, flag_high_value(segmented, threshold))
+    detail = published.select(*DETAIL_COLUMNS, "segmento")
     group, series = settings.dashboard_group, settings.dashboard_series
     row_count, *_ = run_together(
         reports.spark,
@@ -97,7 +101,7 @@ def publish_all(reports: ReportFolder, segmented: DataFrame, settings: Settings)
         lambda: publish_pivot(reports, detail),
         lambda: publish_dashboard(reports, detail, group, series),
     )
-    return PublishedDetail(detail, row_count, threshold)
+    return PublishedDetail(published, row_count, threshold)
 
 
 def published_detail(reports: ReportFolder) -> DataFrame:

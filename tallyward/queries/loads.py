@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import astuple
 from datetime import date, timedelta
 from functools import partial, reduce
@@ -14,12 +15,15 @@ from tallyward.operators import merge, validation
 from tallyward.plans import bulk_load as loader
 from tallyward.plans.backfill import Backfill
 from tallyward.plans.monthly_table import MonthlyTable
+from tallyward.plans.recode_history import recode_store
 from tallyward.plans.table_setup import create_table, migrate
 from tallyward.queries import sql_rules as sql
 from tallyward.queries.standard import (
     CLOCK,
+    both_recodings,
     copied_store,
     inbox_and_store,
+    new_reports,
     new_store,
     restored_inbox,
 )
@@ -30,6 +34,7 @@ from tallyward.sources.tables import local_table, read_feed, read_table
 from tallyward.storage.database import embedded_database
 from tallyward.storage.database_visits import DatabaseVisits
 from tallyward.storage.load_log import LoadLog, batch_entries
+from tallyward.storage.sql_views import MONTHLY_REVENUE_SUFFIX
 from tallyward.storage.versioned import VersionedTable
 from tallyward.storage.visit_store import VisitStore
 from tallyward.workspace import materialize, run_together, scratch_path
@@ -277,44 +282,114 @@ FROM (SELECT {sql.KEY}, min(batch_id) AS first_batch FROM staged_visits GROUP BY
 ANTI JOIN stored_visits s ON {sql.same_key("k", "s")}"""
 
 
-def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster the stored visits, then look up a period and the commonest insurer and procedure."""
-    stored, store = read_table(spark, data_dir, "stored_visits"), new_store(spark)
-    labels = ("operadora", "procedimento")
+def _three_lookups(store: VisitStore, start: date, end: date) -> DataFrame:
+    """The visits of a period, of the commonest insurer and of the commonest procedure."""
+    visits, labels = store.read(), ("operadora", "procedimento")
 
     def commonest(column: str) -> str | None:
-        counts = stored.where(F.col(column).isNotNull()).groupBy(column).count()
+        counts = visits.where(F.col(column).isNotNull()).groupBy(column).count()
         leader = counts.orderBy(F.desc("count"), column).first()
         return leader and leader[column]
 
-    _, *sought = run_together(
-        spark,
-        lambda: store.adopt(stored, clustered=True),
-        *(partial(commonest, column) for column in labels),
-    )
-    visits = store.read()
-    lookups = {"data": store.read_period(date(2025, 3, 20), date(2025, 4, 10))}
+    sought = run_together(store.spark, *(partial(commonest, column) for column in labels))
+    lookups = {"data": store.read_period(start, end)}
     lookups |= {name: visits.where(F.col(name) == value) for name, value in zip(labels, sought)}
-    found = (rows.withColumn("lookup", F.lit(name)) for name, rows in lookups.items())
-    return reduce(DataFrame.unionByName, found).select(
-        "lookup", "id", "data_atend", *labels, "receita"
+    found = (rows.select(F.lit(name).alias("lookup"), "*") for name, rows in lookups.items())
+    return reduce(DataFrame.unionByName, found)
+
+
+def _three_lookups_sql(table: str, columns: str, start: str, end: str) -> str:
+    conditions = {"data": f"data_atend BETWEEN DATE '{start}' AND DATE '{end}'"} | {
+        label: f"""{label} = (
+            SELECT {label} FROM {table} GROUP BY 1 ORDER BY count({label}) DESC, 1 LIMIT 1)"""
+        for label in ("operadora", "procedimento")
+    }
+    return " UNION ALL ".join(
+        f"SELECT '{lookup}' AS lookup, {columns} FROM {table} WHERE {condition}"
+        for lookup, condition in conditions.items()
     )
 
 
-WRITE_CLUSTERED_SQL = " UNION ALL ".join(
-    f"""SELECT '{lookup}' AS lookup, id, data_atend, operadora, procedimento, receita
-        FROM stored_visits WHERE {condition}"""
-    for lookup, condition in {
-        "data": "data_atend BETWEEN DATE '2025-03-20' AND DATE '2025-04-10'",
-        **{
-            column: f"""{column} = (SELECT {column} FROM stored_visits GROUP BY 1
-                ORDER BY count({column}) DESC, 1 LIMIT 1)"""
-            for column in ("operadora", "procedimento")
-        },
-    }.items()
+def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster the stored visits, then look up a period and the commonest insurer and procedure."""
+    store = new_store(spark)
+    store.adopt(read_table(spark, data_dir, "stored_visits"), clustered=True)
+    found = _three_lookups(store, date(2025, 3, 20), date(2025, 4, 10))
+    return found.select("lookup", "id", "data_atend", "operadora", "procedimento", "receita")
+
+
+WRITE_CLUSTERED_SQL = _three_lookups_sql(
+    "stored_visits", "id, data_atend, operadora, procedimento, receita", "2025-03-20", "2025-04-10"
 )
 
 
+def maintain_store_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three lookups on a clustered table, after the staged upserts and freeing unused space."""
+    (staged, stored), store = _staged_and_stored(spark, data_dir), new_store(spark)
+    store.adopt(stored, clustered=True)
+    store.load_batches(staged, LoadMode.MERGE, CLOCK)
+    store.table.free_space()
+    return _three_lookups(store, date(2025, 12, 20), date(2026, 1, 10)).drop("id")
+
+
+MAINTAIN_STORE_LAYOUT_SQL = f"""
+WITH loaded AS ({LOAD_UPSERT_SQL})
+{_three_lookups_sql("loaded", f"{sql.VISIT}, load_date", "2025-12-20", "2026-01-10")}"""
+
+
+def serve_store_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another SQL session reads from the monthly view, at first and after each batch."""
+    staged, store = read_table(spark, data_dir, "staged_visits"), copied_store(spark, data_dir)
+    name, other_session = f"visits_{uuid.uuid4().hex}", spark.newSession()
+    store.serve(name)
+
+    def reading(after_batch: int | None) -> list[tuple]:
+        months = other_session.sql(f"SELECT * FROM {name}{MONTHLY_REVENUE_SUFFIX}").collect()
+        return [(after_batch, *month) for month in months]
+
+    readings = reading(None)
+    for verdict in store.validate(staged, LoadMode.MERGE):
+        store.apply(staged, [verdict], LoadMode.MERGE, CLOCK)
+        readings += reading(verdict.batch_id)
+    return local_table(spark, readings, f"after_batch bigint, mes date, receita_total {MONEY_SUM}")
+
+
+SERVE_STORE_VIEWS_SQL = f"""
+WITH {sql.BATCHES},
+readings AS (SELECT batch_id AS after_batch FROM batches UNION ALL SELECT NULL),
+versions AS (
+    SELECT batch_id, {sql.KEY}, count(*) AS copies, sum(receita) AS amount
+    FROM (FROM stored_visits UNION ALL BY NAME FROM accepted) GROUP BY ALL),
+current AS (
+    SELECT *, amount * if(batch_id IS NULL, 1, max(copies) OVER visit) AS worth
+    FROM readings JOIN versions ON batch_id IS NULL OR batch_id <= after_batch
+    WINDOW visit AS (PARTITION BY after_batch, {sql.KEY})
+    QUALIFY batch_id IS NOT DISTINCT FROM max(batch_id) OVER visit)
+SELECT after_batch, {sql.MONTH_START} AS mes, sum(worth)::DECIMAL(28, 2) AS receita_total
+FROM current GROUP BY ALL"""
+
+
+def recode_stored_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored visits after both recodings, each with the number of rows that it displaced."""
+    store = copied_store(spark, data_dir)
+    merged = recode_store(store, both_recodings(spark, data_dir), new_reports(spark), CLOCK)
+    return store.read().join(merged, "id", "left").fillna(0, ["removed_rows"])
+
+
+RECODE_STORED_VISITS_SQL = f"""
+WITH {sql.INSURER_TARGETS},
+recoded AS (
+    SELECT * REPLACE (if(length(target) <= 50, target, operadora) AS operadora,
+            {sql.NEW_PROCEDURE} AS procedimento),
+        [s.operadora, s.procedimento] AS old_labels, load_date AS written
+    FROM stored_visits s LEFT JOIN targets ON lower({sql.trim("operadora")}) = spelling)
+SELECT id, {sql.VISIT},
+    if([operadora, procedimento] IS DISTINCT FROM old_labels, {sql.NOW}, written) AS load_date,
+    count(*) OVER (PARTITION BY {sql.KEY}) - 1 AS removed_rows
+FROM recoded
+QUALIFY row_number() OVER (PARTITION BY {sql.KEY} ORDER BY written DESC, id DESC) = 1"""
+
+
 def append_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load history after an entry has been appended for each staged batch."""
     staged = read_table(spark, data_dir, "staged_visits")

@@ -75,7 +75,6 @@ _TARGETS = f"""{sql.entries("insurer_map")},
 targets AS (
     SELECT lower(de) AS spelling, count(DISTINCT para) AS choices, min(para) AS para
     FROM entries GROUP BY 1)"""
-_NEW_PROCEDURE = "if(procedimento IN ('PROC-01', 'P01', 'PROC 1'), 'Proc1', procedimento)"
 
 REMAP_FROM_TABLE_SQL = f"""
 WITH {sql.FEED}, {_TARGETS}
@@ -98,7 +97,7 @@ REMAP_INLINE_SQL = f"""
 WITH {sql.FEED}
 SELECT {sql.KEY}, max(seq) AS seq, first(original ORDER BY seq DESC) AS original,
     count(*) AS row_count, {sql.count_where("original <> procedimento")} AS recoded_rows
-FROM (SELECT * REPLACE ({_NEW_PROCEDURE} AS procedimento), procedimento AS original FROM cleaned)
+FROM (SELECT * REPLACE ({sql.NEW_PROCEDURE} AS procedimento), procedimento AS original FROM cleaned)
 GROUP BY {sql.KEY}"""
 
 
@@ -113,7 +112,7 @@ REMAPPED_INSURER_RANKING_SQL = f"""
 WITH {sql.FEED}, {_TARGETS},
 recoded AS (
     SELECT * REPLACE (if(choices = 1, para, operadora) AS operadora,
-        {_NEW_PROCEDURE} AS procedimento)
+        {sql.NEW_PROCEDURE} AS procedimento)
     FROM in_scope LEFT JOIN targets ON spelling = lower(operadora))
 SELECT rank_no, label AS operadora, receita
 FROM {sql.leaders(sql.last_versions("recoded"), "operadora", 20)}"""

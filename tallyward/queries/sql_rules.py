@@ -170,6 +170,13 @@ def entries(table: str) -> str:
     WHERE de <> '' AND para <> '')"""
 
 
+INSURER_TARGETS = f"""{entries("insurer_map")},
+targets AS (
+    SELECT lower(de) AS spelling, min(para) AS target FROM entries
+    GROUP BY 1 HAVING count(DISTINCT para) = 1)"""
+NEW_PROCEDURE = "if(procedimento IN ('PROC-01', 'P01', 'PROC 1'), 'Proc1', procedimento)"
+
+
 def _split(line: str) -> str:
     return f"""list_transform(
         regexp_extract_all(delim || {line},

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward.operators.cleaning import clean_for_reports
 from tallyward.operators.enrich import clean_dimension
 from tallyward.operators.filters import Filters
-from tallyward.operators.recode import InlineRecoding
+from tallyward.operators.recode import InlineRecoding, Recoding, TableRecoding
 from tallyward.settings import Settings
 from tallyward.sources.files import FileSet
 from tallyward.sources.inbox import list_deliveries, restore_files
@@ -35,6 +35,12 @@ OLD_PROCEDURE_CODES = InlineRecoding(
 )
 
 
+def both_recodings(spark: SparkSession, data_dir: str) -> tuple[Recoding, ...]:
+    """Insurers through their from-to table, and the old procedure codes."""
+    insurers = TableRecoding("operadora", read_table(spark, data_dir, "insurer_map"))
+    return insurers, OLD_PROCEDURE_CODES
+
+
 def cleaned_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_for_reports(read_feed(spark, data_dir))
 

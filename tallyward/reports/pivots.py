@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +12,6 @@ from tallyward.operators.ranking import revenue
 from tallyward.schema import AMOUNT_SUM
 from tallyward.workspace import materialize
 
-PAIRS_PER_SHEET = 2000
-
 _PAIR = ("categoria", "operadora")
 # What each column adds to ``rolled_up`` when a subtotal leaves it out.
 _SLICE_BITS = {"mes": 8, "uf": 4, "categoria": 2, "segmento": 1}
@@ -40,41 +35,29 @@ class CategoryInsurerPivot:
         )
 
     def long_form(self) -> DataFrame:
-        return self._cells(self._pairs).select("mes", "pair.*", "receita")
+        return self._cells().select("mes", "pair.*", "receita")
+
+    def wide_form(self) -> DataFrame:
+        """A row per month and a column per pair.
 
-    def sheets(self, width: int = PAIRS_PER_SHEET) -> Iterator[DataFrame]:
-        """The wide form: a row per month and a column per pair, at most ``width`` on a sheet."""
-        remaining = self._pairs
-        for first in count(1, width):
-            pairs = remaining.orderBy("pair").limit(width)
-            labels = pairs.select("pair.*").collect()
-            if labels or first == 1:
-                titles = [column_title(number, *pair) for number, pair in enumerate(labels, first)]
-                yield _sheet(self._cells(pairs), titles)
-            if len(labels) < width:
-                return
-            last = (F.lit(label).cast("string").alias(n) for n, label in zip(_PAIR, labels[-1]))
-            remaining = self._pairs.where(F.col("pair") > F.struct(*last))
+        A month's cells are gathered in an array, which plans far faster than one sum per column.
+        """
+        pairs = self._pairs.agg(F.sort_array(F.collect_list("pair"))).first()[0]
+        in_order = F.sort_array(F.collect_list(F.struct("pair", "receita")))
+        months = self._cells().groupBy("mes").agg(in_order["receita"].alias("cells")).orderBy("mes")
+        columns = months.selectExpr("mes", *(f"get(cells, {place})" for place in range(len(pairs))))
+        return columns.toDF("mes", *(column_title(n, *pair) for n, pair in enumerate(pairs, 1)))
 
-    def _cells(self, pairs: DataFrame) -> DataFrame:
+    def _cells(self) -> DataFrame:
         """Unfold each pair where it is, over the array of all months; that needs no join."""
         observed = self._pairs.select(F.explode(F.map_keys("amounts")).alias("month"))
         months = observed.agg(F.collect_set("month")).scalar()
         amount = or_zero(F.try_element_at("amounts", "month"))
-        return pairs.withColumn("month", F.explode(months)).select(
+        return self._pairs.withColumn("month", F.explode(months)).select(
             month_label("month").alias("mes"), "pair", amount.alias("receita")
         )
 
 
-def _sheet(cells: DataFrame, titles: Sequence[str]) -> DataFrame:
-    """Gather a month's cells in an array, which plans far faster than one aggregate per column."""
-    in_order = F.sort_array(F.collect_list(F.struct("pair", "receita")))
-    months = cells.groupBy("mes").agg(in_order["receita"].alias("cells")).orderBy("mes")
-    names = (title.replace("`", "``") for title in titles)
-    columns = (f"get(cells, {place}) AS `{name}`" for place, name in enumerate(names))
-    return months.selectExpr("mes", *columns)
-
-
 def subtotals(detail: DataFrame) -> DataFrame:
     """Rows, customers and revenue for all 16 subsets of month, state, category and segment.
 

@@ -42,6 +42,9 @@ class Settings:
     load_mode: str | None = None
     recodings: tuple[Recoding, ...] = ()
     folders: tuple[str, ...] = INBOX_FOLDERS
+    # For exports of spreadsheets and databases: quoted fields that span lines, and more times.
+    multiline: bool = False
+    more_date_forms: bool = False
 
     @classmethod
     def from_mapping(cls, spark: SparkSession, saved: Mapping[str, Any]) -> Settings:
@@ -60,6 +63,8 @@ class Settings:
             load_mode=given.get("load_mode"),
             recodings=tuple(_recoding(spark, entry) for entry in given.get("recodings", ())),
             folders=tuple(given.get("folders", INBOX_FOLDERS)),
+            multiline=given.get("multiline", False),
+            more_date_forms=given.get("more_date_forms", False),
         )
 
 

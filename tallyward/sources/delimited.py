@@ -15,50 +15,68 @@ from tallyward.functions.fields import (
     LATIN_1,
     decoded,
     detect_delimiter,
+    ends_in_quotes,
     is_utf8,
     split_fields,
     split_lines,
+    split_records,
 )
 from tallyward.functions.numbers import or_zero
 from tallyward.functions.text import strip_white_space
+from tallyward.operators.extras import with_extra_columns
 from tallyward.sources.files import FileSet, files_at
 
 
-def read_blocks(files: FileSet) -> DataFrame:
+def read_blocks(files: FileSet, multiline: bool = False) -> DataFrame:
     """Decode files into blocks of non-empty ``lines``, each with the facts of its whole file.
 
     ``utf8`` is true if all the file's bytes are valid UTF-8; otherwise it was read as Latin-1.
     ``delimiter`` and the unquoted, untrimmed ``names`` come from the file's first line.
-    ``lines_before`` counts the lines of earlier blocks, the header included.
+    ``lines_before`` counts the lines of earlier blocks, the header included. With ``multiline``,
+    the lines that a quoted field spans count as one.
     """
     blocks = files.blocks()
     fits_one_block = F.col("size") <= files.block_bytes
-    text = _decode_small_files(files, blocks.where(fits_one_block))
+    text = _decode_small_files(files, blocks.where(fits_one_block), multiline)
     if files.largest_bytes > files.block_bytes:
-        text = text.unionByName(_decode_large_files(files, blocks.where(~fits_one_block)))
+        large = blocks.where(~fits_one_block)
+        text = text.unionByName(_decode_large_files(files, large, multiline))
     names = F.coalesce(split_fields("header", "delimiter"), F.array())
-    return (
-        text.withColumn("delimiter", detect_delimiter("header"))
-        .withColumn("names", names)
-        .drop("header")
-    )
+    return text.withColumn("names", names).drop("header")
+
 
+def _lines(text: Column, multiline: bool) -> Column:
+    return split_records(text, "delimiter") if multiline else split_lines(text)
 
-def _decode_small_files(files: FileSet, blocks: DataFrame) -> DataFrame:
+
+def _decode_small_files(files: FileSet, blocks: DataFrame, multiline: bool) -> DataFrame:
     """A file of one block shows its dialect at once, so it is read only once."""
+    text = decoded("content", "utf8")
     return (
         files.fetch(blocks)
         .withColumn("utf8", is_utf8("content"))
-        .select("file_path", "utf8", split_lines(decoded("content", "utf8")).alias("lines"))
+        .withColumn("delimiter", detect_delimiter(F.get(split_lines(text), 0)))
+        .select("file_path", "utf8", "delimiter", _lines(text, multiline).alias("lines"))
         .withColumns({"header": F.get("lines", 0), "lines_before": F.lit(0).cast("bigint")})
     )
 
 
-def _decode_large_files(files: FileSet, blocks: DataFrame) -> DataFrame:
+def _decode_large_files(files: FileSet, blocks: DataFrame, multiline: bool) -> DataFrame:
     """Summarize each block in one short row, combine the summaries per file, then read again."""
+    blocks = _described(files, blocks).withColumn("delimiter", detect_delimiter("header"))
+    if multiline:
+        blocks = _described(files, _at_record_starts(files, blocks), multiline)
+    lines = _lines(decoded("content", "utf8"), multiline).alias("lines")
+    return files.fetch(blocks).select(
+        "file_path", "utf8", "delimiter", lines, "header", "lines_before"
+    )
+
+
+def _described(files: FileSet, blocks: DataFrame, multiline: bool = False) -> DataFrame:
+    """The blocks with their file's ``utf8`` and ``header``, and their own ``lines_before``."""
     summaries = (
         files.fetch(blocks)
-        .withColumn("lines", split_lines(F.decode("content", LATIN_1)))
+        .withColumn("lines", _lines(F.decode("content", LATIN_1), multiline))
         .select(
             *blocks.columns,
             is_utf8("content").alias("utf8"),
@@ -69,31 +87,52 @@ def _decode_large_files(files: FileSet, blocks: DataFrame) -> DataFrame:
     in_file = Window.partitionBy("file_path").orderBy("offset")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    described = summaries.select(
+    return summaries.select(
         *blocks.columns,
         F.bool_and("utf8").over(whole_file).alias("utf8"),
         F.first("first_line", ignorenulls=True).over(whole_file).alias("header"),
         or_zero(F.sum("line_count").over(earlier)).alias("lines_before"),
-    )
-    return files.fetch(described).select(
-        "file_path",
-        "utf8",
-        split_lines(decoded("content", "utf8")).alias("lines"),
-        decoded("header", "utf8").alias("header"),
-        "lines_before",
+    ).withColumn("header", decoded("header", "utf8"))
+
+
+def _at_record_starts(files: FileSet, blocks: DataFrame) -> DataFrame:
+    """Join each block that starts within a quoted field to the one before it.
+
+    A block cannot tell how it starts, so it is tried both ways. Either it ends alike in both, which
+    settles the matter from there on, or it keeps or flips the state that it was entered with.
+    """
+    text, kept = F.decode("content", LATIN_1), ["file_path", "size", "delimiter"]
+    from_outside = ends_in_quotes(text, "delimiter")
+    settles = from_outside == ends_in_quotes(F.concat(F.lit('"'), text), "delimiter")
+    in_file = Window.partitionBy("file_path").orderBy("offset")
+    since_settled = Window.partitionBy("file_path", "settled").orderBy("offset")
+    return (
+        files.fetch(blocks)
+        .select(*kept, "offset", "length", from_outside.alias("flips"), settles.alias("settles"))
+        .withColumn("settled", F.count_if("settles").over(in_file))
+        .withColumn("ends_inside", F.count_if("flips").over(since_settled) % 2 == 1)
+        .withColumn("starts_record", ~F.lag("ends_inside", default=False).over(in_file))
+        .withColumn("piece", F.count_if("starts_record").over(in_file))
+        .groupBy(*kept, "piece")
+        .agg(F.min("offset").alias("offset"), F.sum("length").alias("length"))
     )
 
 
 def read_records(
-    files: FileSet, headers: Mapping[str, str], trim_names: bool = True, keep_extras: bool = False
+    files: FileSet,
+    headers: Mapping[str, str],
+    multiline: bool = False,
+    trim_names: bool = True,
+    keep_extras: bool = False,
 ) -> DataFrame:
     """One row of text per record, with its ``file_path`` and its ``record_no`` from 1.
 
     ``headers`` gives the header name for each output column; of equal names the first counts. A
     field is null if the file lacks the column or the record is too short. With ``keep_extras``,
-    the values of all other columns are kept by name in the map ``extras``.
+    the values of all other columns are kept by name in the map ``extras``. A record is one line,
+    unless ``multiline`` lets quoted fields span lines.
     """
-    blocks = read_blocks(files)
+    blocks = read_blocks(files, multiline)
     if trim_names:
         blocks = blocks.withColumn("names", F.transform("names", strip_white_space))
     wanted = F.lit(list(headers.values()))
@@ -136,5 +175,13 @@ def profile_files(files: FileSet) -> DataFrame:
 
 
 def read_lookup(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
-    """Read a dimension or from-to table from a file or a folder of parts. Missing means empty."""
-    return read_records(files_at(spark, path), headers).select(*headers)
+    """Read a dimension or from-to table from a file or a folder of parts. Missing means empty.
+
+    Quoted fields may span lines. Columns beyond ``headers`` follow under their own names.
+    """
+    files = files_at(spark, path)
+    names = read_blocks(files, multiline=True).select(F.explode("names").alias("name"))
+    found = {name for (name,) in names.select(strip_white_space(names.name)).distinct().collect()}
+    records = read_records(files, headers, multiline=True, keep_extras=True)
+    extras = [(name, records.extras[name]) for name in sorted(found - {"", *headers.values()})]
+    return with_extra_columns(records.select(*headers, "extras"), extras, "lookup").drop("extras")

@@ -27,6 +27,7 @@ BLOCK_BYTES = 4 << 20
 _MIN_TASK_BYTES = 1 << 20
 _MAX_TASK_BYTES = 128 << 20
 _MAX_TASK_FILES = 1000
+_LISTING_TASKS = 4
 
 
 def task_uri(spark: SparkSession, path: str) -> str:
@@ -53,10 +54,11 @@ class FileSet:
         return cls(root, listing, count, total or 0, largest or 0)
 
     def blocks(self) -> DataFrame:
-        """One row per block, with the byte ``offset`` where it starts. An empty file has one."""
+        """One row per block, with its ``offset`` and ``length`` in bytes. An empty file has one."""
         last_byte = F.greatest(F.col("size") - 1, F.lit(0))
         offsets = F.sequence(F.lit(0), last_byte, F.lit(self.block_bytes))
-        return self.listing.withColumn("offset", F.explode(offsets))
+        blocks = self.listing.withColumn("offset", F.explode(offsets))
+        return blocks.withColumn("length", F.lit(self.block_bytes))
 
     def fetch(self, blocks: DataFrame) -> DataFrame:
         """Add ``content``: the lines that start within each block, less a byte-order mark.
@@ -76,13 +78,13 @@ class FileSet:
 
             filesystem, root = FileSystem.from_uri(uri)
 
-            def whole_lines(file_path, size, offset):
+            def whole_lines(file_path, size, offset, length):
                 with io.BufferedReader(filesystem.open_input_file(f"{root}/{file_path}")) as file:
                     if offset:
                         file.seek(offset - 1)
                         file.readline()
                     start = file.tell()
-                    content = file.read(max(0, offset + block_bytes - start))
+                    content = file.read(max(0, offset + length - start))
                     if content and not content.endswith(b"\n"):
                         content += file.readline()
                 content = content[: max(0, size - start)]
@@ -90,7 +92,7 @@ class FileSet:
 
             for batch in batches:
                 held, held_bytes = [], 0
-                wanted = batch.select(["file_path", "size", "offset"]).to_pylist()
+                wanted = batch.select(["file_path", "size", "offset", "length"]).to_pylist()
                 for done, block in enumerate(wanted, 1):
                     held.append(whole_lines(**block))
                     held_bytes += len(held[-1])
@@ -111,25 +113,45 @@ class FileSet:
         return math.ceil(max(1, worthwhile, needed))
 
 
-def list_folders(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """The files directly inside the given folders of ``root``. A missing folder is empty."""
+def list_folders(
+    spark: SparkSession, root: str, folders: Sequence[str], page_files: int = 10_000
+) -> DataFrame:
+    """The files directly inside the given folders of ``root``. A missing folder is empty.
+
+    A local or mounted folder is streamed in pages, and several tasks share the work of looking up
+    the sizes. For other file systems Arrow offers only a whole listing, which one task fetches.
+    """
     uri, folders = task_uri(spark, root), list(folders)
+    mounted = uri.startswith("file:")
+    shares = _LISTING_TASKS if mounted else 1
 
     def list_files(batches):
+        import os
+        import zlib
+        from itertools import batched
+
         import pyarrow as pa
         from pyarrow.fs import FileSelector, FileSystem
 
         filesystem, base = FileSystem.from_uri(uri)
-        for batch in batches:
-            for folder in (folders[index] for index in batch["id"].to_pylist()):
-                selector = FileSelector(f"{base}/{folder}", allow_not_found=True)
-                files = [entry for entry in filesystem.get_file_info(selector) if entry.is_file]
-                paths = pa.array([f"{folder}/{file.base_name}" for file in files], pa.string())
-                sizes = pa.array([file.size for file in files], pa.int64())
-                yield from pa.table({"file_path": paths, "size": sizes}).to_batches(10_000)
-
-    one_task_each = spark.range(len(folders), numPartitions=max(1, len(folders)))
-    return one_task_each.mapInArrow(list_files, LISTING_SCHEMA)
+
+        def entries(path, share):
+            if not mounted:
+                found = filesystem.get_file_info(FileSelector(path, allow_not_found=True))
+                yield from ((entry.base_name, entry.size) for entry in found if entry.is_file)
+            elif os.path.isdir(path):
+                for entry in os.scandir(path):
+                    if zlib.crc32(os.fsencode(entry.name)) % shares == share and entry.is_file():
+                        yield entry.name, entry.stat().st_size
+
+        for task in (task for batch in batches for task in batch["id"].to_pylist()):
+            folder = folders[task // shares]
+            for page in batched(entries(f"{base}/{folder}", task % shares), page_files):
+                paths = [f"{folder}/{name}" for name, _ in page]
+                yield pa.record_batch({"file_path": paths, "size": [size for _, size in page]})
+
+    tasks = len(folders) * shares
+    return spark.range(tasks, numPartitions=max(1, tasks)).mapInArrow(list_files, LISTING_SCHEMA)
 
 
 def files_at(spark: SparkSession, path: str) -> FileSet:

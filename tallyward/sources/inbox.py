@@ -56,12 +56,18 @@ def raw_feed(files: FileSet) -> DataFrame:
     return records.withColumns({name: null_if_missing(name) for name in FEED_HEADERS})
 
 
-def restore_files(archive: DataFrame, inbox: str, notices: str | None = None) -> None:
+def restore_files(
+    archive: DataFrame,
+    inbox: str,
+    notices: str | None = None,
+    folders: Sequence[str] = INBOX_FOLDERS,
+) -> None:
     """Write archived deliveries (``file_path``, ``content``) into an inbox as real files.
 
-    Executors write the files, and a retried task writes the same bytes again. A path that does not
-    lead into a folder of the inbox is no delivery and is never written. If ``notices`` names a
-    folder, one row per written file is appended there for a streaming ingest to pick up.
+    Executors write the files, and a retried task writes the same bytes again. Only the paths that a
+    run would read are written, so no other can fail the run, take a delivery's place or lead out of
+    the inbox. If ``notices`` names a folder, one row per written file is appended there for a
+    streaming ingest to pick up.
     """
     uri = task_uri(archive.sparkSession, inbox)
 
@@ -80,6 +86,6 @@ def restore_files(archive: DataFrame, inbox: str, notices: str | None = None) ->
                     sizes.append(file.write(content.as_buffer()))
             yield pa.record_batch({"file_path": batch["file_path"], "size": pa.array(sizes, "i8")})
 
-    contained = archive.where(F.col("file_path").rlike(_CONTAINED_PATH))
+    contained = archive.where(is_delivery(folders) & F.col("file_path").rlike(_CONTAINED_PATH))
     written = contained.select("file_path", "content").mapInArrow(write_files, LISTING_SCHEMA)
     written.write.format("parquet" if notices else "noop").mode("append").save(notices)

@@ -2,7 +2,7 @@
 
 import io
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -76,6 +76,22 @@ def plan_of(rows):
     return text.getvalue()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that receives the plan of every statement run within the block, writes included."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList()
+
+    before = executions()
+    first = before.last().executionId() + 1 if before.nonEmpty() else 0
+    yield plans
+    for number in range(first, executions().last().executionId() + 1):
+        plans.append(history.execution(number).get().physicalPlanDescription())
+
+
 class Stopped(Exception):
     """Stands for the job being killed."""
 

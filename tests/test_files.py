@@ -1,5 +1,8 @@
 """Reading files. Their contents, including the undecodable bytes, are made up for the tests."""
 
+import csv
+import io
+import random
 from dataclasses import replace
 
 import pytest
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyward.reports.feed_quality import header_drift
 from tallyward.schema import DIMENSION_HEADERS, FEED_HEADERS
 from tallyward.sources.delimited import profile_files, read_lookup, read_records
+from tallyward.sources.files import list_folders
 from tallyward.sources.inbox import list_deliveries, manifest, raw_feed, restore_files
 from tallyward.sources.tables import local_table
 from tests.helpers import HEADER, listed, write_files
@@ -125,3 +129,37 @@ def test_restoring_is_byte_for_byte_and_stays_inside_the_inbox(spark, tmp_path):
     restore_files(archive, str(tmp_path / "inbox"))
     written = {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
     assert written == {tmp_path / "inbox/sistema/a.gz": content}
+
+
+def test_clashing_paths_that_are_no_deliveries_block_none(spark, tmp_path):
+    paths = ["sistema/old", "sistema/old/b.csv", "sistema/a.csv/c.csv", "sistema/a.csv", "sistema"]
+    archive = local_table(spark, [(p, b"UF") for p in paths], "file_path string, content binary")
+    restore_files(archive, str(tmp_path))
+    files = list_deliveries(spark, str(tmp_path))
+    assert listed(files.listing, "file_path") == [("sistema/a.csv",)]
+
+
+def test_a_listing_is_shared_among_tasks_and_misses_no_file(spark, tmp_path):
+    files = {f"sistema/{number}.csv": "x" * number for number in range(200)}
+    listing = list_folders(spark, write_files(tmp_path, files), ["sistema"], page_files=7)
+    assert listed(listing, "file_path", "size") == sorted((n, len(x)) for n, x in files.items())
+    assert max(row[1] for row in listing.groupBy(F.spark_partition_id()).count().collect()) < 70
+
+
+def test_a_lookup_keeps_line_breaks_and_further_columns(spark, tmp_path):
+    text = 'ClienteId,Segmento,Região.1,SEGMENTO\n1,"Ouro\nVIP",Sul,x\n2,Prata\n'
+    dimension = read_lookup(spark, write_files(tmp_path, {"a.csv": text}), DIMENSION_HEADERS)
+    assert dimension.columns == ["cliente_id", "segmento", "Região.1", "SEGMENTO (2)"]
+    rows = sorted(dimension.collect())
+    assert rows == [("1", "Ouro\nVIP", "Sul", "x"), ("2", "Prata", None, None)]
+
+
+@pytest.mark.parametrize("block_bytes", [3, 50, 10**6])
+def test_fields_span_lines_as_in_the_standard_library(spark, tmp_path, block_bytes):
+    body = random.Random(3).choices(["é", "b", '"', '"', ";", ",", "\n", "\r\n"], k=1500)
+    text = "\n\nx;y\n" + "".join(body)
+    files = list_deliveries(spark, write_files(tmp_path, {"sistema/a.csv": text}))
+    records = read_records(replace(files, block_bytes=block_bytes), {"x": "x", "y": "y"}, True)
+    rows = [row for row in csv.reader(io.StringIO(text, newline=""), delimiter=";") if row]
+    expected = [(number, *row, None)[:3] for number, row in enumerate(rows)]
+    assert listed(records, "record_no", "x", "y") == expected[1:]

@@ -59,6 +59,13 @@ def test_report_dates(gives):
     gives(dates.parse_date, expected | {"0001-01-01": date.min, "31/12/9999": date.max})
 
 
+def test_exported_dates(gives):
+    timed = ["2024-02-05 10:00", " 5/2/2024T23:59:59.000Z", "2024/02/05T23:59-03:00", "2024-02-05"]
+    refused = ["2024-02-05 25:00", "2024-02-05 10", "2024-02-05Z", "2024-02-05 10:00.5", None]
+    expected = dict.fromkeys(timed, date(2024, 2, 5)) | dict.fromkeys(refused)
+    gives(dates.parse_exported_date, expected)
+
+
 def test_loader_dates_take_no_padding_and_no_time(gives):
     refused = [" 2024-02-05", "2024-02-05\n", "2024-02-05 10:00:00"]
     gives(dates.parse_plain_date, {"5/2/2024": date(2024, 2, 5)} | dict.fromkeys(refused))
@@ -74,6 +81,11 @@ def test_numbers(gives):
         "0.00005": "0.0001",
         "-0.00005": "-0.0001",
         "1e-999": "0",
+        "1e-10000": "0",
+        "-7e-99999999999999": "0",
+        "0e50": "0",
+        "5e-5": "0.0001",
+        "0." + "0" * 20_000 + "1e20001": "1",
         "99999999999999.9999": "99999999999999.9999",
     }
     words = ["12,5", "1 000", "NaN", "Infinity", "1d", "0x1", "\N{ARABIC-INDIC DIGIT ONE}", ".", ""]

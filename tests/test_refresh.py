@@ -10,19 +10,33 @@ from tallyward.cli import main
 from tallyward.operators.filters import Filters
 from tallyward.operators.recode import InlineRecoding
 from tallyward.plans import publishing
+from tallyward.plans.incremental_refresh import IncrementalRefresh
+from tallyward.plans.ingest import ingest
 from tallyward.plans.refresh import refresh_all, take_in
 from tallyward.reports.audit import Audit
 from tallyward.reports.pivots import CategoryInsurerPivot
 from tallyward.schema import DIMENSION_HEADERS
 from tallyward.settings import Settings
 from tallyward.sources.delimited import read_lookup
+from tallyward.sources.inbox import list_deliveries
 from tallyward.sources.tables import read_table
 from tallyward.storage.database import embedded_database
 from tallyward.storage.formats import delimited_text
 from tallyward.storage.load_log import LoadLog
 from tallyward.storage.report_folder import ReportFolder
 from tallyward.storage.visit_store import VisitStore
-from tests.helpers import HEADER, NOW, Stopped, bag, listed, stop_at_commit, write_files
+from tests.helpers import (
+    HEADER,
+    NOW,
+    Stopped,
+    bag,
+    executed_plans,
+    listed,
+    stop_at_commit,
+    stored,
+    visit,
+    write_files,
+)
 
 PROVIDER_FILE = f"""{HEADER}
 2024-01-10,1,OpA,P1,A,2,10.00,SP,
@@ -124,24 +138,87 @@ def test_pivot(site):
     assert pivot.collect() == [("2024-01", 0, 30, 40, 0), ("2024-02", 100, 0, 60, -30)]
 
 
-def test_a_wide_pivot_continues_on_further_sheets(spark, site, tmp_path):
+def test_a_wide_pivot_is_one_table_with_its_labels_as_written(spark, tmp_path):
+    insurers = ["${env:HOME}", *(f"Op{number}" for number in range(2099))]
     reports = ReportFolder(spark, str(tmp_path))
-    publishing.publish_pivot(reports, site.result.detail, width=3)
-    second = publishing.pivot_sheet_name(2)
-    assert reports.read(second).collect() == [("2024-01", 0), ("2024-02", -30)]
-    publishing.publish_pivot(reports, site.result.detail)
-    assert reports.read(second).isEmpty()
+    publishing.publish_pivot(reports, stored(spark, *(visit("1", insurer=i) for i in insurers)))
+    assert reports.names() == [publishing.PIVOT]
+    pivot = reports.read(publishing.PIVOT)
+    assert len(pivot.columns) == 2101 and pivot.columns[1] == "1: A | ${env:HOME}"
+    assert sum(pivot.first()[1:]) == 21_000
 
 
-def test_sheets_hold_every_pair_once_under_distinct_names(spark, odd_dir):
+def test_the_wide_form_holds_every_pair_once_under_distinct_names(spark, odd_dir):
     pivot = CategoryInsurerPivot(read_table(spark, odd_dir, "detail_sheet"))
-    sheets = [sheet.drop("mes") for sheet in pivot.sheets(width=11)]
-    titles = {title.lower() for sheet in sheets for title in sheet.columns}
-    cells = [cell for sheet in sheets for row in sheet.collect() for cell in row]
+    sheet = pivot.wide_form().drop("mes")
+    titles = {title.lower() for title in sheet.columns}
+    cells = [cell for row in sheet.collect() for cell in row]
     assert len(titles) == pivot.long_form().select("categoria", "operadora").distinct().count()
     assert sorted(cells) == sorted(row.receita for row in pivot.long_form().collect())
 
 
+def test_the_refresh_joins_once_and_shuffles_one_ordering(spark, tmp_path, no_broadcast):
+    fresh = Site(spark, tmp_path, INBOX)
+    with executed_plans(spark) as plans:
+        fresh.refresh()
+    assert len([plan for plan in plans if "Join" in plan and "segmento" in plan]) == 1
+    (reducing,) = [plan for plan in plans if "partial_max_by" in plan]
+    assert max(line.count("partial_max_by") for line in reducing.splitlines()) == 1
+    assert not [plan for plan in plans if "Cartesian" in plan or "NestedLoop" in plan]
+
+
+def test_extra_columns_reach_the_detail_and_replace_nothing(spark, tmp_path):
+    row = "2024-01-10,1,OpA,P1,A,1,10,SP,10"
+    files = {
+        "sistema/a.csv": f"{HEADER},Old\n{row},replaced",
+        "sistema/b.csv": f"{HEADER},receita,a.`b,alto_valor,extras,\n{row},r, padded ,NA,e,unnamed",
+        "clientes.csv": "ClienteId,Segmento,Regiao,UF\n1,Ouro,Sul,RS",
+    }
+    extended = Site(spark, tmp_path, files)
+    assert list(extended.refresh().detail.first().asDict().items())[8:] == [
+        ("receita", 10),
+        ("segmento", "Ouro"),
+        ("a.`b", " padded "),
+        ("alto_valor (2)", None),
+        ("extras (2)", "e"),
+        ("receita (2)", "r"),
+        ("Regiao", "Sul"),
+        ("UF (2)", "RS"),
+        ("alto_valor", 1),
+    ]
+    assert extended.reports.read(publishing.DIMENSION).first() == ("1", "Ouro", "Sul", "RS")
+
+
+def test_reading_only_new_files_equals_a_full_refresh(spark, site, tmp_path, monkeypatch):
+    reports = ReportFolder(spark, str(tmp_path / "reports"))
+
+    def job():
+        return IncrementalRefresh(str(tmp_path / "state"), reports, SETTINGS)
+
+    def deliver(name):
+        return write_files(tmp_path / "inbox", {name: INBOX[name]})
+
+    # The insurer's corrections arrive first, but come last in ingest order.
+    assert job().run(deliver("operadoras/a.txt"), site.dimension).records_read == 2
+    inbox, stopping = deliver("sistema/z.csv"), job()
+    stop_at_commit(monkeypatch, stopping.files)
+    with pytest.raises(Stopped):
+        stopping.run(inbox, site.dimension)
+    assert job().run(inbox, site.dimension).records_read == 8
+    assert job().run(inbox, site.dimension) is None
+    expected = {name: rows for name, rows in site.published().items() if name != publishing.AUDIT}
+    assert {name: bag(reports.read(name)) for name in reports.names()} == expected
+
+
+def test_export_options_are_off_unless_asked_for(spark, tmp_path):
+    text = 'Data,Operadora\n2024-01-10 10:00,"two\nlines"\n2024-01-10 25:00,x'
+    files = list_deliveries(spark, write_files(tmp_path, {"sistema/a.csv": text}))
+    assert ingest(files, Settings())[1:] == (3, 3)
+    exported = ingest(files, Settings(multiline=True, more_date_forms=True))
+    assert exported[1:] == (2, 1)
+    assert listed(exported.rows, "data_atend", "operadora") == [(date(2024, 1, 10), "two\nlines")]
+
+
 def test_missing_or_empty_detail_leaves_the_reports_untouched(spark, site, tmp_path):
     reports = ReportFolder(spark, str(tmp_path))
     for detail in (site.result.detail, None, site.result.detail.limit(0)):
