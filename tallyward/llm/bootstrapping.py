@@ -1,8 +1,8 @@
 """Mutual bootstrapping on a graph of patterns and the instances that they extract.
 
 After Agichtein and Gravano, "Snowball" (ACM DL 2000). A pattern is trusted as far as the instances
-that it extracts are, and a trusted pattern vouches for the rest of its instances. Each round is
-two joins with map-side sums, and is written to the shared folder.
+that it extracts are, and a trusted pattern vouches for the rest of its instances. Each iteration
+is two joins with map-side sums, and is written to the shared folder.
 """
 
 from __future__ import annotations
@@ -21,26 +21,26 @@ class BootstrapSettings:
     """A pattern needs ``min_support`` distinct known instances and ``min_confidence``.
 
     Its confidence is the sum of its instances' confidences, divided by their number plus one.
-    ``rounds`` bounds how many steps from a seed the search may drift.
+    ``iterations`` bounds how many steps from a seed the search may drift.
     """
 
     min_support: int = 3
     min_confidence: float = 0.7
-    rounds: int = 4
+    iterations: int = 4
 
 
 def bootstrap(edges: DataFrame, seeds: DataFrame, settings: BootstrapSettings) -> DataFrame:
-    """Each known ``instance`` with its ``confidence`` and the ``round`` that found it.
+    """Each known ``instance`` with its ``confidence`` and the ``iteration`` that found it.
 
     ``edges`` has ``pattern`` and ``instance``. Repeated edges count once, so copies of a document
-    lend a pattern no support. Seeds have confidence 1 and round 0. A new instance takes the
-    confidence of its best pattern. The search ends early when a round finds nothing.
+    lend a pattern no support. Seeds have confidence 1 and iteration 0. A new instance takes the
+    confidence of its best pattern. The search ends early when an iteration finds nothing.
     """
-    certain = seeds.distinct().withColumns({"confidence": F.lit(1.0), "round": F.lit(0)})
+    certain = seeds.distinct().withColumns({"confidence": F.lit(1.0), "iteration": F.lit(0)})
     known = ScratchTable(certain, "seeds").rows
     with ScratchTable(edges.distinct(), "edges") as graph:
-        for number in range(1, settings.rounds + 1):
-            found = _vouched_for(graph, known, settings).withColumn("round", F.lit(number))
+        for number in range(1, settings.iterations + 1):
+            found = _vouched_for(graph, known, settings).withColumn("iteration", F.lit(number))
             found = ScratchTable(found, "instances").rows
             if found.isEmpty():
                 break

@@ -42,7 +42,10 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document repeats itself, and whether it is kept."""
-    return judge_repetition(read_corpus_table(spark, data_dir)).drop("repeats")
+    return judge_repetition(read_corpus_table(spark, data_dir)).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "repeat_chars", "longest_repeat"),
+    )
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

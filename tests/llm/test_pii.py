@@ -90,10 +90,10 @@ def handles_in_context():
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize(("rounds", "expected"), [(1, "ZX-81-Q7"), (4, "[IDENTIFIER]")])
-def test_contexts_reveal_unseen_identifiers_round_by_round(spark, no_broadcast, rounds, expected):
+@pytest.mark.parametrize(("steps", "expected"), [(1, "ZX-81-Q7"), (4, "[IDENTIFIER]")])
+def test_contexts_reveal_unseen_identifiers_step_by_step(spark, no_broadcast, steps, expected):
     source = documents(spark, handles_in_context())
-    masked = mask_personal_data(source, settings=BootstrapSettings(rounds=rounds))
+    masked = mask_personal_data(source, settings=BootstrapSettings(iterations=steps))
     assert [text for _, text in listed(masked, "doc_id", "text")[-5:]] == [
         "my login [IDENTIFIER]",
         f"my login {expected}",
