@@ -20,12 +20,13 @@ from tallyward.operators.joins import lookup_join
 class BootstrapSettings:
     """A pattern needs ``min_support`` distinct known instances and ``min_confidence``.
 
-    Its confidence is the sum of its instances' confidences, divided by their number plus one.
+    Its confidence is the sum of its instances' confidences, divided by their number plus one, so
+    by default it is trusted if what it extracts is more likely personal than not.
     ``iterations`` bounds how many steps from a seed the search may drift.
     """
 
     min_support: int = 3
-    min_confidence: float = 0.7
+    min_confidence: float = 0.5
     iterations: int = 4
 
 

@@ -185,7 +185,7 @@ def _passes_luhn(digits: Column) -> Column:
 
 
 def _patterns(before: Column, instance: Column, after: Column) -> Column:
-    """The lexical patterns of a mention: two words before anything, or one word beside its shape.
+    """The lexical patterns of a mention: one or two words before it, or one beside its shape.
 
     A shape has ``a`` for a run of letters and ``9`` for up to three digits.
     """
@@ -199,6 +199,7 @@ def _patterns(before: Column, instance: Column, after: Column) -> Column:
     return F.array_compact(
         F.array(
             F.concat(second_last, F.lit(" "), last, F.lit(" <*>")),
+            F.concat(last, F.lit(" <*>")),
             F.concat(last, F.lit(" <"), shape, F.lit(">")),
             F.concat(F.lit("<"), shape, F.lit("> "), F.get(words(after), 0)),
         )
