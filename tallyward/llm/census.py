@@ -19,7 +19,7 @@ _SEEN = Records(key="u4", count="u1")
 _REPEATED = Records(key="u4", count="u4")
 
 
-def report(shard: int, hashes: np.ndarray, buckets: int) -> pa.Table:
+def report_counts(shard: int, hashes: np.ndarray, buckets: int) -> pa.Table:
     """A shard's parcels for ``tally``. It adds at most 255 to the count of one fingerprint."""
     keys, counts = np.unique(_short_keys(hashes, buckets), return_counts=True)
     return _SEEN.deal(shard, keys >> 32, key=keys, count=np.minimum(counts, 255))

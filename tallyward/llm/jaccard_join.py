@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm import census
 from tallyward.llm.arrays import offsets_of, owners_of, sums, window_starts
+from tallyward.llm.census import counts_of, report_counts, tally
 from tallyward.llm.documents import id_and_text, with_row_key
 from tallyward.llm.hashing import combine, mix, slide
 from tallyward.llm.scratch import ScratchTable
@@ -102,7 +102,7 @@ def _members(documents: DataFrame, settings: JaccardSettings) -> DataFrame:
     texts = id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
     shards = Shards.of(texts, settings.shard_bytes)
     count = partial(_count_shingles, words=settings.shingle_words, buckets=shards.count)
-    frequencies = census.tally(shards.apply(count, PARCELS), shards.count)
+    frequencies = tally(shards.apply(count, PARCELS), shards.count)
     build = partial(_matrix_rows, settings=settings, buckets=shards.count)
     with (
         ScratchTable(shards.apply(build, _ROWS, frequencies), "shingles") as rows,
@@ -139,7 +139,7 @@ def _shingle_sets(documents: pa.Table, length: int) -> tuple[np.ndarray, np.ndar
 
 
 def _count_shingles(shard: int, documents: pa.Table, words: int, buckets: int) -> pa.Table:
-    return census.report(shard, _shingle_sets(documents, words)[0], buckets)
+    return report_counts(shard, _shingle_sets(documents, words)[0], buckets)
 
 
 def _matrix_rows(
@@ -148,7 +148,7 @@ def _matrix_rows(
     """Each document's columns that others have too, rarest first; none if it cannot link."""
     shingles, offsets = _shingle_sets(documents, settings.shingle_words)
     sizes, owners = np.diff(offsets), owners_of(offsets)
-    frequencies = census.counts_of(shingles, tallies, buckets)
+    frequencies = counts_of(shingles, tallies, buckets)
     n_shared = sums(frequencies > 1, offsets)
     least_overlap = np.maximum(-(-settings.min_percent * sizes // 100), 1)
     n_probes = np.maximum(n_shared - least_overlap + 1, 0)

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm import census
 from tallyward.llm.arrays import SPAN_LIST, cover, find, owners_of, runs, sums, window_starts
+from tallyward.llm.census import bucket_of, counts_of, report_counts, tally
 from tallyward.llm.documents import id_and_text
 from tallyward.llm.hashing import mix, slide
 from tallyward.llm.scratch import ScratchTable
@@ -92,13 +92,13 @@ def repeat_lengths(
 def _levels(shards: Shards, length: int) -> Iterator[_Level]:
     """Levels of doubling length, up to the first empty one. Each replaces the one before."""
     count = partial(_count_all, length=length, buckets=shards.count)
-    table = ScratchTable(census.tally(shards.apply(count, PARCELS), shards.count), "repeats")
+    table = ScratchTable(tally(shards.apply(count, PARCELS), shards.count), "repeats")
     yield _Level(length, table.rows)
     while not table.rows.isEmpty():
         count = partial(_count_extended, half=length, buckets=shards.count)
         with table as repeated:
             reports = shards.apply(count, PARCELS, repeated)
-            table = ScratchTable(census.tally(reports, shards.count), "repeats")
+            table = ScratchTable(tally(reports, shards.count), "repeats")
         length *= 2
         yield _Level(length, table.rows)
 
@@ -106,7 +106,7 @@ def _levels(shards: Shards, length: int) -> Iterator[_Level]:
 def _count_all(shard: int, documents: pa.Table, length: int, buckets: int) -> pa.Table:
     words = Texts.of(documents["text"]).words()
     windows = slide(words.hashes, length)[window_starts(words.offsets, length)]
-    return census.report(shard, windows, buckets)
+    return report_counts(shard, windows, buckets)
 
 
 def _count_extended(
@@ -114,14 +114,14 @@ def _count_extended(
 ) -> pa.Table:
     words = Texts.of(documents["text"]).words()
     starts = _candidates(words, repeated, 2 * half, half, buckets)
-    return census.report(shard, slide(words.hashes, 2 * half)[starts], buckets)
+    return report_counts(shard, slide(words.hashes, 2 * half)[starts], buckets)
 
 
 def _candidates(
     words: Words, repeated: pa.Table, length: int, half: int, buckets: int
 ) -> np.ndarray:
     """The starts of the windows whose first and last ``half`` words both repeat."""
-    survived = census.counts_of(slide(words.hashes, half), repeated, buckets) > 1
+    survived = counts_of(slide(words.hashes, half), repeated, buckets) > 1
     starts = window_starts(words.offsets, length)
     return starts[survived[starts] & survived[starts + length - half]]
 
@@ -155,7 +155,7 @@ def _claim(
     windows = slide(words.hashes, length)[starts]
     earliest = _earliest(windows, _ids_at(documents, words, starts))
     distinct, once = np.unique(windows, return_index=True)
-    targets = census.bucket_of(slide(mix(words.hashes), length)[starts[once]], buckets)
+    targets = bucket_of(slide(mix(words.hashes), length)[starts[once]], buckets)
     return _CLAIMS.deal(shard, targets, window=distinct, doc_id=earliest[once])
 
 

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm import census
 from tallyward.llm.arrays import SPAN_LIST, batches, changes, cover, ranges, run_offsets, runs, sums
+from tallyward.llm.census import counts_of, report_counts, tally
 from tallyward.llm.documents import id_and_text
 from tallyward.llm.hashing import mix, octets, slide
 from tallyward.llm.run_length_index import RunLengthIndex
@@ -96,7 +96,7 @@ def remove_repeated_strings(
 
 def _repeated_segments(pieces: Shards, length: int, choices: int) -> DataFrame:
     cut = _Cut(length, choices, pieces.count)
-    tallies = census.tally(pieces.apply(partial(_count_anchors, cut=cut), PARCELS), pieces.count)
+    tallies = tally(pieces.apply(partial(_count_anchors, cut=cut), PARCELS), pieces.count)
     segments = pieces.apply(partial(_cut_out, cut=cut), _SEGMENTS, tallies)
     return segments.withColumn("text_hash", F.xxhash64("text"))
 
@@ -178,7 +178,7 @@ def _count_anchors(shard: int, rows: pa.Table, cut: _Cut) -> pa.Table:
         endings[least.astype(np.uint16)] = True
         likely = hashes[endings.take(hashes.astype(np.uint16))]
         occurrences.append(likely[np.isin(likely, least)])
-    return census.report(shard, mix(np.concatenate(occurrences)), cut.buckets)
+    return report_counts(shard, mix(np.concatenate(occurrences)), cut.buckets)
 
 
 def _cut_out(shard: int, rows: pa.Table, tallies: pa.Table, cut: _Cut) -> dict:
@@ -189,7 +189,7 @@ def _cut_out(shard: int, rows: pa.Table, tallies: pa.Table, cut: _Cut) -> dict:
         found.append((done + starts, done + starts + counts + cut.length - 1, mix(least)))
         done += len(block.data)
     starts, ends, anchors = map(np.concatenate, zip(*found))
-    repeated = census.counts_of(anchors, tallies, cut.buckets) > 1
+    repeated = counts_of(anchors, tallies, cut.buckets) > 1
     starts, ends = starts[repeated], ends[repeated]
     owners = np.searchsorted(texts.offsets, starts, "right") - 1
     data = texts.data.tobytes()
