@@ -91,9 +91,11 @@ def drop_near_duplicates(
     Rows without words are each a component of their own, but equal id and text never stay twice.
     """
     firsts = _members(documents, settings).where("doc_id <=> component_id")
+    # A component's smallest id may be on several rows. Rows outside the matrix have no group.
+    ungrouped = F.when(F.isnull("group_id"), F.col("text_hash"))
     first = F.min(F.struct("doc_id", "text_hash")).alias("row_key")
-    keepers = firsts.groupBy("group_id", "doc_id", F.when(F.isnull("group_id"), F.col("text_hash")))
-    kept = with_row_key(documents).join(keepers.agg(first), "row_key", "left_semi")
+    keepers = firsts.groupBy("group_id", "doc_id", ungrouped).agg(first)
+    kept = with_row_key(documents).join(keepers, "row_key", "left_semi")
     return kept.dropDuplicates(["row_key"]).select("row.*")
 
 
