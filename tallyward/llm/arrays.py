@@ -90,6 +90,14 @@ def stable_sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return packed >> shift, packed & ((1 << shift) - 1)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct non-negative integers in order, and each key's place among them."""
+    keys, order = stable_sort(keys)
+    first, places = changes(keys), np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(first) - 1
+    return keys[first], places
+
+
 def find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     """Each value's index in ``among``, or -1."""
     return pc.index_in(values, pa.array(among)).fill_null(-1).to_numpy()

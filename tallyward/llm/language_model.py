@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyward.llm.arrays import find, offsets_of, sums
+from tallyward.llm.arrays import distinct, offsets_of, sums
 from tallyward.llm.documents import id_and_text
 from tallyward.llm.scratch import ScratchTable
 from tallyward.llm.seating import StirlingRatios, draw_tables
@@ -182,9 +182,9 @@ def _distinct_pairs(encoded: pa.Table, stripes: int) -> tuple[np.ndarray, np.nda
 
     The context of a text's first word is the end token, which the text before it supplies.
     """
-    ids, words = np.unique(TOKENS.read(encoded)["id"], return_inverse=True)
-    distinct, which = np.unique(np.roll(words, 1) << 32 | words, return_inverse=True)
-    (places, stripe_of), (contexts, words) = np.divmod(ids, stripes), _halves(distinct)
+    ids, words = distinct(TOKENS.read(encoded)["id"])
+    pairs, which = distinct(np.roll(words, 1) * len(ids) + words)
+    (places, stripe_of), (contexts, words) = np.divmod(ids, stripes), np.divmod(pairs, len(ids))
     cells = stripe_of[contexts] * stripes + stripe_of[words]
     return cells, places[contexts] << 32 | places[words], which
 
@@ -205,7 +205,7 @@ def _count_pairs(shard: int, encoded: pa.Table, stripes: int) -> pa.Table:
 def _first_seating(cell: int, parcels: pa.Table) -> pa.Table:
     """One table for each dish that has customers, which is interpolated Kneser-Ney."""
     counted = _PAIRS.read(parcels)
-    pairs, which = np.unique(counted["pair"], return_inverse=True)
+    pairs, which = distinct(counted["pair"])
     dishes = np.zeros(len(pairs), _DISHES.dtype)
     dishes["pair"], dishes["customers"] = pairs, np.bincount(which, counted["count"])
     dishes["tables"] = dishes["customers"] > 0
@@ -281,7 +281,7 @@ def _reseat_cell(cell: int, parcel: pa.Table, stripes: pa.Table, sweep: _Sweep)
 
 def _look_up(cell: int, questions: pa.Table, parcel: pa.Table) -> pa.Table:
     dishes = _DISHES.read(parcel)
-    found = dishes["probability"][find(_PAIRS.read(questions)["pair"], dishes["pair"])]
+    found = dishes["probability"][np.searchsorted(dishes["pair"], _PAIRS.read(questions)["pair"])]
     return _PROBABILITIES.deal(cell, senders_of(questions), probability=found)
 
 

@@ -22,6 +22,7 @@ from tallyward.operators.tuning import shuffle_partitions
 
 # A task needs about twenty times this much memory.
 SHARD_BYTES = 8 << 20
+_TRANSPOSED_AT_ONCE = 1024
 
 PARCELS = pa.schema(
     {"target": pa.int64(), "sender": pa.int64(), "count": pa.int64(), "records": pa.binary()}
@@ -132,7 +133,16 @@ class CompressedRecords(Records):
         codec = pa.Codec("zstd", 1)
         rows = records.view(np.uint8).reshape(-1, self.dtype.itemsize)
         parts = (rows[start:end] for start, end in zip(offsets, offsets[1:]))
-        return pa.array([codec.compress(part.T.ravel(), asbytes=True) for part in parts])
+        return pa.array([codec.compress(_byte_planes(part), asbytes=True) for part in parts])
+
+
+def _byte_planes(rows: np.ndarray) -> np.ndarray:
+    """Transposed a few rows at a time, so that each is fetched from memory only once."""
+    planes = np.empty(rows.shape[::-1], np.uint8)
+    for first in range(0, len(rows), _TRANSPOSED_AT_ONCE):
+        some = slice(first, first + _TRANSPOSED_AT_ONCE)
+        planes[:, some] = rows[some].T
+    return planes.ravel()
 
 
 def senders_of(parcels: pa.Table) -> np.ndarray:
