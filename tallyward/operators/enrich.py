@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.functions.text import clean_text
+from tallyward.operators.extras import column_named
 from tallyward.operators.joins import lookup_join
 
 
@@ -16,18 +17,27 @@ def clean_dimension(dimension: DataFrame) -> DataFrame:
     return dimension.withColumns({name: clean_text(name) for name in ("cliente_id", "segmento")})
 
 
+def dimension_entries(dimension: DataFrame) -> DataFrame:
+    """A cleaned dimension as it crosses the join: identical rows as one, with their number."""
+    return (
+        dimension.where(F.col("cliente_id").isNotNull())
+        .groupBy(*map(column_named, dimension.columns))
+        .agg(F.count("*").alias("_copies"))
+    )
+
+
 def add_segments(visits: DataFrame, dimension: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """Left-join a cleaned dimension by customer, adding its columns and the flag ``matched``.
 
     A null id matches nothing, and a visit is repeated once per dimension row of its customer.
-    Identical dimension rows cross the join as one row with a count. ``spread_by`` names columns
-    that tell one customer's visits apart, for splitting corporate accounts.
+    ``spread_by`` names columns that tell one customer's visits apart, for splitting corporate
+    accounts.
     """
-    entries = (
-        dimension.where(F.col("cliente_id").isNotNull())
-        .groupBy(*dimension.columns)
-        .agg(F.count("*").alias("_copies"))
-    )
+    return add_entries(visits, dimension_entries(dimension), spread_by)
+
+
+def add_entries(visits: DataFrame, entries: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """``add_segments`` for jobs that join the same ``dimension_entries`` again and again."""
     each_copy = F.explode_outer(F.sequence(F.lit(1), "_copies"))
     return (
         lookup_join(visits, entries, ["cliente_id"], spread_by)

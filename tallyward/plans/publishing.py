@@ -90,12 +90,16 @@ def publish_all(reports: ReportFolder, segmented: DataFrame, settings: Settings)
 
     ``segmented`` is scanned several times, so it should be a written table and not a join.
     """
-    threshold = revenue_threshold(segmented)
-    published = reports.publish(DETAIL, flag_high_value(segmented, threshold))
-    detail = published.select(*DETAIL_COLUMNS, "segmento")
+    detail = segmented.select(*DETAIL_COLUMNS, "segmento")
     group, series = settings.dashboard_group, settings.dashboard_series
-    row_count, *_ = run_together(
+
+    def publish_detail() -> tuple[DataFrame, Decimal]:
+        threshold = revenue_threshold(detail)
+        return reports.publish(DETAIL, flag_high_value(segmented, threshold)), threshold
+
+    (published, threshold), row_count, *_ = run_together(
         reports.spark,
+        publish_detail,
         detail.count,
         lambda: publish_rankings(reports, detail),
         lambda: publish_pivot(reports, detail),

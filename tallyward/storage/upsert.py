@@ -7,6 +7,7 @@ joined. New keys are appended, and only the files that hold an overwritten row a
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +38,8 @@ class Upsert:
     ):
         self._table = table
         empty = Contents((schema or changes.schema).jsonValue())
-        self._held = table.contents if table.exists else empty
-        stored = table.scan(self._held, months, with_file=True)
+        held = table.contents if table.exists else empty
+        stored = table.scan(held, months, with_file=True)
         matched = materialize(match_changes(changes, stored, version), "matched")
         self.inserts = matched.where(F.isnull(FILE)).drop(FILE)
         self._updates = matched.where(F.isnotnull(FILE)).drop(FILE)
@@ -47,18 +48,22 @@ class Upsert:
         if strays := {month for month, _, _ in counts}.difference(months):
             raise ValueError(f"the changes also touch the months {sorted(strays)}")
         self.inserted = sum(count for _, file, count in counts if file is None)
-        self.updated = sum(count for _, file, count in counts if file)
-        self.rewritten_files = [file for _, file, _ in counts if file]
+        self._files = [file for _, file, _ in counts if file]
+        self._rewritten = table.scan(replace(held, folders={"": self._files}))
+
+    def even_layout(self) -> layouts.Layout:
+        """Equal shares for all tasks of the rows that the commit will write."""
+        written = self._rewritten.unionByName(self.inserts, allowMissingColumns=True)
+        return layouts.even_shares(written)
 
     def commit(
         self, inserts: DataFrame | None = None, layout: layouts.Layout | None = None, **properties
     ) -> None:
         """Write and commit the changes. ``inserts`` replaces the new rows, say to give them ids."""
-        table, files = self._table, self.rewritten_files
-        held = table.scan(Contents(self._held.schema, {"": files}, self._held.reading))
-        rows = (self.inserts if inserts is None else inserts).select(held.columns)
-        layout = layout or layouts.even_shares(held.unionByName(rows))
-        if files:
-            updates = self._updates.select(held.columns)
-            rows = without_keys(held, updates).unionByName(updates).unionByName(rows)
-        table.append(table.stage(rows, layout), without=files, **properties)
+        table, columns = self._table, self._rewritten.columns
+        rows = (self.inserts if inserts is None else inserts).select(columns)
+        if self._files:
+            updates = self._updates.select(columns)
+            rows = without_keys(self._rewritten, updates).unionByName(updates).unionByName(rows)
+        written = table.stage(rows, layout or self.even_layout())
+        table.append(written, without=self._files, **properties)

@@ -181,9 +181,10 @@ class VisitStore:
         schema = self.read(months=()).schema
         upsert = Upsert(self.table, changes.drop("id"), months, version, schema)
         inserts, last_id = upsert.inserts, self.last_id
-        if upsert.inserted:
-            inserts, last_id = self._new_rows(inserts, last_id)
-        upsert.commit(inserts, self._clustering, last_id=last_id, **properties)
+        with alongside(self.spark, lambda: self._clustering or upsert.even_layout()) as layout:
+            if upsert.inserted:
+                inserts, last_id = self._new_rows(inserts, last_id)
+        upsert.commit(inserts, layout.result(), last_id=last_id, **properties)
 
     @property
     def _clustering(self) -> layouts.Layout | None:
