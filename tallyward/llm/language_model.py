@@ -14,6 +14,7 @@ given the others' tables from the sweep before (Newman and others, JMLR 2009).
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -32,6 +33,7 @@ from tallyward.llm.shards import (
     SHARD_BYTES,
     CompressedRecords,
     Shards,
+    fold_per_target,
     per_target,
     senders_of,
 )
@@ -157,7 +159,7 @@ def _train(pairs: DataFrame, sweep: _Sweep) -> ScratchTable:
     for number in range(sweep.settings.burn_in + sweep.settings.samples):
         sweep = sweep._replace(number=number)
         shares = per_target(partial(_share_totals, stripes=stripes), PARCELS, grid, cells.rows)
-        root = per_target(partial(_reseat_root, sweep=sweep), _STRIPES, stripes, shares)
+        root = fold_per_target(partial(_reseat_root, sweep=sweep), _STRIPES, stripes, shares)
         with cells as dishes, ScratchTable(root, "root") as words:
             customers, tables = _totals(words, "root_customers", "root_tables")
             sweep = sweep._replace(root_customers=customers, root_tables=tables)
@@ -227,11 +229,10 @@ def _share_totals(cell: int, parcel: pa.Table, stripes: int) -> pa.Table:
     return pa.concat_tables([by_context, share(cell % stripes, words, root_customers=tables)])
 
 
-def _reseat_root(stripe: int, parcels: pa.Table, sweep: _Sweep) -> pa.Table:
+def _reseat_root(stripe: int, parcels: Iterator[pa.RecordBatch], sweep: _Sweep) -> pa.Table:
     """A stripe's words by place. The last record is empty and stands for all places beyond."""
     words = np.zeros(1, _WORDS.dtype)
-    for row in range(len(parcels)):
-        share = _SHARES.read(parcels[row : row + 1])
+    for share in map(_SHARES.read, parcels):
         if (lacking := int(share["place"][-1]) + 2 - len(words)) > 0:
             words = np.append(words, np.zeros(lacking, _WORDS.dtype))
         for name in _TOTALS:

@@ -7,12 +7,12 @@ Here all records from one sender to one target share a row, called a parcel.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -34,26 +34,38 @@ def per_target(
 ) -> DataFrame:
     """Call ``function(target, *tables)`` with the rows that one or two inputs have for a target.
 
-    It returns a table, or a mapping of names to arrays, which is converted to ``schema``. The
-    ``targets`` are dealt to the tasks in turn; hashing would give some tasks several times as many.
+    It returns a table, or a mapping of names to arrays, which is converted to ``schema``.
     """
 
     def call(key: tuple, *tables: pa.Table) -> pa.Table:
         return pa.table(function(key[0].as_py(), *tables)).select(schema.names).cast(schema)
 
-    tasks = math.ceil(targets / max(1, targets // shuffle_partitions(inputs[0])))
-    first, *second = (
-        rows.withColumn("target", F.col("target").cast("int"))
-        .repartitionById(tasks, "target")
-        .groupBy("target")
-        for rows in inputs
-    )
+    first, *second = (_by_target(rows, targets) for rows in inputs)
     columns = from_arrow_schema(schema)
     if second:
         return first.cogroup(*second).applyInArrow(lambda key, a, b: call(key, a, b), columns)
     return first.applyInArrow(lambda key, table: call(key, table), columns)
 
 
+def fold_per_target(
+    function: Callable, schema: pa.Schema, targets: int, rows: DataFrame
+) -> DataFrame:
+    """``per_target`` for more than fits in memory: ``function`` gets an iterator of single rows."""
+
+    def call(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        singly = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+        yield from function(key[0].as_py(), singly).cast(schema).to_batches()
+
+    return _by_target(rows, targets).applyInArrow(call, from_arrow_schema(schema))
+
+
+def _by_target(rows: DataFrame, targets: int) -> GroupedData:
+    """Targets are dealt to the tasks in turn; hashing would give some several times as many."""
+    tasks = math.ceil(targets / max(1, targets // shuffle_partitions(rows)))
+    numbered = rows.withColumn("target", F.col("target").cast("int"))
+    return numbered.repartitionById(tasks, "target").groupBy("target")
+
+
 class Shards(NamedTuple):
     """Rows with the number of their shard in ``target``."""
 
