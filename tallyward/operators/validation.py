@@ -83,10 +83,6 @@ def only_verdict(verdicts: list[Verdict]) -> Verdict:
     return verdicts[0] if verdicts else NO_ROWS
 
 
-def check_batch(visits: DataFrame) -> Verdict:
-    return only_verdict(check_batches(as_single_batch(visits)))
-
-
 def reject_stored_keys(
     staged: DataFrame, stored: DataFrame, verdicts: list[Verdict]
 ) -> list[Verdict]:

@@ -120,20 +120,36 @@ class VisitStore:
         """``VersionedTable.merge_small_writes`` in the table's layout."""
         self.table.merge_small_writes(self._clustering or layouts.rebalanced)
 
-    def load(self, visits: DataFrame, mode: LoadMode, clock: datetime) -> Verdict:
-        """Load one batch, all or nothing. An empty batch changes nothing in any mode."""
-        return only_verdict(self.load_batches(as_single_batch(visits), mode, clock))
+    def load(
+        self, visits: DataFrame, mode: LoadMode, clock: datetime, checked: Verdict | None = None
+    ) -> Verdict:
+        """Load one batch, all or nothing. An empty batch changes nothing in any mode.
 
-    def load_batches(self, staged: DataFrame, mode: LoadMode, clock: datetime) -> list[Verdict]:
+        A caller that has already ``checked`` the batch's own keys and lengths saves that pass.
+        """
+        if checked and not checked.row_count:
+            return checked
+        batch = as_single_batch(visits)
+        return only_verdict(self.load_batches(batch, mode, clock, checked and [checked]))
+
+    def load_batches(
+        self,
+        staged: DataFrame,
+        mode: LoadMode,
+        clock: datetime,
+        checked: list[Verdict] | None = None,
+    ) -> list[Verdict]:
         """Load the batches of ``staged`` in ascending ``batch_id``; a rejected one blocks none."""
         with scratch_scope(self.spark):
-            verdicts = self.validate(staged, mode)
+            verdicts = self.validate(staged, mode, checked)
             self.apply(staged, verdicts, mode, clock)
         return verdicts
 
-    def validate(self, staged: DataFrame, mode: LoadMode) -> list[Verdict]:
+    def validate(
+        self, staged: DataFrame, mode: LoadMode, checked: list[Verdict] | None = None
+    ) -> list[Verdict]:
         """Decide which batches may be loaded and log the others with their reason."""
-        verdicts = check_batches(staged)
+        verdicts = checked or check_batches(staged)
         if LoadMode(mode) is LoadMode.APPEND:
             if months := touched_months(verdicts).intersection(self.table.months):
                 verdicts = reject_stored_keys(staged, self.read(months), verdicts)

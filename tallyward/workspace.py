@@ -38,8 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyward-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _scratch_folder(spark: SparkSession) -> str:
