@@ -1,8 +1,7 @@
 """Small builders shared by the tests. All billing data in the tests is made up."""
 
-import io
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -71,9 +70,9 @@ def listed(rows, *columns):
 
 
 def plan_of(rows):
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """Asked of the JVM directly: redirecting what ``explain`` prints is unsafe among threads."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 @contextmanager
