@@ -43,7 +43,7 @@ def awkward_rows():
         (3, " \t\r\n\x0b\x0c "),
         (4, "one"),
         (5, "ONE"),
-        (6, "no break here \x00 \x1c 😀 É é İ"),
+        (6, "no\u00a0break\u2003here \x00 \x1c 😀 É é İ"),
         (7, f"{prose(7, 30)} {passage} {prose(70, 30)}"),
         (8, f"{prose(8, 5)}\n{passage}"),
         (-9, passage.replace(" ", "\t\n", 20)),

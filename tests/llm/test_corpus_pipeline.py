@@ -36,7 +36,7 @@ def test_each_stage_takes_effect(spark, sample_dir, tmp_path):
 def test_every_stage_takes_awkward_rows(spark, sample_dir, rows):
     source = documents(spark, rows)
     counts = [stage(spark, source, sample_dir).count() for _, stage in corpus_pipeline.STAGES]
-    assert counts[:4] == ([10, 16, 21, 21] if rows else [0, 0, 0, 0]) and counts[4] >= len(rows)
+    assert counts[:4] == ([11, 16, 21, 21] if rows else [0, 0, 0, 0]) and counts[4] >= len(rows)
 
 
 def test_run_packs_most_of_the_sample(spark, data_root):
