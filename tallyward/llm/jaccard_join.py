@@ -7,10 +7,7 @@ of that product (Bayardo, Ma and Srikant, WWW 2007):
 1. A row with too many shingles of its own can reach the threshold with no other and is left out.
 2. Equal rows become one, with their number as its weight.
 3. With columns ordered from rare to frequent, similar rows share one of their first few, here
-   called probes. Rows are cut into blocks of bounded size, and a row is multiplied only with the
-   blocks that have one of its probes in a row of compatible size.
-
-A pair of blocks is a tile. It returns a count and one neighbour per row, never the pairs.
+   called probes. Only blocks of rows that share a probe are multiplied; see ``tiles``.
 """
 
 from __future__ import annotations
@@ -29,9 +26,8 @@ from tallyward.llm.documents import id_and_text, with_row_key
 from tallyward.llm.hashing import combine, mix, slide
 from tallyward.llm.scratch import ScratchTable
 from tallyward.llm.shards import PARCELS, SHARD_BYTES, Shards
-from tallyward.llm.sparse import component_labels, overlap_counts
 from tallyward.llm.texts import Texts
-from tallyward.operators.graph import connected_groups
+from tallyward.llm.tiles import BlockedProduct, groups_of
 from tallyward.operators.joins import lookup_join
 
 _ROWS = pa.schema(
@@ -68,19 +64,20 @@ class JaccardSettings:
 
 
 def similar_documents(
-    documents: DataFrame, settings: JaccardSettings = JaccardSettings()
+    documents: DataFrame, settings: JaccardSettings = JaccardSettings(), count_links: bool = True
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     ``component_id`` is the smallest id that links lead to, the row's own included, and ``n_links``
-    counts the other rows that it links with directly.
+    counts the other rows that it links with directly. Without ``count_links`` that column is left
+    out, and a group of near copies costs in proportion to its size instead of its square.
 
     Words are separated by ASCII white space, and A-Z counts as a-z. A text with fewer words than a
     shingle has them all as its one shingle. Null text and text without words link with nothing.
     Repeated rows link with each other. A row with a null id links like any other, and a component
     of only such rows has a null id. Shingles are compared by 64-bit fingerprints.
     """
-    return _members(documents, settings).drop("text_hash", "group_id")
+    return _members(documents, settings, count_links).drop("text_hash", "group_id")
 
 
 def drop_near_duplicates(
@@ -90,7 +87,7 @@ def drop_near_duplicates(
 
     Rows without words are each a component of their own, but equal id and text never stay twice.
     """
-    firsts = _members(documents, settings).where("doc_id <=> component_id")
+    firsts = _members(documents, settings, count_links=False).where("doc_id <=> component_id")
     # A component's smallest id may be on several rows. Rows outside the matrix have no group.
     ungrouped = F.when(F.isnull("group_id"), F.col("text_hash"))
     first = F.min(F.struct("doc_id", "text_hash")).alias("row_key")
@@ -99,7 +96,7 @@ def drop_near_duplicates(
     return kept.dropDuplicates(["row_key"]).select("row.*")
 
 
-def _members(documents: DataFrame, settings: JaccardSettings) -> DataFrame:
+def _members(documents: DataFrame, settings: JaccardSettings, count_links: bool) -> DataFrame:
     """The result with ``text_hash`` and ``group_id``, which tell apart what shares an id."""
     texts = id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
     shards = Shards.of(texts, settings.shard_bytes)
@@ -109,14 +106,14 @@ def _members(documents: DataFrame, settings: JaccardSettings) -> DataFrame:
     with (
         ScratchTable(shards.apply(build, _ROWS, frequencies), "shingles") as rows,
         ScratchTable(_distinct_rows(rows), "matrix") as matrix,
-        ScratchTable(_multiply(matrix, settings), "links") as links,
-        ScratchTable(_components(matrix, links), "components") as components,
+        _components(matrix, settings, count_links) as components,
     ):
+        n_links = [F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []
         members = lookup_join(rows, components, _SET_KEY, ["doc_id"]).select(
             "doc_id",
             "n_shingles",
             F.coalesce("component_id", "doc_id").alias("component_id"),
-            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            *n_links,
             "text_hash",
             "group_id",
         )
@@ -186,81 +183,24 @@ def _distinct_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _blocked(matrix: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """Each row's ``block``: its home, split into as many parts as the home's size calls for."""
-    share = F.greatest(F.col("n_shingles") / settings.block_entries, F.lit(1 / settings.block_rows))
-    parts = matrix.groupBy("home").agg(F.ceil(F.sum(share)).alias("parts")).where("parts > 1")
-    block = F.xxhash64("home", F.pmod("set_hash", F.coalesce("parts", F.lit(1))))
-    return matrix.join(parts, "home", "left").select(
-        "node", "n_shingles", "probes", block.alias("block")
-    )
-
-
-def _partners(blocked: DataFrame, percent: int) -> DataFrame:
-    """The blocks that each row has to be multiplied with, its own among them."""
-    probes = blocked.select("node", "n_shingles", "block", F.explode("probes").alias("probe"))
-    holders = probes.groupBy("probe", F.col("block").alias("partner")).agg(
-        F.count("*").alias("rows"),
-        F.min("n_shingles").alias("smallest"),
-        F.max("n_shingles").alias("largest"),
-    )
-    size = F.col("n_shingles")
-    return (
-        probes.join(holders, "probe")
-        .where("partner != block OR rows > 1")
-        .where(100 * F.col("largest") >= percent * size)
-        .where(100 * size >= percent * F.col("smallest"))
-        .select("node", "block", "partner")
-        .distinct()
-    )
-
-
-def _multiply(matrix: DataFrame, settings: JaccardSettings) -> DataFrame:
-    """For each row of each tile: a ``neighbour`` connected to it, and its ``n_links`` there."""
-    percent = settings.min_percent
-    return (
-        _partners(_blocked(matrix, settings), percent)
-        .join(matrix.select("node", "n_shingles", "copies", "shared"), "node")
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy("low", "high")
-        .applyInArrow(
-            lambda tile: _link_tile(tile, percent), "node long, neighbour long, n_links long"
-        )
-    )
-
-
-def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
-    nodes, sizes, copies, blocks, partners = (
-        tile[name].to_numpy() for name in ("node", "n_shingles", "copies", "block", "partner")
-    )
-    left, right = np.flatnonzero(blocks <= partners), np.flatnonzero(blocks >= partners)
-    columns = tile["shared"].combine_chunks()
-    overlaps = overlap_counts(columns.take(left), columns.take(right))
-    similar = 100 * overlaps >= percent * (sizes[left, None] + sizes[right] - overlaps)
-    on_diagonal = blocks[0] == partners[0]
-    first, second = np.nonzero(np.triu(similar, 1) if on_diagonal else similar)
-    first, second = left[first], right[second]
-
-    n_links = np.zeros(len(nodes), np.int64)
-    np.add.at(n_links, first, copies[second])
-    np.add.at(n_links, second, copies[first])
-    labels = component_labels(len(nodes), first, second)
-    smallest = nodes.copy()
-    np.minimum.at(smallest, labels, nodes)
-    rows = pa.table({"node": nodes, "neighbour": smallest[labels], "n_links": n_links})
-    return rows.filter(n_links > 0)
-
-
-def _components(matrix: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``component_id`` and ``n_links`` of the documents with each distinct set."""
-    groups = connected_groups(links.selectExpr("node AS de", "neighbour AS para"))
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("degree"))
-    sets = (
-        matrix.join(groups, "node", "left")
-        .join(degrees, "node", "left")
-        .withColumn("group_id", F.coalesce("group_id", "node"))
-        .withColumn("n_links", F.expr("coalesce(degree, 0) + copies - 1"))
+def _components(matrix: DataFrame, settings: JaccardSettings, count_links: bool) -> ScratchTable:
+    """The ``component_id`` of the documents with each distinct set, and perhaps ``n_links``."""
+    product = BlockedProduct(
+        matrix, settings.min_percent, settings.block_rows, settings.block_entries
     )
-    names = sets.groupBy("group_id").agg(F.min("first_id").alias("component_id"))
-    named = sets.join(ScratchTable(names, "names").rows, "group_id")
-    return named.select(*_SET_KEY, "group_id", "component_id", "n_links")
+    sets = matrix.select("node", *_SET_KEY, "first_id", "copies")
+    if not count_links:
+        return _named(sets, product.groups())
+    with ScratchTable(product.all_links(), "links") as links:
+        degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        n_links = F.expr("coalesce(n_links, 0) + copies - 1")
+        counted = sets.join(degrees, "node", "left").withColumn("n_links", n_links)
+        return _named(counted, groups_of(links))
+
+
+def _named(sets: DataFrame, groups: DataFrame) -> ScratchTable:
+    """The sets with their ``group_id`` and the group's smallest id as ``component_id``."""
+    sets = sets.join(groups, "node", "left").withColumn("group_id", F.coalesce("group_id", "node"))
+    smallest = sets.groupBy("group_id").agg(F.min("first_id").alias("component_id"))
+    with ScratchTable(smallest, "names") as names:
+        return ScratchTable(lookup_join(sets, names, ["group_id"], ["node"]), "components")

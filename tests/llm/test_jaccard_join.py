@@ -5,6 +5,7 @@ import pytest
 
 from tallyward.llm import queries
 from tallyward.llm.jaccard_join import JaccardSettings, drop_near_duplicates, similar_documents
+from tallyward.llm.tiles import BlockedProduct
 from tests.helpers import bag, listed
 from tests.llm.corpus import awkward_rows, documents, lower, prose, table_rows, words_of
 
@@ -63,6 +64,38 @@ def test_other_shingles_and_thresholds(spark):
     assert bag(result) == brute_force(rows, 2, 50)
 
 
+@pytest.mark.parametrize(
+    ("rows", "length", "percent"),
+    [
+        ([(seed, edited(prose(0, 150), seed, 1 + seed % 4)) for seed in range(300)], 5, 80),
+        ([(seed, prose(seed, 3 + seed % 9, vocabulary=6)) for seed in range(250)], 2, 55),
+        (awkward_rows(), 5, 80),
+        ([], 5, 80),
+    ],
+    ids=["near copies", "common probes", "awkward", "none"],
+)
+def test_components_need_no_link_counts(spark, configured, rows, length, percent):
+    settings = JaccardSettings(length, percent, block_rows=10)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = similar_documents(documents(spark, rows), settings, count_links=False)
+    assert bag(result) == Counter(row[:3] for row in brute_force(rows, length, percent).elements())
+
+
+def test_dropping_near_copies_costs_in_proportion_to_their_number(spark, monkeypatch):
+    multiply, travelling = BlockedProduct._multiply, []
+
+    def counting(product, partners):
+        travelling.append(partners.distinct().count())
+        return multiply(product, partners)
+
+    monkeypatch.setattr(BlockedProduct, "_multiply", counting)
+    rows = [(number, f"{prose(0, 100)} copy{number}") for number in range(2000)]
+    kept = drop_near_duplicates(documents(spark, rows), JaccardSettings(block_rows=20))
+    assert listed(kept, "doc_id") == [(0,)]
+    # Multiplying all of the 100 blocks with each other would send each row to 100 tiles.
+    assert sum(travelling) < 4 * len(rows)
+
+
 def test_the_threshold_is_inclusive_and_links_chain(spark):
     rows = [(1, prose(0, 104)), (2, prose(0, 84)), (3, prose(0, 68)), (4, prose(0, 55))]
     result = similar_documents(documents(spark, rows))
