@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,6 +131,14 @@ def accepted_rows(staged: DataFrame, verdicts: Iterable[Verdict]) -> DataFrame:
     return staged.where(F.col("batch_id").isin([v.batch_id for v in verdicts if v.accepted]))
 
 
+def commit_groups(verdicts: Iterable[Verdict], size: int | None) -> list[list[Verdict]]:
+    """The accepted batches in their order, ``size`` at a time or else all together."""
+    accepted = [verdict for verdict in verdicts if verdict.accepted]
+    if size is None:
+        return [accepted] if accepted else []
+    return [list(group) for group in batched(accepted, size)]
+
+
 def touched_months(verdicts: Iterable[Verdict]) -> frozenset[str]:
     return frozenset().union(*(verdict.months for verdict in verdicts if verdict.accepted))
 

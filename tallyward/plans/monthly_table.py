@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,12 +13,12 @@ from tallyward.functions.numbers import or_zero
 from tallyward.operators.joins import join_on
 from tallyward.operators.merge import monthly_effects
 from tallyward.operators.ranking import revenue
-from tallyward.operators.validation import accepted_rows, touched_months
+from tallyward.operators.validation import Verdict, accepted_rows, commit_groups, touched_months
 from tallyward.schema import MONEY_SUM
 from tallyward.settings import LoadMode
 from tallyward.storage.versioned import VersionedTable
 from tallyward.storage.visit_store import VisitStore
-from tallyward.workspace import materialize, run_together
+from tallyward.workspace import alongside, materialize, run_together, scratch_scope
 
 
 class MonthlyTable:
@@ -35,26 +36,40 @@ class MonthlyTable:
         self._catch_up()
         return self.table.read()
 
-    def upsert(self, staged: DataFrame, clock: datetime) -> DataFrame:
+    def upsert(
+        self, staged: DataFrame, clock: datetime, batches_per_commit: int | None = 1
+    ) -> DataFrame:
         """Merge batches into the store and adjust only the months that they touch.
 
+        Both tables are committed after each batch, so a stop keeps the batches before it. More
+        ``batches_per_commit``, or None for all, catch up on a backlog with fewer rewrites.
+
         Returns each touched month's totals right after each accepted batch, and its change.
         """
-        store, spark = self.store, self.store.spark
         verdicts, _ = run_together(
-            spark, lambda: store.validate(staged, LoadMode.MERGE), self._catch_up
-        )
-        months = touched_months(verdicts)
-        effects = monthly_effects(store.read(months), accepted_rows(staged, verdicts))
-        steps, _ = run_together(
-            spark,
-            lambda: materialize(_running_totals(effects, self.table.read(months)), "months"),
-            lambda: store.apply(staged, verdicts, LoadMode.MERGE, clock),
+            self.store.spark, lambda: self.store.validate(staged, LoadMode.MERGE), self._catch_up
         )
+        groups = commit_groups(verdicts, batches_per_commit)
+        if not groups:
+            return self._steps(staged, [])
+        return reduce(DataFrame.union, (self._commit(staged, group, clock) for group in groups))
+
+    def _steps(self, staged: DataFrame, batches: list[Verdict]) -> DataFrame:
+        months = touched_months(batches)
+        effects = monthly_effects(self.store.read(months), accepted_rows(staged, batches))
+        return _running_totals(effects, self.table.read(months))
+
+    def _commit(self, staged: DataFrame, batches: list[Verdict], clock: datetime) -> DataFrame:
+        store, planned = self.store, self._steps(staged, batches)
+        with (
+            alongside(store.spark, lambda: materialize(planned, "months")) as steps,
+            scratch_scope(store.spark),
+        ):
+            store.apply(staged, batches, LoadMode.MERGE, clock)
         latest = [F.max_by(name, "batch_id").alias(name) for name in ("row_count", "receita_total")]
-        totals = steps.groupBy("mes").agg(*latest)
+        totals = steps.result().groupBy("mes").agg(*latest)
         self.table.replace_months(totals, store_version=store.table.version)
-        return steps
+        return steps.result()
 
     def _catch_up(self) -> None:
         if self.table.properties.get("store_version") != self.store.table.version:

@@ -97,12 +97,13 @@ def test_the_log_grows_without_rewriting_old_entries(spark, load_log):
     assert old_files < set(reopened.read().inputFiles())
 
 
-def test_monthly_table_changes_only_the_touched_months(spark, store, tmp_path):
+@pytest.mark.parametrize("per_commit", [1, 2, None])
+def test_monthly_table_changes_only_the_touched_months(spark, store, tmp_path, per_commit):
     store.adopt(stored(spark, visit("a", 10), visit("z", 7, day=JUNE)))
     monthly = MonthlyTable(store, str(tmp_path / "monthly"))
     june_files = {file for file in monthly.read().inputFiles() if "2024-06" in file}
     batches = [visit("a", None), visit("b", 5)], [visit("x")] * 2, [visit("b", 6)]
-    steps = monthly.upsert(staged(spark, *batches, [visit("n", 1, day=None)]), NOW)
+    steps = monthly.upsert(staged(spark, *batches, [visit("n", 1, day=None)]), NOW, per_commit)
     assert listed(steps, *steps.columns) == [
         (1, JANUARY, 2, 5, -5),
         (3, JANUARY, 2, 6, 1),
@@ -113,6 +114,15 @@ def test_monthly_table_changes_only_the_touched_months(spark, store, tmp_path):
     assert june_files and june_files < set(totals.inputFiles())
 
 
+def test_monthly_table_holds_the_totals_after_each_batch(spark, store, tmp_path):
+    monthly, seen = MonthlyTable(store, str(tmp_path / "monthly")), []
+    monthly.table.after_commit.append(lambda: seen.append(monthly.table.read().collect()))
+    batches = [visit("a", 3)], [visit("x")] * 2, [visit("a", 4), visit("b", 1)]
+    monthly.upsert(staged(spark, *batches), NOW)
+    assert seen == [[], [(JANUARY, 1, 3)], [(JANUARY, 2, 5)]]
+    assert monthly.upsert(staged(spark, [visit("x")] * 2), NOW).isEmpty() and len(seen) == 3
+
+
 def test_monthly_table_catches_up_after_a_stop(spark, store, tmp_path, monkeypatch):
     monthly = MonthlyTable(store, str(tmp_path / "monthly"))
     assert monthly.read().isEmpty()
