@@ -14,6 +14,7 @@ from tallyward.functions.numbers import or_zero
 from tallyward.operators.dedup import keep_last
 from tallyward.operators.joins import join_on
 from tallyward.operators.numbering import Numbered, number_rows
+from tallyward.operators.tuning import fits_broadcast
 from tallyward.schema import VISIT_COLUMNS, VISIT_KEY, VISIT_VALUES
 
 
@@ -43,12 +44,23 @@ def match_changes(changes: DataFrame, stored: DataFrame, version: str | None = N
     inherited = [name for name in stored.columns if name not in changes.columns]
     held_version = F.col(version) if version else F.lit(None)
     held = stored.select(*VISIT_KEY, *inherited, held_version.alias("_held"))
-    matched = join_on(changes, held, VISIT_KEY, "left")
+    matched = join_on(changes, _narrowed(held, changes), VISIT_KEY, "left")
     if version:
         matched = matched.where(F.col("_held").isNull() | (F.col("_held") < F.col(version)))
     return matched.drop("_held")
 
 
+def _narrowed(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """A large table cut down to the keys of a small batch as it is scanned.
+
+    An outer join cannot broadcast the side that it preserves, so it would shuffle every stored key.
+    """
+    keys = changes.select(*VISIT_KEY)
+    if fits_broadcast(stored) or not fits_broadcast(keys):
+        return stored
+    return join_on(stored, F.broadcast(keys), VISIT_KEY, "left_semi")
+
+
 def preview_merge(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Class every visit as insert, update or untouched, and tell if an update changes anything."""
     values = F.struct(*VISIT_VALUES)

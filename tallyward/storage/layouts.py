@@ -7,7 +7,7 @@ leave a large month to one task.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -33,14 +33,17 @@ def unshuffled(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def even_shares(like: DataFrame) -> Layout:
+def even_shares(like: DataFrame, sizes: Mapping[str, int] | None = None) -> Layout:
     """Equal shares of the visits for all tasks, given visits that have the same months.
 
     The months are laid end to end and cut into equal lengths. Unlike range partitioning, which
-    samples whole rows, finding the cuts reads nothing but the dates of ``like``.
+    samples whole rows, finding the cuts reads nothing but the dates of ``like``, and nothing at all
+    if the caller knows the ``sizes`` of the months.
     """
-    counts = like.groupBy(month_start("data_atend").alias("first_day")).count()
-    sizes = dict(sorted(counts.select(month_partition("first_day"), "count").collect()))
+    if sizes is None:
+        counts = like.groupBy(month_start("data_atend").alias("first_day")).count()
+        sizes = dict(counts.select(month_partition("first_day"), "count").collect())
+    sizes = dict(sorted(sizes.items()))
     if not sizes:
         return rebalanced
     total, cores = sum(sizes.values()), like.sparkSession.sparkContext.defaultParallelism

@@ -6,6 +6,7 @@ joined. New keys are appended, and only the files that hold an overwritten row a
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import replace
 
@@ -17,7 +18,7 @@ from tallyward.functions.dates import month_partition
 from tallyward.operators.merge import match_changes, without_keys
 from tallyward.storage import layouts
 from tallyward.storage.versioned import FILE, Contents, VersionedTable
-from tallyward.workspace import materialize
+from tallyward.workspace import alongside, materialize
 
 
 class Upsert:
@@ -26,6 +27,8 @@ class Upsert:
     The changes must have distinct keys, all within ``months``. Columns that they lack are kept from
     the stored row. With ``version``, a change overwrites only a row with a smaller value there.
     A table that does not exist yet gets ``schema``, or else the columns of the changes.
+
+    ``inserted`` counts the new keys, and ``rows_to_write`` what the commit will cost in each month.
     """
 
     def __init__(
@@ -40,30 +43,36 @@ class Upsert:
         empty = Contents((schema or changes.schema).jsonValue())
         held = table.contents if table.exists else empty
         stored = table.scan(held, months, with_file=True)
-        matched = materialize(match_changes(changes, stored, version), "matched")
-        self.inserts = matched.where(F.isnull(FILE)).drop(FILE)
-        self._updates = matched.where(F.isnotnull(FILE)).drop(FILE)
-
-        counts = matched.groupBy(month_partition("data_atend"), FILE).count().collect()
+        matched = match_changes(changes, stored, version)
+        # Counting the rows of a file reads only its footer.
+        with alongside(table.spark, lambda: stored.groupBy(FILE).count().collect()) as file_rows:
+            # Whole rows that always win are written as they came, so their match need not be kept.
+            if version or set(matched.columns) != {*changes.columns, FILE}:
+                matched = materialize(matched, "matched")
+                changes = matched.drop(FILE)
+            counts = matched.groupBy(month_partition("data_atend"), FILE).count().collect()
         if strays := {month for month, _, _ in counts}.difference(months):
             raise ValueError(f"the changes also touch the months {sorted(strays)}")
+
+        self._changes = changes
+        self.inserts = matched.where(F.isnull(FILE)).drop(FILE)
+        self._updates = matched.where(F.isnotnull(FILE)).drop(FILE)
         self.inserted = sum(count for _, file, count in counts if file is None)
         self._files = [file for _, file, _ in counts if file]
         self._rewritten = table.scan(replace(held, folders={"": self._files}))
-
-    def even_layout(self) -> layouts.Layout:
-        """Equal shares for all tasks of the rows that the commit will write."""
-        written = self._rewritten.unionByName(self.inserts, allowMissingColumns=True)
-        return layouts.even_shares(written)
+        rows_in, self.rows_to_write = dict(file_rows.result()), Counter()
+        for month, file, count in counts:
+            self.rows_to_write[month] += rows_in[file] if file else count
 
     def commit(
         self, inserts: DataFrame | None = None, layout: layouts.Layout | None = None, **properties
     ) -> None:
         """Write and commit the changes. ``inserts`` replaces the new rows, say to give them ids."""
         table, columns = self._table, self._rewritten.columns
-        rows = (self.inserts if inserts is None else inserts).select(columns)
+        rows = (self._changes if inserts is None else self._updates).select(columns)
         if self._files:
-            updates = self._updates.select(columns)
-            rows = without_keys(self._rewritten, updates).unionByName(updates).unionByName(rows)
-        written = table.stage(rows, layout or self.even_layout())
+            rows = without_keys(self._rewritten, rows).unionByName(rows)
+        if inserts is not None:
+            rows = rows.unionByName(inserts.select(columns))
+        written = table.stage(rows, layout or layouts.even_shares(rows, self.rows_to_write))
         table.append(written, without=self._files, **properties)

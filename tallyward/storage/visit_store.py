@@ -22,6 +22,7 @@ from tallyward.operators.validation import (
     accepted_rows,
     as_single_batch,
     check_batches,
+    commit_groups,
     only_verdict,
     reject_shared_keys,
     reject_stored_keys,
@@ -138,11 +139,17 @@ class VisitStore:
         mode: LoadMode,
         clock: datetime,
         checked: list[Verdict] | None = None,
+        batches_per_commit: int | None = None,
     ) -> list[Verdict]:
-        """Load the batches of ``staged`` in ascending ``batch_id``; a rejected one blocks none."""
+        """Load the batches of ``staged`` in ascending ``batch_id``; a rejected one blocks none.
+
+        By default they share one commit, which rewrites each file at most once. With
+        ``batches_per_commit``, readers see the states in between and a stop keeps those reached.
+        """
         with scratch_scope(self.spark):
             verdicts = self.validate(staged, mode, checked)
-            self.apply(staged, verdicts, mode, clock)
+            for group in commit_groups(verdicts, batches_per_commit):
+                self.apply(staged, group, mode, clock)
         return verdicts
 
     def validate(
@@ -197,10 +204,9 @@ class VisitStore:
         schema = self.read(months=()).schema
         upsert = Upsert(self.table, changes.drop("id"), months, version, schema)
         inserts, last_id = upsert.inserts, self.last_id
-        with alongside(self.spark, lambda: self._clustering or upsert.even_layout()) as layout:
-            if upsert.inserted:
-                inserts, last_id = self._new_rows(inserts, last_id)
-        upsert.commit(inserts, layout.result(), last_id=last_id, **properties)
+        if upsert.inserted:
+            inserts, last_id = self._new_rows(inserts, last_id)
+        upsert.commit(inserts, self._clustering, last_id=last_id, **properties)
 
     @property
     def _clustering(self) -> layouts.Layout | None:

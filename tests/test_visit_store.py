@@ -184,6 +184,26 @@ def test_other_sessions_see_each_load_through_sql(spark, on_files):
     assert len(reader.catalog.listTables(pattern="served_v*")) == 2
 
 
+@pytest.mark.parametrize("mode", list(LoadMode))
+def test_separate_commits_end_like_a_shared_one(spark, on_files, tmp_path_factory, mode):
+    one_by_one = VisitStore(spark, str(tmp_path_factory.mktemp("one_by_one")))
+    one_by_one.adopt(stored(spark, *HELD))
+    batches = staged(spark, [visit("c")], [visit("x")] * 2, [visit("b")], [visit("c", 2)])
+    verdicts = one_by_one.load_batches(batches, mode, NOW, batches_per_commit=1)
+    assert on_files.load_batches(batches, mode, NOW) == verdicts
+    assert bag(one_by_one.read()) == bag(on_files.read())
+    assert one_by_one.table.version == 1 + sum(verdict.accepted for verdict in verdicts)
+
+
+def test_a_stop_keeps_the_batches_committed_before_it(spark, on_files, monkeypatch):
+    on_files.table.after_commit.append(lambda: stop_at_commit(monkeypatch, on_files.table))
+    batches = staged(spark, [visit("a", 1)], [visit("a", 2)])
+    with pytest.raises(Stopped):
+        on_files.load_batches(batches, LoadMode.MERGE, NOW, batches_per_commit=1)
+    reopened = VisitStore(spark, on_files.table.path).read()
+    assert listed(reopened, "id", "receita") == [(10, 1), (20, 10), (30, 10)]
+
+
 def test_an_upsert_never_writes_to_a_month_that_it_did_not_read(spark, on_files):
     with pytest.raises(ValueError, match="2024-01"):
         on_files.upsert(staged(spark, [visit("new")]), months=["2023-06"])
