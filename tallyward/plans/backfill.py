@@ -18,6 +18,7 @@ from tallyward.operators.cleaning import repair_amounts, type_fields
 from tallyward.operators.dedup import keep_last
 from tallyward.schema import DETAIL_COLUMNS, VISIT_KEY
 from tallyward.sources.tables import local_table
+from tallyward.storage.layouts import unshuffled
 from tallyward.storage.upsert import Upsert
 from tallyward.storage.versioned import ROWS_PER_FILE, VersionedTable
 from tallyward.workspace import scratch_scope
@@ -84,7 +85,7 @@ class Backfill:
             within=[quarter.alias("quarter_start")],
             only=F.col("data_atend").isNotNull(),
         )
-        written = self.runs.stage(repair_amounts(reduced))
+        written = self.runs.stage(repair_amounts(reduced), unshuffled, sort=False)
         runs = (
             self.runs.scan(written)
             .groupBy(F.col("quarter_start").cast("string").alias("quarter"))

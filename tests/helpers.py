@@ -1,5 +1,6 @@
 """Small builders shared by the tests. All billing data in the tests is made up."""
 
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -91,6 +92,22 @@ def executed_plans(spark):
         plans.append(history.execution(number).get().physicalPlanDescription())
 
 
+@contextmanager
+def shuffled_records(spark):
+    """A list that receives how many records each stage run within the block wrote to a shuffle."""
+    context, group, records = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield records
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, history = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        records.append(history.lastStageAttempt(stage).shuffleWriteRecords())
+
+
 class Stopped(Exception):
     """Stands for the job being killed."""
 

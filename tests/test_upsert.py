@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.operators.merge import match_changes
 from tallyward.storage.upsert import Upsert
 from tallyward.storage.versioned import VersionedTable
-from tests.helpers import executed_plans, listed, plan_of, staged, stored, visit
+from tests.helpers import executed_plans, listed, plan_of, shuffled_records, staged, stored, visit
 
 JUNE = date(2024, 6, 1)
 
@@ -56,3 +56,33 @@ def test_a_small_batch_filters_a_large_table_before_the_join(spark, configured,
         matched = match_changes(visits(spark, unknown, visit("0"), visit("new")), held)
         assert ("BroadcastHashJoin LeftSemi" in plan_of(matched)) == narrowed
         assert listed(matched, "cliente_id", "id") == [(None, 10), ("0", 20), ("new", None)]
+
+
+def many_visits(spark, customers, revenue=10):
+    """One visit for each customer in a range."""
+    one = visits(spark, visit("", revenue))
+    numbers = F.sequence(*map(F.lit, (customers.start, customers.stop - 1, customers.step)))
+    return one.withColumn("cliente_id", F.explode(numbers.cast("array<string>")))
+
+
+def test_the_other_rows_of_large_files_cross_no_shuffle(spark, tmp_path, configured):
+    table = VersionedTable(spark, str(tmp_path), "data_atend", rows_per_file=25_000)
+    table.replace(many_visits(spark, range(50_100)))
+    changes = many_visits(spark, range(0, 50_200, 63), revenue=99)
+    with configured({"spark.sql.autoBroadcastJoinThreshold": 1}), shuffled_records(spark) as moved:
+        Upsert(table, changes, ["2024-01"]).commit()
+    assert 0 < sum(moved) < 10_000
+    expected = dict.fromkeys(range(50_100), 10) | dict.fromkeys(range(0, 50_200, 63), 99)
+    found = table.read().selectExpr("int(cliente_id) AS customer", "int(receita) AS revenue")
+    assert listed(found, "customer", "revenue") == sorted(expected.items())
+
+
+def test_files_copied_in_several_groups_share_one_commit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyward.storage.upsert._WORDS_AT_ONCE", 1)
+    table = VersionedTable(spark, str(tmp_path), "data_atend", rows_per_file=25_000)
+    table.replace(many_visits(spark, range(50_000)))
+    newer = many_visits(spark, range(0, 50_000, 500), revenue=11)
+    changes = newer.union(visits(spark, visit("1", 9)))
+    Upsert(table, changes, ["2024-01"], version="receita").commit()
+    totals = table.read().agg(F.count("*"), F.count_distinct("cliente_id"), F.sum("receita"))
+    assert (table.version, *totals.first()) == (2, 50_000, 50_000, 500_100)
