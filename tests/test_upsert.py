@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyward.operators.merge import match_changes
 from tallyward.storage.upsert import Upsert
 from tallyward.storage.versioned import VersionedTable
+from tallyward.storage.visit_store import VisitStore
 from tests.helpers import executed_plans, listed, plan_of, shuffled_records, staged, stored, visit
 
 JUNE = date(2024, 6, 1)
@@ -86,3 +87,14 @@ def test_files_copied_in_several_groups_share_one_commit(spark, tmp_path, monkey
     Upsert(table, changes, ["2024-01"], version="receita").commit()
     totals = table.read().agg(F.count("*"), F.count_distinct("cliente_id"), F.sum("receita"))
     assert (table.version, *totals.first()) == (2, 50_000, 50_000, 500_100)
+
+
+def test_adopting_a_large_month_shuffles_only_the_small_ones(spark, tmp_path):
+    few = visits(spark, visit("-1", day=JUNE), visit("-2", day=None))
+    rows = many_visits(spark, range(100_000)).union(few).selectExpr("bigint(cliente_id) id", "*")
+    store = VisitStore(spark, str(tmp_path))
+    with shuffled_records(spark) as moved:
+        store.adopt(rows)
+    assert 0 < sum(moved) < 100
+    sizes = {month: store.read([month]).count() for month in store.table.months}
+    assert sizes == {"2024-01": 100_000, "2024-06": 1, "undated": 1}
