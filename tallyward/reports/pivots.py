@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions.dates import month_label, month_start
@@ -15,6 +15,16 @@ from tallyward.workspace import materialize
 _PAIR = ("categoria", "operadora")
 # What each column adds to ``rolled_up`` when a subtotal leaves it out.
 _SLICE_BITS = {"mes": 8, "uf": 4, "categoria": 2, "segmento": 1}
+_GRAND_TOTAL = sum(_SLICE_BITS.values())
+# Every subset of the slices is the beginning of one of these sort orders.
+_SLICE_ORDERS = (
+    ("mes", "uf", "categoria", "segmento"),
+    ("uf", "categoria", "segmento"),
+    ("categoria", "segmento", "mes"),
+    ("segmento", "mes", "uf"),
+    ("mes", "categoria"),
+    ("uf", "segmento"),
+)
 
 
 class CategoryInsurerPivot:
@@ -61,8 +71,9 @@ class CategoryInsurerPivot:
 def subtotals(detail: DataFrame) -> DataFrame:
     """Rows, customers and revenue for all 16 subsets of month, state, category and segment.
 
-    A cube with a distinct count would shuffle every customer once per subset. Here each customer's
-    sums are brought together first, so the copies are made and reduced within one task.
+    A cube with a distinct count would copy every customer's rows once per subset. Here a customer
+    counts only in their first cell of each subtotal. Such counts add up like the other figures, so
+    only the totals of the finest cells are copied.
     """
     slices = list(_SLICE_BITS)
     in_subset = {
@@ -70,17 +81,37 @@ def subtotals(detail: DataFrame) -> DataFrame:
         for name, bit in _SLICE_BITS.items()
     }
     sums = F.sum("row_count").alias("row_count"), F.sum("receita").cast(AMOUNT_SUM).alias("receita")
-    return (
+    customers = (F.sum(F.getbit("first_in", F.lit(subset))) for subset in range(_GRAND_TOTAL + 1))
+    customer_cells = (
         detail.withColumn("mes", month_start("data_atend"))
         .groupBy("cliente_id", *slices)
         .agg(F.count("*").alias("row_count"), revenue())
-        .repartition("cliente_id")
-        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(_SLICE_BITS.values())))))
+    )
+    return (
+        _mark_first_cells(customer_cells)
+        .groupBy(*slices)
+        .agg(*sums, F.array(*customers).alias("by_subset"))
+        .select("*", F.posexplode("by_subset").alias("rolled_up", "customers"))
         .withColumns(in_subset)
-        .groupBy("cliente_id", "rolled_up", *slices)
-        .agg(*sums)
         .groupBy("rolled_up", *slices)
-        .agg(*sums, F.count("cliente_id").alias("customers"))
+        .agg(*sums, or_zero(F.sum("customers")).alias("customers"))
         .withColumn("mes", month_label("mes"))
         .select("rolled_up", *slices, "row_count", "customers", "receita")
     )
+
+
+def _mark_first_cells(cells: DataFrame) -> DataFrame:
+    """Add ``first_in``, whose bit ``rolled_up`` is set in one cell per customer and subtotal."""
+    cells, marked = cells.withColumn("first_in", F.lit(0)), set()
+    for order in _SLICE_ORDERS:
+        of_customer = Window.partitionBy("cliente_id").orderBy(*order)
+        subset = _GRAND_TOTAL
+        starts = {subset: F.row_number().over(of_customer) == 1}
+        for name in order:
+            is_first = starts[subset] | ~F.lag(name).over(of_customer).eqNullSafe(F.col(name))
+            subset -= _SLICE_BITS[name]
+            starts[subset] = is_first
+        marks = [F.shiftleft(starts[bit].cast("int"), bit) for bit in starts if bit not in marked]
+        cells = cells.withColumn("first_in", sum(marks, F.col("first_in")))
+        marked.update(starts)
+    return cells.withColumn("first_in", F.when(F.isnotnull("cliente_id"), F.col("first_in")))
