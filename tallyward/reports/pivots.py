@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tallyward.functions.dates import month_label, month_start
 from tallyward.functions.numbers import or_zero
@@ -50,13 +51,26 @@ class CategoryInsurerPivot:
     def wide_form(self) -> DataFrame:
         """A row per month and a column per pair.
 
-        A month's cells are gathered in an array, which plans far faster than one sum per column.
+        A month's cells are gathered in an array, which the tasks unfold through Arrow. Planning an
+        expression for each of thousands of columns would take longer than computing the cells.
         """
         pairs = self._pairs.agg(F.sort_array(F.collect_list("pair"))).first()[0]
         in_order = F.sort_array(F.collect_list(F.struct("pair", "receita")))
         months = self._cells().groupBy("mes").agg(in_order["receita"].alias("cells")).orderBy("mes")
-        columns = months.selectExpr("mes", *(f"get(cells, {place})" for place in range(len(pairs))))
-        return columns.toDF("mes", *(column_title(n, *pair) for n, pair in enumerate(pairs, 1)))
+        month, amount = months.schema["mes"], months.schema["cells"].dataType.elementType
+        titles = [column_title(number, *pair) for number, pair in enumerate(pairs, 1)]
+
+        def unfold(batches):
+            import pyarrow as pa
+            import pyarrow.compute as pc
+
+            for batch in batches:
+                cells = batch["cells"]
+                columns = (pc.list_element(cells, place) for place in range(len(titles)))
+                yield pa.record_batch([batch["mes"], *columns], names=["mes", *titles])
+
+        schema = StructType([month, *(StructField(title, amount) for title in titles)])
+        return months.mapInArrow(unfold, schema)
 
     def _cells(self) -> DataFrame:
         """Unfold each pair where it is, over the array of all months; that needs no join."""
